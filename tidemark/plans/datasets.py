@@ -145,7 +145,9 @@ CANONICAL_COLUMNS = {"stocks": STOCK_COLUMNS, "news": NEWS_COLUMNS}
 TICKER_SQL = "nullif(upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
 DECIMAL_SQL = ("CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
                "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') THEN TRY_CAST(trim({c}) AS DOUBLE) END")
-NAN_SQL = "CASE WHEN NOT isnan({c}) THEN {c} END"
+# DuckDB's isnan misses NaN values with other bit patterns; their text
+# form is always "nan" or "-nan".
+NAN_SQL = "CASE WHEN lower(CAST({c} AS VARCHAR)) NOT IN ('nan', '-nan') THEN {c} END"
 UTC_DAY_TEXT_SQL = (
     "CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
     "THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DATE) "
