@@ -93,13 +93,13 @@ def price_cleaning_report(candidates: DataFrame) -> DataFrame:
     """One row of counts: rows read, merged away, rejected and kept, and
     the kept rows by winning source."""
     winners = price_winners(candidates)
-    read = candidates.agg(F.count(F.lit(1)).alias("rows_in"))
+    rows_in = candidates.agg(F.count(F.lit(1))).scalar()
     kept = winners.agg(
         F.count(F.lit(1)).alias("keys"),
         F.count_if(~valid_close()).alias("invalid"),
         *[F.count_if(valid_close() & (F.col("source") == s)).alias(f"from_{s}")
           for s in PRICE_SOURCES])
-    return read.crossJoin(kept).select(
+    return kept.withColumn("rows_in", rows_in).select(
         "rows_in", (F.col("rows_in") - F.col("keys")).alias("duplicates"),
         "invalid", (F.col("keys") - F.col("invalid")).alias("rows_out"),
         *[f"from_{s}" for s in PRICE_SOURCES])
@@ -167,14 +167,12 @@ def news_cleaning_report(news_articles: DataFrame, news_payloads: DataFrame) ->
     read = candidates.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count_if(~F.col("valid")).alias("invalid"))
     kept = news_winners(candidates).groupBy("source").agg(F.count(F.lit(1)).alias("rows_out"))
-    responses = parse_payloads(news_payloads).agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count_if(~F.col("usable")).alias("bad_responses"))
+    parsed = parse_payloads(news_payloads)
     sources = candidates.sparkSession.createDataFrame(
         [(s,) for s in NEWS_SOURCES], "source string")
     report = (sources.join(read, "source", "left").join(kept, "source", "left")
-              .crossJoin(responses.withColumnsRenamed(
-                  {"responses": "__r", "bad_responses": "__b"})))
+              .withColumns({"__r": parsed.agg(F.count(F.lit(1))).scalar(),
+                            "__b": parsed.agg(F.count_if(~F.col("usable"))).scalar()}))
     zero = F.lit(0).cast("bigint")
     api = F.col("source") == "api"
     return report.select(
