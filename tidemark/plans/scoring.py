@@ -80,7 +80,7 @@ latest_scores AS (
   QUALIFY row_number() OVER (PARTITION BY date, ticker, horizon
                              ORDER BY scored_at DESC, prediction_id DESC) = 1)"""
 
-LABELLED_CTE = STOCKS_CTE + "," + LATEST_SCORES_CTE + f""",
+LABELLED_BODY = LATEST_SCORES_CTE + f""",
 labels AS (
   SELECT date, ticker,
          {", ".join(f"CAST(coalesce(lead(close, {n}) {_W} > close, false) AS INTEGER) AS {h}" for h, n in _HORIZON_ROWS.items())},
@@ -93,6 +93,8 @@ labelled AS (
   FROM latest_scores s JOIN labels l USING (date, ticker)
   WHERE s.confidence IS NOT NULL)"""
 
+LABELLED_CTE = STOCKS_CTE + "," + LABELLED_BODY
+
 AUC_SQL_TEMPLATE = """
 {name}_counts AS (
   SELECT horizon, confidence, sum(label) AS pos, sum(1 - label) AS neg
