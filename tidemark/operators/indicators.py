@@ -3,7 +3,9 @@
 Every column is a built-in window expression over one window order
 (ticker, then date), so Spark evaluates them after a single shuffle by
 ticker with no Python in the plan. Rows are counted, not days; a rolling
-value needs all of its rows present and non-null.
+value needs all of its rows present and non-null. Input bars must have a
+non-null close (the stocks table guarantees a positive one), which lets
+close-based guards use the row position instead of a sliding count.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ratio
-from tidemark.functions.windows import rolling, series_window, with_ema
+from tidemark.functions.windows import (rolling, rolling_count_guard, series_window,
+                                        with_emas, with_rolling_extreme)
 from tidemark.schemas import HORIZON_ROWS
 
 RETURN_LAGS = (1, 3, 5, 10, 21)
@@ -40,16 +43,19 @@ def add_moving_averages(df: DataFrame, key: str = "ticker", order: str = "date")
     """Simple moving averages of close and volume, their ratios and the
     252-row high and low of close."""
     w = series_window(key, order)
-    df = df.withColumns({f"sma_{n}": rolling(F.avg, "close", n, w) for n in SMA_WINDOWS})
+    df = df.withColumns({f"sma_{n}": rolling(F.avg, "close", n, w, first_valid_row=1)
+                         for n in SMA_WINDOWS})
     df = df.withColumns({
         "sma_ratio_5_20": ratio("sma_5", "sma_20"),
         "sma_ratio_5_50": ratio("sma_5", "sma_50"),
         "sma_ratio_20_50": ratio("sma_20", "sma_50"),
-        "52w_high": rolling(F.max, "close", 252, w),
-        "52w_low": rolling(F.min, "close", 252, w),
-        "volume_sma_5": rolling(F.avg, "volume", 5, w),
-        "volume_sma_21": rolling(F.avg, "volume", 21, w),
+        "volume_sma_5": F.when(rolling_count_guard("volume", 5, w),
+                               F.avg("volume").over(w.rowsBetween(-4, 0))),
+        "volume_sma_21": F.when(rolling_count_guard("volume", 21, w),
+                                F.avg("volume").over(w.rowsBetween(-20, 0))),
     })
+    df = with_rolling_extreme(df, "close", 252, "52w_high", "max", key, order)
+    df = with_rolling_extreme(df, "close", 252, "52w_low", "min", key, order)
     return df.withColumns({
         "price_vs_52w_high": ratio("close", "52w_high"),
         "price_vs_52w_low": ratio("close", "52w_low"),
@@ -62,11 +68,11 @@ def add_volatility(df: DataFrame, key: str = "ticker", order: str = "date") -> D
     """Sample std of return_1d over 5 and 21 rows and Bollinger bands
     (20-row mean close plus or minus two sample std). Needs return_1d."""
     w = series_window(key, order)
-    m = rolling(F.avg, "close", 20, w)
-    s = rolling(F.stddev_samp, "close", 20, w)
+    m = rolling(F.avg, "close", 20, w, first_valid_row=1)
+    s = rolling(F.stddev_samp, "close", 20, w, first_valid_row=1)
     df = df.withColumns({
-        "volatility_5d": rolling(F.stddev_samp, "return_1d", 5, w),
-        "volatility_21d": rolling(F.stddev_samp, "return_1d", 21, w),
+        "volatility_5d": rolling(F.stddev_samp, "return_1d", 5, w, first_valid_row=2),
+        "volatility_21d": rolling(F.stddev_samp, "return_1d", 21, w, first_valid_row=2),
         "__bb_mid": m, "__bb_sd": s,
     })
     upper = F.col("__bb_mid") + 2 * F.col("__bb_sd")
@@ -90,8 +96,8 @@ def add_rsi(df: DataFrame, key: str = "ticker", order: str = "date") -> DataFram
                    .when(F.col("__delta").isNotNull(), F.lit(0.0)),
     })
     for p in RSI_PERIODS:
-        g = rolling(F.avg, "__gain", p, w)
-        loss = rolling(F.avg, "__loss", p, w)
+        g = rolling(F.avg, "__gain", p, w, first_valid_row=2)
+        loss = rolling(F.avg, "__loss", p, w, first_valid_row=2)
         df = df.withColumn(f"rsi_{p}", F.when(loss != 0, 100 - 100 / (1 + g / loss)))
     return df.drop("__delta", "__gain", "__loss")
 
@@ -99,10 +105,9 @@ def add_rsi(df: DataFrame, key: str = "ticker", order: str = "date") -> DataFram
 def add_macd(df: DataFrame, key: str = "ticker", order: str = "date") -> DataFrame:
     """macd = EMA12 - EMA26 of close; macd_signal = EMA9 of macd, both the
     adjusted EMA from the first row of the series."""
-    df = with_ema(df, "close", 12, "__ema12", key, order)
-    df = with_ema(df, "close", 26, "__ema26", key, order)
+    df = with_emas(df, [("close", 12, "__ema12"), ("close", 26, "__ema26")], key, order)
     df = df.withColumn("macd", F.col("__ema12") - F.col("__ema26")).drop("__ema12", "__ema26")
-    return with_ema(df, "macd", 9, "macd_signal", key, order)
+    return with_emas(df, [("macd", 9, "macd_signal")], key, order)
 
 
 def add_direction_labels(df: DataFrame, key: str = "ticker", order: str = "date") -> DataFrame:

@@ -38,5 +38,5 @@ def add_sentiment_features(stocks: DataFrame, news: DataFrame | None,
                    "sentiment_std": F.coalesce("sentiment_std", F.lit(0.0)),
                    "news_count": F.coalesce(F.col("news_count").cast("double"), F.lit(0.0))}))
     w = series_window(key, order)
-    momentum = F.col("sentiment_mean") - rolling(F.avg, "sentiment_mean", 5, w)
+    momentum = F.col("sentiment_mean") - rolling(F.avg, "sentiment_mean", 5, w, first_valid_row=1)
     return out.withColumn("sentiment_momentum", F.coalesce(momentum, F.lit(0.0)))
