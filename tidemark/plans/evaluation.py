@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import backtest
-from tidemark.plans.features import FEATURES_CTE, features_frame
+from tidemark.plans.features import FEATURES_CTE, stored_features
 from tidemark.plans.scoring import LABELLED_BODY, LABELLED_CTE, labelled_scores
 
 
@@ -32,13 +32,13 @@ def backtest_summary(spark: SparkSession, data_dir: str, threshold: float = 0.52
 
 
 def walk_forward_windows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return backtest.walk_forward_windows(features_frame(spark, data_dir), n)
+    return backtest.walk_forward_windows(stored_features(spark, data_dir), n)
 
 
 def window_diagnostics(spark: SparkSession, data_dir: str, n: int = 10,
                        threshold: float = 0.52) -> DataFrame:
     return backtest.window_diagnostics(_daily_rows(spark, data_dir, threshold),
-                                       features_frame(spark, data_dir), n)
+                                       stored_features(spark, data_dir), n)
 
 
 # DuckDB statements stating what the jobs above return.

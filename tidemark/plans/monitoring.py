@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import monitoring
-from tidemark.plans.features import FEATURES_CTE, features_frame
+from tidemark.plans.features import FEATURES_CTE, stored_features
 from tidemark.plans.scoring import CURRENT_MODELS_CTE, LABELLED_BODY, LABELLED_CTE, labelled_scores
 from tidemark.schemas import FEATURE_COLUMNS
 from tidemark.session import scratch_location
@@ -18,7 +18,7 @@ CHECK_TIME = datetime(2025, 1, 2, 7, 0, 0)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
-    return monitoring.feature_drift(features_frame(spark, data_dir), lookback_days)
+    return monitoring.feature_drift(stored_features(spark, data_dir), lookback_days)
 
 
 def high_confidence_accuracy(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
@@ -40,7 +40,7 @@ def monitor_report(spark: SparkSession, data_dir: str, checked_at: datetime = CH
     report = monitoring.monitor_report(
         monitoring.model_health(labelled, registry),
         monitoring.high_confidence_accuracy(labelled, registry),
-        monitoring.feature_drift(features_frame(spark, data_dir)),
+        monitoring.feature_drift(stored_features(spark, data_dir)),
         checked_at)
     history = history or scratch_location(spark, "monitor-history")
     report.write.mode("append").parquet(history)
@@ -129,7 +129,7 @@ drift AS (
 
 FEATURE_DRIFT_SQL = f"WITH {FEATURES_CTE}, {DRIFT_BODY}\nSELECT * FROM drift"
 
-MONITOR_REPORT_SQL = f"""WITH {FEATURES_CTE}, {LABELLED_BODY}, {HEALTH_BODY.replace('current_models AS', 'current_models AS', 1)},
+MONITOR_REPORT_SQL = f"""WITH {FEATURES_CTE}, {LABELLED_BODY}, {HEALTH_BODY},
 {HIGH_CONFIDENCE_BODY.split(RECENT_CTE + ",", 1)[1]}, {DRIFT_BODY}
 SELECT TIMESTAMP '{CHECK_TIME.isoformat(sep=" ")}' AS checked_at, h.horizon, h.status, h.rows_evaluated,
        h.current_accuracy, h.current_auc, h.stored_accuracy, h.stored_auc, h.accuracy_drop, h.auc_drop,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import joins, reports
 from tidemark.plans.datasets import NEWS_CTE, STOCKS_CTE, news_frame, stocks_frame
-from tidemark.plans.features import FEATURES_CTE, features_frame
+from tidemark.plans.features import FEATURES_CTE, features_frame, stored_features
 from tidemark.sources.tables import read_table
 
 DEFAULT_REQUEST = ["aapl", " QZX ", "qzx", "NOPE"]
@@ -85,7 +85,7 @@ def select_tickers(spark: SparkSession, data_dir: str,
 
 
 def stale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.stale_tickers(features_frame(spark, data_dir))
+    return reports.stale_tickers(stored_features(spark, data_dir))
 
 
 # DuckDB statements stating what the jobs above return.
