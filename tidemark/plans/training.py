@@ -240,41 +240,42 @@ def predict_latest(spark: SparkSession, features: DataFrame, registry_df: DataFr
                    only_confident: bool = True) -> DataFrame:
     """Score each ticker's latest features with every horizon's current
     model: one row per (ticker, horizon) with signal, confidence and
-    threshold. Horizons without a loadable model give NO_MODEL."""
+    threshold. A horizon whose current model cannot be loaded gives
+    NO_MODEL with null confidence, threshold and star."""
     from pyspark.ml import PipelineModel
     latest = latest_features_of(features)
     current = registry.current_models(registry_df).collect()
-    parts = []
+    parts, missing = [], []
     for entry in current:
         try:
             model = PipelineModel.load(entry["model_file"])
         except Exception:  # a registry entry whose model files are gone
+            missing.append(entry["horizon"])
             continue
-        scored = training.score(model, latest, keep=["ticker", "date"]).select(
+        parts.append(training.score(model, latest, keep=["ticker", "date"]).select(
             "ticker", "date", F.lit(entry["horizon"]).alias("horizon"),
-            F.lit(entry["version"]).alias("model_version"), "confidence")
-        parts.append(scored)
-    if not parts:
-        return spark.createDataFrame([], "date date, ticker string, horizon string, signal string, "
-                                         "confidence double, threshold double, starred boolean")
+            F.lit(entry["version"]).alias("model_version"), "confidence"))
+    known = {e["horizon"] for e in current}
+    missing += [h for h in LABEL_COLUMNS if h not in known]
+    if missing:
+        parts.append(latest.select(
+            "ticker", "date", F.explode(F.array(*[F.lit(h) for h in missing])).alias("horizon"),
+            F.lit(None).cast("string").alias("model_version"), F.lit(0.0).alias("confidence")))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return scores.classify(union, registry_df, only_confident)
+    return scores.classify(union, registry_df, only_confident).select(
+        "ticker", "date", "horizon", "signal", "confidence", "threshold", "starred")
 
 
 def predict_signals(spark: SparkSession, data_dir: str, registry_location: str | None = None,
-                    only_confident: bool = True, train_if_missing: bool = True,
-                    tuned: bool = False) -> DataFrame:
+                    only_confident: bool = True) -> DataFrame:
     """Score the latest features of every ticker with the current models of
-    the registry at ``registry_location``; without one, train and register
-    models first."""
+    the registry at ``registry_location`` (the data folder's registry by
+    default)."""
     features = stored_features(spark, data_dir)
-    if registry_location is None and train_if_missing:
-        registry_location = registry_table(spark, data_dir, None)
-        train_models(spark, data_dir, registry_location, tuned=tuned)
-    reg = spark.read.schema(MODEL_REGISTRY).parquet(registry_location) if registry_location \
-        else read_table(spark, data_dir, "model_registry")
+    reg = (spark.read.schema(MODEL_REGISTRY).parquet(registry_location) if registry_location
+           else read_table(spark, data_dir, "model_registry"))
     return predict_latest(spark, features, reg, only_confident)
 
 
@@ -333,6 +334,29 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, horizons=LABEL_COL
     return backtest.backtest_summary(backtest.performance_metrics(backtest.long_returns(portfolio)))
 
 
+def monitor_models(spark: SparkSession, data_dir: str, registry_location: str | None = None,
+                   history: str | None = None, fix: bool = False,
+                   checked_at: datetime | None = None) -> DataFrame:
+    """Check every horizon's current model on recent logged scores, detect
+    feature drift, append the report to its history, and with ``fix``
+    retrain the degraded horizons. Returns the report."""
+    from tidemark.operators import monitoring
+    from tidemark.plans.monitoring import CHECK_TIME
+    from tidemark.plans.scoring import labelled_scores
+    reg = (spark.read.schema(MODEL_REGISTRY).parquet(registry_location) if registry_location
+           else read_table(spark, data_dir, "model_registry"))
+    labelled = labelled_scores(spark, data_dir)
+    report = monitoring.monitor_report(
+        monitoring.model_health(labelled, reg), monitoring.high_confidence_accuracy(labelled, reg),
+        monitoring.feature_drift(stored_features(spark, data_dir)), checked_at or CHECK_TIME)
+    history = history or scratch_location(spark, "monitor-history")
+    report.write.mode("append").parquet(history)
+    latest = monitoring.latest_report(spark.read.parquet(history))
+    if fix:
+        retrain_degraded(spark, data_dir, registry_table(spark, data_dir, registry_location))
+    return latest
+
+
 def retrain_degraded(spark: SparkSession, data_dir: str, registry_location: str | None = None,
                      model_root: str | None = None) -> DataFrame:
     """Retrain, untuned, only the horizons whose current model is DEGRADED
