@@ -21,10 +21,14 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white space characters of a regular expression's \s.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove surrounding white space, tabs and line breaks included
-    (``trim`` only removes spaces)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    (``trim`` without characters only removes spaces)."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def clean_ticker(c: str | Column) -> Column:

@@ -22,6 +22,21 @@ def daily_sentiment(news: DataFrame) -> DataFrame:
         F.count(score).alias("news_count"))
 
 
+def attach_daily_sentiment(stocks: DataFrame, news: DataFrame | None) -> DataFrame:
+    """Zero-filled same-day sentiment mean, std and count per bar. News on
+    days without a bar is ignored; without a ``sentiment_score`` column
+    all three are 0. News is aggregated to one row per (date, ticker)
+    before the join."""
+    if news is None or "sentiment_score" not in news.columns:
+        return stocks.withColumns({c: F.lit(0.0) for c in SENTIMENT_COLUMNS})
+    daily = daily_sentiment(news.select("date", "ticker", "sentiment_score"))
+    return (stocks.join(daily, ["date", "ticker"], "left")
+            .withColumns({
+                "sentiment_mean": F.coalesce("sentiment_mean", F.lit(0.0)),
+                "sentiment_std": F.coalesce("sentiment_std", F.lit(0.0)),
+                "news_count": F.coalesce(F.col("news_count").cast("double"), F.lit(0.0))}))
+
+
 def add_sentiment_features(stocks: DataFrame, news: DataFrame | None,
                            key: str = "ticker", order: str = "date") -> DataFrame:
     """Zero-filled same-day sentiment per bar and sentiment momentum

@@ -19,10 +19,16 @@ from tidemark.schemas import (FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS,
 
 def feature_rows(stocks: DataFrame, news: DataFrame | None) -> DataFrame:
     """Every stocks row with the helpers, the 27 features and the 5 labels,
-    before incomplete rows are dropped."""
-    df = sentiment.add_sentiment_features(stocks, news)
-    df = indicators.add_price_features(df)
-    df = indicators.add_direction_labels(df)
+    before incomplete rows are dropped.
+
+    After the sentiment join the bars are hash-partitioned by ticker into
+    the session's shuffle partition count; every window below reuses that
+    partitioning, and the explicit count keeps the CPU-heavy window stage
+    spread over all cores instead of being coalesced for its small input.
+    """
+    parts = int(stocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = sentiment.attach_daily_sentiment(stocks, news).repartition(parts, "ticker")
+    df = indicators.add_price_features_fused(df, with_labels=True)
     return df.select(*FEATURE_TABLE_COLUMNS)
 
 
