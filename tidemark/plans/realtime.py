@@ -44,14 +44,14 @@ _TICKER = "nullif(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '')"
 
 LATEST_QUOTES_SQL = f"""
 SELECT {_TICKER} AS ticker,
-       {", ".join(f"arg_max({_NAN.format(c=c)}, (timestamp, quote_id)) AS {c}" for c in ("bid_price", "bid_size", "ask_price", "ask_size"))},
+       {", ".join(f"arg_max_null({_NAN.format(c=c)}, (timestamp, quote_id)) AS {c}" for c in ("bid_price", "bid_size", "ask_price", "ask_size"))},
        max(timestamp) AS timestamp
 FROM quotes GROUP BY 1"""
 
 MARKET_SNAPSHOTS_SQL = f"""WITH {STOCKS_CTE},
 t AS (
-  SELECT {_TICKER} AS ticker, arg_max(price, (timestamp, trade_id)) AS latest_trade_price,
-         arg_max(size, (timestamp, trade_id)) AS latest_trade_size, max(timestamp) AS latest_trade_time
+  SELECT {_TICKER} AS ticker, arg_max_null(price, (timestamp, trade_id)) AS latest_trade_price,
+         arg_max_null(size, (timestamp, trade_id)) AS latest_trade_size, max(timestamp) AS latest_trade_time
   FROM trades GROUP BY 1),
 r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM stocks),
 b AS (
