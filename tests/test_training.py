@@ -105,5 +105,7 @@ def test_register_and_predict(spark):
     signals = jobs.predict_latest(spark, features, reg)
     one_day = signals.where("horizon = 'target_1d'").collect()
     assert len(one_day) == 3 and all(r["signal"] in ("UP", "DOWN", "HOLD") for r in one_day)
-    # Registry entries whose model files do not exist score nothing.
-    assert signals.where("horizon = 'target_5d'").count() == 0
+    # A current entry whose model files do not exist gives NO_MODEL.
+    five_day = signals.where("horizon = 'target_5d'").collect()
+    assert len(five_day) == 3 and all(r["signal"] == "NO_MODEL" and r["confidence"] is None
+                                      for r in five_day)
