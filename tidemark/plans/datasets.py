@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning
 from tidemark.plans.io import write_and_reload
+from tidemark.session import scratch_location
 from tidemark.schemas import NEWS, NEWS_COLUMNS, STOCK_COLUMNS
 from tidemark.sources import news as news_src
 from tidemark.sources import prices
@@ -109,9 +110,9 @@ def refresh_datasets(spark: SparkSession, data_dir: str, stocks_output: str | No
             if frame.isEmpty():
                 results.append((name, "skipped", None, None, None))
                 continue
-            stored = write_and_reload(spark, frame, name, output)
+            location = output or scratch_location(spark, name)
+            stored = write_and_reload(spark, frame, name, location)
             counts = stored.agg(F.count(F.lit(1)), F.count_distinct("ticker")).first()
-            location = stored.inputFiles()[0].rsplit("/", 1)[0] if output is None else output
             results.append((name, "success", counts[0], counts[1], location))
         except Exception:  # a failed build is reported, the other still runs
             results.append((name, "error", None, None, None))

@@ -51,7 +51,8 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table written under the checkpoint folder and read back.
     Jobs that scan the features more than once start from these files, so
     the feature plan runs once and the lineage stops at the files."""
-    return write_and_reload(spark, features_frame(spark, data_dir), "features")
+    return write_and_reload(spark, features_frame(spark, data_dir), "features",
+                            global_order=False)
 
 
 def build_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

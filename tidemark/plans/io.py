@@ -20,9 +20,18 @@ def write_sorted(df: DataFrame, location: str, mode: str = "overwrite",
 
 
 def write_and_reload(spark: SparkSession, df: DataFrame, name: str,
-                     location: str | None = None) -> DataFrame:
-    """Write a canonical table sorted, then scan it back. The scan cuts the
-    lineage, so later steps start from the stored files."""
+                     location: str | None = None, global_order: bool = True) -> DataFrame:
+    """Write a table sorted by ticker and date, then scan it back. The scan
+    cuts the lineage, so later steps start from the stored files.
+
+    With ``global_order`` the files are range-partitioned (a sampling pass
+    over the input first); without it the rows keep their partitioning and
+    are sorted within each file, which is enough for an intermediate table
+    whose input is already clustered by ticker.
+    """
     location = location or scratch_location(spark, name)
-    write_sorted(df, location)
+    if global_order:
+        write_sorted(df, location)
+    else:
+        df.sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(location)
     return spark.read.schema(df.schema).parquet(location)
