@@ -9,6 +9,7 @@ anything unusable.
 
 from __future__ import annotations
 
+import datetime
 import io
 import zipfile
 import zlib
@@ -81,19 +82,31 @@ def normalize_broker_bars(broker_bars: DataFrame,
     ``keep_null_close``.
     """
     bars = broker_bars.select(
-        "bar_id", utc_day("timestamp").alias("date"),
+        "bar_id", F.col("timestamp").alias("__ts"), utc_day("timestamp").alias("date"),
         clean_ticker("symbol").alias("ticker"),
         *[nan_to_null(c).alias(c) for c in BAR_COLUMNS])
     if tickers is not None:
         wanted = sorted({t.strip().upper() for t in tickers})
         bars = bars.where(F.col("ticker").isin(wanted))
+    # The UTC-day bounds also become bounds on the raw timestamp, which the
+    # Parquet scan can use to skip row groups.
     if start is not None:
-        bars = bars.where(F.col("date") >= F.to_date(F.lit(start)))
+        first = _utc_midnight(start)
+        bars = bars.where((F.col("date") >= F.to_date(F.lit(start)))
+                          & (F.col("__ts") >= F.timestamp_seconds(F.lit(first))))
     if end is not None:
-        bars = bars.where(F.col("date") <= F.to_date(F.lit(end)))
+        after = _utc_midnight(end) + 86_400
+        bars = bars.where((F.col("date") <= F.to_date(F.lit(end)))
+                          & (F.col("__ts") < F.timestamp_seconds(F.lit(after))))
     if not keep_null_close:
         bars = bars.where(F.col("close").isNotNull())
-    return bars
+    return bars.drop("__ts")
+
+
+def _utc_midnight(day: str) -> int:
+    """Epoch seconds of 00:00 UTC of a yyyy-MM-dd day."""
+    d = datetime.date.fromisoformat(day)
+    return int(datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc).timestamp())
 
 
 def _archive_member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
