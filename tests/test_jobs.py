@@ -95,3 +95,15 @@ def test_refresh_reports_each_table(spark):
     assert report["stocks"]["rows"] == spark.read.parquet(os.path.join(root, "stocks")).count()
     missing = datasets.refresh_datasets(spark, os.path.join(root, "no-such-folder"))
     assert {r["status"] for r in missing.collect()} == {"error"}
+
+
+def test_per_feed_report_adds_up_to_the_totals(spark):
+    d = data_dir("odd")
+    rows = datasets.price_source_report(spark, d).collect()
+    total = datasets.price_cleaning_report(spark, d).first()
+    assert {r["source"] for r in rows} == {"archive", "vendor", "broker"}
+    for per, whole in (("rows_read", "rows_in"), ("duplicates", "duplicates"),
+                       ("invalid", "invalid"), ("rows_out", "rows_out")):
+        assert sum(r[per] for r in rows) == total[whole]
+    assert {r["source"]: r["rows_out"] for r in rows} == {
+        "archive": total["from_archive"], "vendor": total["from_vendor"], "broker": total["from_broker"]}

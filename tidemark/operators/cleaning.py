@@ -105,6 +105,22 @@ def price_cleaning_report(candidates: DataFrame) -> DataFrame:
         *[f"from_{s}" for s in PRICE_SOURCES])
 
 
+def price_source_report(candidates: DataFrame) -> DataFrame:
+    """Per feed: rows read, rows merged away by a winner of the same key,
+    keys it won but lost to validation, and rows kept."""
+    winners = price_winners(candidates).select(
+        "date", "ticker", F.col("source").alias("__winner"), F.col("seq").alias("__wseq"),
+        F.col("pos").alias("__wpos"), valid_close().alias("__valid"))
+    tagged = candidates.join(winners, ["date", "ticker"])
+    won = ((F.col("source") == F.col("__winner")) & (F.col("seq") == F.col("__wseq"))
+           & (F.col("pos") == F.col("__wpos")))
+    return tagged.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(~won).alias("duplicates"),
+        F.count_if(won & ~F.col("__valid")).alias("invalid"),
+        F.count_if(won & F.col("__valid")).alias("rows_out"))
+
+
 def price_source_disagreements(candidates: DataFrame) -> DataFrame:
     """Keys whose close is reported by two or more feeds: each feed's
     close (its own latest copy) and the relative spread between them."""

@@ -7,6 +7,8 @@ the old one, and return the stored rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tidemark.sources import news as news_src
 from tidemark.sources import prices
 from tidemark.sources.tables import read_table
 
+LOG = logging.getLogger("tidemark")
+
 NEWS_MODES = {"both": ("history", "api"), "history_only": ("history",),
               "api_only": ("api",)}
 
@@ -38,9 +42,24 @@ def news_frame(spark: SparkSession, data_dir: str, mode: str = "both") -> DataFr
     return cleaning.build_news_frame(history, api)
 
 
-def build_stocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and write the stocks table sorted by ticker and date."""
-    return write_and_reload(spark, stocks_frame(spark, data_dir), "stocks", output)
+def build_stocks(spark: SparkSession, data_dir: str, output: str | None = None,
+                 report: bool = True) -> DataFrame:
+    """Build and write the stocks table sorted by ticker and date, and log
+    the rows read, merged away, invalid and kept per feed."""
+    stored = write_and_reload(spark, stocks_frame(spark, data_dir), "stocks", output)
+    if report:
+        for row in price_source_report(spark, data_dir).collect():
+            LOG.info("stocks build, %s: %d read, %d duplicate, %d invalid, %d kept", row["source"],
+                     row["rows_read"], row["duplicates"], row["invalid"], row["rows_out"])
+    return stored
+
+
+def price_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed (one row each): the counts of the stocks build."""
+    return cleaning.price_source_report(cleaning.price_candidates(
+        read_table(spark, data_dir, "price_files"),
+        read_table(spark, data_dir, "vendor_batches"),
+        read_table(spark, data_dir, "broker_bars")))
 
 
 def build_news(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
