@@ -44,6 +44,7 @@ CASES = [
     ("reports", "universe_coverage", "UNIVERSE_COVERAGE_SQL"),
     ("reports", "select_tickers", "SELECT_TICKERS_SQL"),
     ("reports", "stale_tickers", "STALE_TICKERS_SQL"),
+    ("reports", "feature_label_correlation", "FEATURE_LABEL_CORRELATION_SQL"),
     ("scoring", "latest_scores", "LATEST_SCORES_SQL"),
     ("scoring", "labelled_scores", "LABELLED_SCORES_SQL"),
     ("scoring", "roc_auc_by_horizon", "ROC_AUC_BY_HORIZON_SQL"),

@@ -120,3 +120,20 @@ def stale_tickers(features: DataFrame) -> DataFrame:
     return per.where(F.col("latest_date") < newest).select(
         "ticker", "latest_date", F.datediff(newest, F.col("latest_date")).alias("days_behind"),
         "rows")
+
+
+def feature_label_correlation(features: DataFrame, feature_columns: Sequence[str],
+                              label_columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every feature with every direction label over
+    the feature table: one aggregation of all pairs, then one row per
+    (feature, horizon) with the rows that hold both values."""
+    aggs = []
+    for i, f in enumerate(feature_columns):
+        for j, h in enumerate(label_columns):
+            aggs.append(F.corr(f, F.col(h).cast("double")).alias(f"c_{i}_{j}"))
+    aggs += [F.count(F.col(f)).alias(f"n_{i}") for i, f in enumerate(feature_columns)]
+    wide = features.agg(*aggs)
+    pairs = [F.struct(F.lit(f).alias("feature"), F.lit(h).alias("horizon"),
+                      F.col(f"n_{i}").alias("rows"), F.col(f"c_{i}_{j}").alias("correlation"))
+             for i, f in enumerate(feature_columns) for j, h in enumerate(label_columns)]
+    return wide.select(F.explode(F.array(*pairs)).alias("x")).select("x.*")

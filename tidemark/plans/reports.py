@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import joins, reports
 from tidemark.plans.datasets import NEWS_CTE, STOCKS_CTE, news_frame, stocks_frame
 from tidemark.plans.features import FEATURES_CTE, features_frame, stored_features
+from tidemark.schemas import FEATURE_COLUMNS, LABEL_COLUMNS
 from tidemark.sources.tables import read_table
 
 DEFAULT_REQUEST = ["aapl", " QZX ", "qzx", "NOPE"]
@@ -88,6 +89,12 @@ def stale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stale_tickers(stored_features(spark, data_dir))
 
 
+def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each feature moves with each direction label."""
+    return reports.feature_label_correlation(features_frame(spark, data_dir), FEATURE_COLUMNS,
+                                             LABEL_COLUMNS)
+
+
 # DuckDB statements stating what the jobs above return.
 
 BASE_CTE = STOCKS_CTE + "," + NEWS_CTE
@@ -196,3 +203,6 @@ per AS (SELECT ticker, max(date) AS latest_date, count(*) AS rows FROM features
 SELECT ticker, latest_date, CAST(date_diff('day', latest_date, (SELECT max(date) FROM features)) AS INTEGER)
        AS days_behind, rows
 FROM per WHERE latest_date < (SELECT max(date) FROM features)"""
+
+FEATURE_LABEL_CORRELATION_SQL = f"""WITH {FEATURES_CTE}
+{" UNION ALL ".join(f"SELECT '{f}' AS feature, '{h}' AS horizon, count({f}) AS rows, corr({f}, CAST({h} AS DOUBLE)) AS correlation FROM features" for f in FEATURE_COLUMNS for h in LABEL_COLUMNS)}"""
