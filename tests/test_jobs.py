@@ -107,3 +107,23 @@ def test_per_feed_report_adds_up_to_the_totals(spark):
         assert sum(r[per] for r in rows) == total[whole]
     assert {r["source"]: r["rows_out"] for r in rows} == {
         "archive": total["from_archive"], "vendor": total["from_vendor"], "broker": total["from_broker"]}
+
+
+def test_approximate_reports_stay_within_their_bounds(spark):
+    from tidemark.plans import reports as report_jobs
+    from tidemark.plans import scoring
+    for scale in ("sf0.01", "odd"):
+        d = data_dir(scale)
+        exact = report_jobs.alignment_report(spark, d).first()
+        approx = report_jobs.approx_alignment_report(spark, d).first()
+        assert (approx["news_rows"], approx["stock_rows"]) == (exact["news_rows"], exact["stock_rows"])
+        for c in ("news_unique_keys", "stock_unique_keys", "matched_keys", "tickers_in_both",
+                  "tickers_news_only", "tickers_stocks_only"):
+            e, a = exact[c], approx[c]
+            assert abs(a - e) <= (2 if e < 40 else 0.05 * e), (c, e, a)
+        auc = {r["horizon"]: r for r in scoring.roc_auc_by_horizon(spark, d).collect()}
+        for r in scoring.approx_roc_auc_by_horizon(spark, d).collect():
+            e = auc[r["horizon"]]
+            assert (r["rows"], r["positives"]) == (e["rows"], e["positives"])
+            assert (r["auc"] is None) == (e["auc"] is None)
+            assert r["auc"] is None or abs(r["auc"] - e["auc"]) <= 0.01
