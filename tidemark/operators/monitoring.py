@@ -1,15 +1,15 @@
 """Model health on recent scores and feature drift of the feature table.
 
 "Recent" is calendar based: rows dated on or after the table-wide latest
-date minus the lookback. The latest date is a scalar subquery, which
-Spark evaluates once and applies as a filter value.
+date minus the lookback. For score rows the latest date is a scalar
+subquery, which Spark evaluates once and applies as a filter value.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import metrics
@@ -97,16 +97,46 @@ def feature_drift(features: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     """Per feature with a positive baseline std: recent and baseline mean,
     baseline std, z = |recent - baseline| / std (2 decimals) and whether
     the unrounded z exceeds 3. Under 50 recent rows, one row with status
-    INSUFFICIENT_DATA. One conditional aggregate covers every feature."""
-    cutoff = features.agg(F.date_sub(F.max("date"), lookback_days)).scalar()
-    tagged = features.withColumn("__recent", F.col("date") >= cutoff)
+    INSUFFICIENT_DATA.
+
+    The feature table is read once: one aggregation per date gives each
+    feature's count, mean and sum of squared deviations (with map-side
+    partial aggregation). Everything after runs on that per-date table,
+    one row per trading day: the cutoff, and the recent and baseline
+    moments merged by the parallel variance formula, which stays as
+    stable as a direct sample std.
+    """
+    per_day = features.groupBy("date").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[x for i, c in enumerate(columns) for x in (
+            F.count(c).alias(f"__n{i}"), F.avg(c).alias(f"__m{i}"),
+            (F.var_pop(c) * F.count(c)).alias(f"__q{i}"))])
+    # One row per trading day: a small table, so windows over all of it
+    # are cheap.
+    everything = Window.partitionBy()
+    per_day = per_day.withColumn(
+        "__recent", F.col("date") >= F.date_sub(F.max("date").over(everything), lookback_days))
+    side = Window.partitionBy("__recent")
+    weighted = {}
+    for i in range(len(columns)):
+        n, m = F.col(f"__n{i}"), F.col(f"__m{i}")
+        mean = F.sum(n * m).over(side) / F.sum(n).over(side)
+        weighted[f"__d{i}"] = F.coalesce(n * F.pow(m - mean, 2), F.lit(0.0))
+    per_day = per_day.withColumns(weighted)
     rec, base = F.col("__recent"), ~F.col("__recent")
-    aggs = [F.count_if(rec).alias("__n_recent")]
-    for i, c in enumerate(columns):
-        aggs += [F.avg(F.when(rec, F.col(c))).alias(f"__rm{i}"),
-                 F.avg(F.when(base, F.col(c))).alias(f"__bm{i}"),
-                 F.stddev_samp(F.when(base, F.col(c))).alias(f"__bs{i}")]
-    stats = tagged.agg(*aggs)
+
+    def part(cond, expr):
+        return F.sum(F.when(cond, expr))
+
+    aggs = [F.coalesce(part(rec, F.col("__rows")), F.lit(0)).alias("__n_recent")]
+    for i in range(len(columns)):
+        n, m = F.col(f"__n{i}"), F.col(f"__m{i}")
+        nb = part(base, n)
+        aggs += [F.try_divide(part(rec, n * m), part(rec, n)).alias(f"__rm{i}"),
+                 F.try_divide(part(base, n * m), nb).alias(f"__bm{i}"),
+                 F.sqrt(F.try_divide(part(base, F.col(f"__q{i}") + F.col(f"__d{i}")), nb - 1))
+                 .alias(f"__bs{i}")]
+    stats = per_day.agg(*aggs)
     per_feature = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"__rm{i}").alias("recent_mean"),
                                      F.col(f"__bm{i}").alias("baseline_mean"),
                                      F.col(f"__bs{i}").alias("baseline_std"))
@@ -122,7 +152,8 @@ def feature_drift(features: DataFrame, lookback_days: int = LOOKBACK_DAYS,
         ~F.col("__enough") | (F.col("baseline_std") > 0))
     z = F.abs(F.col("recent_mean") - F.col("baseline_mean")) / F.col("baseline_std")
     rows = rows.withColumn("__z", F.when(F.col("__enough"), z))
-    any_drift = rows.agg(F.max(F.coalesce(F.col("__z") > DRIFT_Z, F.lit(False)))).scalar()
+    # At most one row per feature.
+    any_drift = F.max(F.coalesce(F.col("__z") > DRIFT_Z, F.lit(False))).over(Window.partitionBy())
     return rows.withColumn("__any", any_drift).select(
         "feature", "recent_mean", "baseline_mean", "baseline_std",
         F.round("__z", 2).alias("z"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import backtest, metrics, registry, scores, training
-from tidemark.plans.features import FEATURES_CTE, latest_features_of, stored_features
+from tidemark.plans.features import FEATURES_CTE, features_frame, latest_features_of, stored_features
 from tidemark.plans.io import write_and_reload
 from tidemark.schemas import FEATURE_COLUMNS, LABEL_COLUMNS, MODEL_REGISTRY
 from tidemark.session import scratch_location
@@ -348,7 +348,7 @@ def monitor_models(spark: SparkSession, data_dir: str, registry_location: str |
     labelled = labelled_scores(spark, data_dir)
     report = monitoring.monitor_report(
         monitoring.model_health(labelled, reg), monitoring.high_confidence_accuracy(labelled, reg),
-        monitoring.feature_drift(stored_features(spark, data_dir)), checked_at or CHECK_TIME)
+        monitoring.feature_drift(features_frame(spark, data_dir)), checked_at or CHECK_TIME)
     history = history or scratch_location(spark, "monitor-history")
     report.write.mode("append").parquet(history)
     latest = monitoring.latest_report(spark.read.parquet(history))
