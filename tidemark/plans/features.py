@@ -21,13 +21,16 @@ def feature_rows(stocks: DataFrame, news: DataFrame | None) -> DataFrame:
     """Every stocks row with the helpers, the 27 features and the 5 labels,
     before incomplete rows are dropped.
 
-    After the sentiment join the bars are hash-partitioned by ticker into
-    the session's shuffle partition count; every window below reuses that
-    partitioning, and the explicit count keeps the CPU-heavy window stage
-    spread over all cores instead of being coalesced for its small input.
+    After the sentiment join the bars are range-partitioned by ticker into
+    the session's shuffle partition count. Every window below reuses that
+    partitioning; the ranges are cut from a sample, so partitions hold
+    similar row counts even when tickers differ in history length; the
+    explicit count keeps the CPU-heavy window stage spread over all cores
+    instead of being coalesced for its small input; and a table written
+    in (ticker, date) order needs only a sort within each partition.
     """
     parts = int(stocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df = sentiment.attach_daily_sentiment(stocks, news).repartition(parts, "ticker")
+    df = sentiment.attach_daily_sentiment(stocks, news).repartitionByRange(parts, "ticker")
     df = indicators.add_price_features_fused(df, with_labels=True)
     return df.select(*FEATURE_TABLE_COLUMNS)
 
