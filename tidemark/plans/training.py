@@ -9,8 +9,10 @@ from files rather than from the raw feeds.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,29 +78,42 @@ def _auc_of(scored: DataFrame) -> float | None:
 
 
 def tune(features_train: DataFrame, horizon: str, family: str, n_iter: int = 15,
-         folds: int = training.N_FOLDS) -> tuple[training.ModelSpec, list[tuple[int, dict, float | None]]]:
+         folds: int = training.N_FOLDS, parallelism: int = 4,
+         ) -> tuple[training.ModelSpec, list[tuple[int, dict, float | None]]]:
     """Random search over ``n_iter`` settings of the family's grid, scored by
     mean AUC over the expanding folds; returns the best setting and every
-    setting's score."""
+    setting's score.
+
+    The positioned training rows are persisted once for all fits, and up
+    to ``parallelism`` fits run as concurrent Spark jobs, so small fold
+    fits do not leave the cluster idle between their stages.
+    """
     n = features_train.count()
     positioned = training.with_positions(features_train).withColumn(
-        "__fold", training.fold_of_position(F.col("position"), n, folds))
+        "__fold", training.fold_of_position(F.col("position"), n, folds)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     t = n // (folds + 1)
+    settings = training.sample_settings(family, n_iter)
+
+    def fold_auc(task: tuple[int, int]) -> tuple[int, float | None]:
+        i, k = task
+        start = n - (folds - k) * t
+        model = training.fit(positioned.where(F.col("position") < start), horizon, settings[i])
+        return i, _auc_of(training.score(model, positioned.where(F.col("__fold") == k), horizon))
+
+    tasks = [(i, k) for i in range(len(settings)) for k in range(folds)]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            scores_by_task = list(pool.map(fold_auc, tasks))
+    finally:
+        positioned.unpersist()
     results = []
-    for i, spec in enumerate(training.sample_settings(family, n_iter)):
-        aucs = []
-        for k in range(folds):
-            start = n - (folds - k) * t
-            fold_train = positioned.where(F.col("position") < start)
-            fold_test = positioned.where(F.col("__fold") == k)
-            model = training.fit(fold_train, horizon, spec)
-            auc = _auc_of(training.score(model, fold_test, horizon))
-            if auc is not None:
-                aucs.append(auc)
+    for i, spec in enumerate(settings):
+        aucs = [a for j, a in scores_by_task if j == i and a is not None]
         results.append((i, spec.params, sum(aucs) / len(aucs) if aucs else None))
     scored = [r for r in results if r[2] is not None]
     best = max(scored, key=lambda r: r[2]) if scored else results[0]
-    return training.sample_settings(family, n_iter)[best[0]], results
+    return settings[best[0]], results
 
 
 def tune_model(spark: SparkSession, data_dir: str, horizon: str = "target_1d",
