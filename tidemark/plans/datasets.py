@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidemark.operators import cleaning
 from tidemark.plans.io import write_and_reload
 from tidemark.session import scratch_location
-from tidemark.schemas import NEWS, NEWS_COLUMNS, STOCK_COLUMNS
 from tidemark.sources import news as news_src
 from tidemark.sources import prices
 from tidemark.sources.tables import read_table
@@ -155,10 +154,6 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str, table: str = "stocks",
     return write_and_reload(spark, frame, f"roundtrip-{table}", location)
 
 
-EMPTY_NEWS_SCHEMA = NEWS
-CANONICAL_COLUMNS = {"stocks": STOCK_COLUMNS, "news": NEWS_COLUMNS}
-
-
 # DuckDB statements stating what the jobs above return. They read the feeds
 # as views under their own names.
 
