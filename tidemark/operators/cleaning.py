@@ -105,20 +105,21 @@ def price_cleaning_report(candidates: DataFrame) -> DataFrame:
         *[f"from_{s}" for s in PRICE_SOURCES])
 
 
-def price_source_report(candidates: DataFrame) -> DataFrame:
+def price_source_report(candidates: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Per feed: rows read, rows merged away by a winner of the same key,
-    keys it won but lost to validation, and rows kept."""
-    winners = price_winners(candidates).select(
-        "date", "ticker", F.col("source").alias("__winner"), F.col("seq").alias("__wseq"),
-        F.col("pos").alias("__wpos"), valid_close().alias("__valid"))
-    tagged = candidates.join(winners, ["date", "ticker"])
-    won = ((F.col("source") == F.col("__winner")) & (F.col("seq") == F.col("__wseq"))
-           & (F.col("pos") == F.col("__wpos")))
-    return tagged.groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~won).alias("duplicates"),
-        F.count_if(won & ~F.col("__valid")).alias("invalid"),
-        F.count_if(won & F.col("__valid")).alias("rows_out"))
+    keys it won but lost to validation, and rows kept. ``winners`` (the
+    result of :func:`price_winners` on the same candidates) can be passed
+    in when it is already at hand."""
+    winners = price_winners(candidates) if winners is None else winners
+    read = candidates.groupBy("source").agg(F.count(F.lit(1)).alias("rows_read"))
+    won = winners.groupBy("source").agg(F.count(F.lit(1)).alias("__won"),
+                                        F.count_if(~valid_close()).alias("invalid"))
+    zero = F.lit(0).cast("bigint")
+    return read.join(won, "source", "left").select(
+        "source", "rows_read",
+        (F.col("rows_read") - F.coalesce("__won", zero)).alias("duplicates"),
+        F.coalesce("invalid", zero).alias("invalid"),
+        (F.coalesce("__won", zero) - F.coalesce("invalid", zero)).alias("rows_out"))
 
 
 def price_source_disagreements(candidates: DataFrame) -> DataFrame:

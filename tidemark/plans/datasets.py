@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning
 from tidemark.plans.io import write_and_reload
+from tidemark.schemas import STOCK_COLUMNS
 from tidemark.session import scratch_location
 from tidemark.sources import news as news_src
 from tidemark.sources import prices
@@ -44,12 +46,23 @@ def news_frame(spark: SparkSession, data_dir: str, mode: str = "both") -> DataFr
 def build_stocks(spark: SparkSession, data_dir: str, output: str | None = None,
                  report: bool = True) -> DataFrame:
     """Build and write the stocks table sorted by ticker and date, and log
-    the rows read, merged away, invalid and kept per feed."""
-    stored = write_and_reload(spark, stocks_frame(spark, data_dir), "stocks", output)
-    if report:
-        for row in price_source_report(spark, data_dir).collect():
-            LOG.info("stocks build, %s: %d read, %d duplicate, %d invalid, %d kept", row["source"],
-                     row["rows_read"], row["duplicates"], row["invalid"], row["rows_out"])
+    the rows read, merged away, invalid and kept per feed. The winners are
+    persisted once for both the table and the counts."""
+    candidates = cleaning.price_candidates(
+        read_table(spark, data_dir, "price_files"),
+        read_table(spark, data_dir, "vendor_batches"),
+        read_table(spark, data_dir, "broker_bars"))
+    winners = cleaning.price_winners(candidates).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stocks = winners.where(cleaning.valid_close()).select(*STOCK_COLUMNS)
+        stored = write_and_reload(spark, stocks, "stocks", output)
+        if report:
+            for row in cleaning.price_source_report(candidates, winners).collect():
+                LOG.info("stocks build, %s: %d read, %d duplicate, %d invalid, %d kept",
+                         row["source"], row["rows_read"], row["duplicates"], row["invalid"],
+                         row["rows_out"])
+    finally:
+        winners.unpersist()
     return stored
 
 
