@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import metrics, registry, scores
 from tidemark.plans.datasets import STOCKS_CTE, stocks_frame
+from tidemark.session import scratch_location
 from tidemark.sources.tables import read_table
 
 EXPORT_TIME = datetime(2025, 1, 2, 6, 0, 0)
@@ -49,12 +50,13 @@ def top_signals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def export_latest_signals(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME,
                           folder: str | None = None, fmt: str = "csv") -> DataFrame:
-    """The wide export rows; written as ``signals_YYYYMMDD_HHMM`` under
-    ``folder`` when one is given."""
+    """The wide export rows, written as ``signals_YYYYMMDD_HHMM`` (CSV or
+    JSON Lines) under ``folder``, by default a new folder under the
+    checkpoint folder; returns the rows read back from the export."""
     rows = scores.export_rows(classify_signals(spark, data_dir, True), now)
-    if folder is not None:
-        scores.write_export(rows, folder, now, fmt)
-    return rows
+    location = scores.write_export(rows, folder or scratch_location(spark, "exports"), now, fmt)
+    reader = spark.read.schema(rows.schema)
+    return reader.option("header", True).csv(location) if fmt == "csv" else reader.json(location)
 
 
 def current_model_per_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
