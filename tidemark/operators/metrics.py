@@ -55,15 +55,29 @@ def _auc_from_counts(counts: DataFrame, group: list[str], order: str,
              F.col("__p").alias("positives"), (F.col("__p") + F.col("__n")).alias("rows"))
 
 
+def score_counts(scored: DataFrame, group: list[str], score: str = "confidence",
+                 label: str = "label") -> DataFrame:
+    """Label counts per group and distinct score: (group..., score, pos,
+    neg). Exact AUC and accuracy both follow from this table."""
+    return scored.groupBy(*group, score).agg(
+        F.sum(F.col(label)).cast("bigint").alias("pos"),
+        F.sum(1 - F.col(label)).cast("bigint").alias("neg"))
+
+
+def roc_auc_from_counts(counts: DataFrame, group: list[str], score: str = "confidence") -> DataFrame:
+    """Exact AUC per group from :func:`score_counts` rows."""
+    auc = _auc_from_counts(counts, group, score, AUC_BUCKETS, exact=True)
+    return auc.select(*group, F.col("rows").cast("bigint"),
+                      F.col("positives").cast("bigint"), "auc")
+
+
 def roc_auc(scored: DataFrame, group: str | list[str] = "horizon",
             score: str = "confidence", label: str = "label") -> DataFrame:
     """Exact ROC AUC per group: the share of (1, 0) label pairs whose
     label-1 score is higher, ties counting half; null with one class.
     Columns: group..., rows, positives, auc."""
     group = [group] if isinstance(group, str) else list(group)
-    counts = scored.groupBy(*group, score).agg(
-        F.sum(F.col(label)).cast("bigint").alias("pos"),
-        F.sum(1 - F.col(label)).cast("bigint").alias("neg"))
+    counts = score_counts(scored, group, score, label)
     auc = _auc_from_counts(counts, group, score, AUC_BUCKETS, exact=True)
     return auc.select(*group, F.col("rows").cast("bigint"),
                       F.col("positives").cast("bigint"), "auc")

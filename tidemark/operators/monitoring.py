@@ -61,10 +61,15 @@ def model_health(labelled: DataFrame, registry: DataFrame,
     0.50 or more than 0.03 below the stored holdout value (a null never
     triggers), else OK."""
     recent = recent_rows(labelled, lookback_days)
-    acc = recent.groupBy("horizon").agg(
-        F.count(F.lit(1)).alias("rows_evaluated"),
-        F.avg((metrics.predicted_up() == (F.col("label") == 1)).cast("double")).alias("__acc"))
-    auc = metrics.roc_auc(recent).select("horizon", F.col("auc").alias("__auc"))
+    # One count per (horizon, score) gives both the accuracy of the UP
+    # calls and the exact AUC, so the recent rows are aggregated once.
+    counts = metrics.score_counts(recent, ["horizon"])
+    correct = F.when(metrics.predicted_up(), F.col("pos")).otherwise(F.col("neg"))
+    acc = counts.groupBy("horizon").agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("rows_evaluated"),
+        (F.sum(correct) / F.sum(F.col("pos") + F.col("neg"))).alias("__acc"))
+    auc = metrics.roc_auc_from_counts(counts, ["horizon"]).select(
+        "horizon", F.col("auc").alias("__auc"))
     stored = current_models(registry).select(
         "horizon", F.col("accuracy").alias("__sacc"), F.col("roc_auc").alias("__sauc"),
         F.lit(True).alias("__model"))
