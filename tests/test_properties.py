@@ -89,3 +89,38 @@ def test_tickers_do_not_leak(spark):
     both = _collect(feature_rows(bars(spark), None).where(F.col("ticker") == "AAA"))
     alone = _collect(feature_rows(bars(spark).where(F.col("ticker") == "AAA"), None))
     assert both == alone
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3), st.integers(0, 2),
+                          st.sampled_from([None, -1.0, 0.0, 5.0, 7.5])),
+                min_size=1, max_size=40))
+def test_price_priority_matches_brute_force(spark, rows):
+    """Random bars from the archive and broker feeds on a few keys: the
+    build keeps, per key, the bar of the later feed with the larger id,
+    and only when its close is positive."""
+    from tidemark.operators.cleaning import build_stocks_frame
+    archive, broker, expected = [], [], {}
+    for n, (feed, day, tick, close) in enumerate(rows):
+        date = dt.date(2022, 1, 3) + dt.timedelta(days=day)
+        ticker = f"T{tick}"
+        if feed == 0:
+            archive.append((n, f"daily/{ticker.lower()}.csv", date.isoformat(), ticker, "1", "1", "1",
+                            "" if close is None else repr(close), "1"))
+        else:
+            broker.append((n, ticker, dt.datetime(date.year, date.month, date.day, 5), 1.0, 1.0, 1.0,
+                           close, 1.0, 1, 1.0))
+        best = expected.get((date, ticker))
+        rank = (1 if feed == 0 else 3, n)
+        if best is None or rank > best[0]:
+            expected[(date, ticker)] = (rank, close)
+    want = sorted((k, v[1]) for k, v in expected.items() if v[1] is not None and v[1] > 0)
+    pf = spark.createDataFrame(archive, "row_id long, member string, date string, symbol string, "
+                                        "open string, high string, low string, close string, "
+                                        "volume string")
+    bb = spark.createDataFrame(broker, "bar_id long, symbol string, timestamp timestamp, open double, "
+                                       "high double, low double, close double, volume double, "
+                                       "trade_count long, vwap double")
+    got = sorted(((r["date"], r["ticker"]), r["close"])
+                 for r in build_stocks_frame(pf.repartition(3), None, bb.repartition(2)).collect())
+    assert got == want
