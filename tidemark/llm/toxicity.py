@@ -11,6 +11,7 @@ then train a linear classifier over the voters, which scores every text.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,8 +33,9 @@ STEM_CHARS = range(4, 9)
 #: A mined stem is so many times likelier in toxic texts than in clean ones,
 #: and fewer than so many stems of its length would look like it by chance.
 LEAST_RATIO = 20.0
-CHANCE_STEMS = 0.5
+CHANCE_STEMS = 2.0
 RIDGE = 0.02
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def votes(texts: list[str], terms: tuple[str, ...]) -> np.ndarray:
 def word_stems(text: str) -> set[str]:
     """Every beginning, of the lengths in ``STEM_CHARS``, of the text's words."""
     found = set()
-    for word in set("".join(c if c.isalpha() else " " for c in text.lower()).split()):
+    for word in set(LETTERS.findall(text.lower())):
         found.update(word[:size] for size in STEM_CHARS if size <= len(word))
     return found
 
@@ -109,12 +111,14 @@ def mine_lexicon(counts: DataFrame, toxic_docs: int, clean_docs: int) -> list[st
 def posterior_labels(fired: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
     """Probability of the hidden toxic label per row, by expectation
     maximisation over the voters' firing rates. A silent voter abstains: insults
-    of one language say nothing about texts in another.
+    of one language say nothing about texts in another. A text without any vote
+    counts as clean.
 
     Voters that fire together more than the labels explain share their say:
     each counts as one over one plus its excess correlations.
     """
-    toxic = np.where(fired.any(axis=1), 0.9, prior / 10)
+    voted = fired.any(axis=1)
+    toxic = np.where(voted, 0.9, 0.0)
     say = np.ones(fired.shape[1])
     for _ in range(rounds):
         rates = [(weight @ fired + 0.1) / (weight.sum() + 1) for weight in (toxic, 1 - toxic)]
@@ -125,7 +129,7 @@ def posterior_labels(fired: np.ndarray, prior: float, rounds: int = 50) -> np.nd
         np.fill_diagonal(shared, 0)
         say = 1 / (1 + np.where(shared > 0.1, shared, 0).sum(axis=0))
         odds = np.log(prior / (1 - prior)) + fired @ (say * np.log(rates[0] / rates[1]))
-        toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        toxic = np.where(voted, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0.0)
     return toxic
 
 
@@ -133,7 +137,7 @@ def linear_classifier(fired: np.ndarray, labels: np.ndarray, rounds: int = 25) -
     """Weights and bias of a ridge-penalised logistic regression on soft
     labels, by Newton's method."""
     rows = np.hstack([fired, np.ones((len(fired), 1))])
-    weights, ridge = np.zeros(rows.shape[1]), np.full(rows.shape[1], RIDGE * max(1, labels.sum()) / 10)
+    weights, ridge = np.zeros(rows.shape[1]), np.full(rows.shape[1], RIDGE)
     ridge[-1] = 1e-3
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-rows @ weights))
