@@ -153,8 +153,8 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int,
 
     The greedy patterns are the first basis: each uses up a size that no later
     one holds, so they are independent. No packing needs fewer sequences than
-    the tokens fill, or than the prices prove; broad histograms come within the
-    gap of the first bound early.
+    the tokens fill, or than the prices prove; the search ends within ``gap`` of
+    that, or when less than one sequence is left to gain.
     """
     start = fullest_first(sizes, demand.astype(float), room)
     columns = np.zeros((len(sizes), len(sizes)))
@@ -170,7 +170,7 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int,
         columns[size, i] = room // sizes[size]
     inverse = np.linalg.inv(columns)
     at_least = sizes @ demand / room
-    while used.sum() * (1 - gap) > at_least:
+    while used.sum() * (1 - gap) > at_least and used.sum() - at_least >= 1:
         prices = inverse.sum(axis=0)
         worth, column = best_pattern(sizes, prices, room)
         if worth <= 1 + 1e-9:
