@@ -1,19 +1,8 @@
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ["price_files", "vendor_batches", "broker_bars", "news_articles",
-         "news_payloads", "quotes", "trades", "predictions", "model_registry",
-         "index_members"]
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -29,52 +18,3 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-test-"))
     yield session
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in FEEDS:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _close(a, b, tol):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
-    if isinstance(a, list) and isinstance(b, list):
-        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
-    return a == b
-
-
-def _sort_key(row):
-    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
-
-
-def assert_same_rows(spark_df, sql, folder, tol=1e-9, ordered=False):
-    """The Spark result equals the DuckDB statement's rows (as a bag, or
-    in order when ``ordered``), columns by name."""
-    cols = spark_df.columns
-    got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
-    con = duck(folder)
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    assert names == cols, f"columns differ: {names} vs {cols}"
-    want = [tuple(_norm(v) for v in row) for row in res.fetchall()]
-    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    if not ordered:
-        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
-    for g, w in zip(got, want):
-        assert all(_close(a, b, tol) for a, b in zip(g, w)), f"{g} != {w}"

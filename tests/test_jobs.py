@@ -9,7 +9,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from feed_checks import data_dir
 from tidemark.operators import reports, scores
 from tidemark.plans import datasets
 from tidemark.sources.news import read_news_export_files

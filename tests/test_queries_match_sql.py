@@ -5,7 +5,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from feed_checks import assert_same_rows, data_dir
 
 CASES = [
     ("datasets", "read_price_archive", "READ_PRICE_ARCHIVE_SQL"),

@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from feed_checks import assert_same_rows, data_dir
 from tidemark.plans import datasets, realtime
 from tidemark.streaming import ticks, upserts
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from feed_checks import data_dir
 from tidemark.operators import metrics, registry, training
 from tidemark.plans import training as jobs
 from tidemark.schemas import FEATURE_COLUMNS, LABEL_COLUMNS, MODEL_REGISTRY

@@ -104,44 +104,16 @@ def feature_drift(features: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     the unrounded z exceeds 3. Under 50 recent rows, one row with status
     INSUFFICIENT_DATA.
 
-    The feature table is read once: one aggregation per date gives each
-    feature's count, mean and sum of squared deviations (with map-side
-    partial aggregation). Everything after runs on that per-date table,
-    one row per trading day: the cutoff, and the recent and baseline
-    moments merged by the parallel variance formula, which stays as
-    stable as a direct sample std.
+    The latest date fixes the cutoff first; one aggregation then gives the
+    moments of both sides. ``features`` is read twice, so pass a stored table.
     """
-    per_day = features.groupBy("date").agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[x for i, c in enumerate(columns) for x in (
-            F.count(c).alias(f"__n{i}"), F.avg(c).alias(f"__m{i}"),
-            (F.var_pop(c) * F.count(c)).alias(f"__q{i}"))])
-    # One row per trading day: a small table, so windows over all of it
-    # are cheap.
-    everything = Window.partitionBy()
-    per_day = per_day.withColumn(
-        "__recent", F.col("date") >= F.date_sub(F.max("date").over(everything), lookback_days))
-    side = Window.partitionBy("__recent")
-    weighted = {}
-    for i in range(len(columns)):
-        n, m = F.col(f"__n{i}"), F.col(f"__m{i}")
-        mean = F.sum(n * m).over(side) / F.sum(n).over(side)
-        weighted[f"__d{i}"] = F.coalesce(n * F.pow(m - mean, 2), F.lit(0.0))
-    per_day = per_day.withColumns(weighted)
-    rec, base = F.col("__recent"), ~F.col("__recent")
-
-    def part(cond, expr):
-        return F.sum(F.when(cond, expr))
-
-    aggs = [F.coalesce(part(rec, F.col("__rows")), F.lit(0)).alias("__n_recent")]
-    for i in range(len(columns)):
-        n, m = F.col(f"__n{i}"), F.col(f"__m{i}")
-        nb = part(base, n)
-        aggs += [F.try_divide(part(rec, n * m), part(rec, n)).alias(f"__rm{i}"),
-                 F.try_divide(part(base, n * m), nb).alias(f"__bm{i}"),
-                 F.sqrt(F.try_divide(part(base, F.col(f"__q{i}") + F.col(f"__d{i}")), nb - 1))
-                 .alias(f"__bs{i}")]
-    stats = per_day.agg(*aggs)
+    cutoff = features.agg(F.date_sub(F.max("date"), lookback_days)).first()[0]
+    recent = F.col("date") >= F.lit(cutoff).cast("date")
+    stats = features.agg(F.count_if(recent).alias("__n_recent"), *(
+        x for i, c in enumerate(columns) for x in (
+            F.avg(F.when(recent, F.col(c))).alias(f"__rm{i}"),
+            F.avg(F.when(~recent, F.col(c))).alias(f"__bm{i}"),
+            F.stddev_samp(F.when(~recent, F.col(c))).alias(f"__bs{i}"))))
     per_feature = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"__rm{i}").alias("recent_mean"),
                                      F.col(f"__bm{i}").alias("baseline_mean"),
                                      F.col(f"__bs{i}").alias("baseline_std"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 import random
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -26,6 +26,10 @@ from tidemark.schemas import FEATURE_COLUMNS, LABEL_COLUMNS
 TRAIN_SHARE = 0.8
 N_FOLDS = 5
 SEED = 42
+# Layout of the rows of one fit: at least so many partitions, and more for
+# large tables.
+FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 500_000
 FAMILIES = ("rf", "xgboost", "lgbm")
 # MLlib caps tree depth at 30; an unlimited depth maps to it.
 MAX_DEPTH = 30
@@ -150,6 +154,12 @@ class ModelSpec:
         return GBTClassifier(**common, **self.params)
 
 
+def reduced(spec: ModelSpec, effort: float) -> ModelSpec:
+    """``spec`` with that share of its trees or boosting rounds, at least two."""
+    size = "numTrees" if spec.family == "rf" else "maxIter"
+    return replace(spec, params={**spec.params, size: max(2, round(spec.params[size] * effort))})
+
+
 def default_spec(family: str) -> ModelSpec:
     """The untuned settings of each family: a balanced random forest, an
     unweighted boosted ensemble, and a balanced boosted ensemble whose
@@ -174,7 +184,12 @@ def leaves_to_depth(leaves: int, depth: int) -> int:
 
 
 def search_space(family: str) -> list[ModelSpec]:
-    """Every setting of the family's search grid."""
+    """The distinct settings of the family's search grid. Leaf limits that
+    give the same depth limit would otherwise repeat settings."""
+    return list({str(spec): spec for spec in _search_grid(family)}.values())
+
+
+def _search_grid(family: str) -> list[ModelSpec]:
     if family == "rf":
         grid = itertools.product([200, 300, 500], [6, 8, 10, None], [10, 20, 40])
         return [ModelSpec("rf", {"numTrees": t, "maxDepth": d or MAX_DEPTH, "minInstancesPerNode": m,
@@ -201,8 +216,15 @@ def sample_settings(family: str, n_iter: int = 15, seed: int = SEED) -> list[Mod
 
 def fit(train: DataFrame, label: str, spec: ModelSpec,
         columns: list[str] = FEATURE_COLUMNS) -> PipelineModel:
-    """Assemble, z-score with training mean and sample std, and fit."""
-    rows = train.withColumn(label, F.col(label).cast("double"))
+    """Assemble, z-score with training mean and sample std, and fit.
+
+    Bagging and split search depend on which rows share a partition, so the
+    rows are first laid out by a hash of their key; equal data and seeds then
+    give equal models however the table was stored.
+    """
+    partitions = max(FIT_PARTITIONS, -(-train.count() // ROWS_PER_FIT_PARTITION))
+    rows = train.withColumn(label, F.col(label).cast("double")) \
+        .repartition(partitions, "date", "ticker").sortWithinPartitions("date", "ticker")
     weight = None
     if spec.balanced:
         rows, weight = with_balanced_weight(rows, label), "weight"

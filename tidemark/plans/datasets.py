@@ -131,14 +131,16 @@ def news_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_datasets(spark: SparkSession, data_dir: str, stocks_output: str | None = None,
                      news_output: str | None = None) -> DataFrame:
     """Rebuild stocks and news independently; one failing does not stop the
-    other. One status row per dataset: success, skipped (no input rows) or
-    error, with rows, tickers and location of a written table."""
+    other, and its error is logged. One status row per dataset: success,
+    skipped (its feeds hold no rows) or error, with rows, tickers and location
+    of a written table. Feeds without a valid row give an empty table."""
     results = []
-    for name, frame_of, output in (("stocks", stocks_frame, stocks_output),
-                                   ("news", news_frame, news_output)):
+    for name, frame_of, feeds, output in (
+            ("stocks", stocks_frame, ("price_files", "vendor_batches", "broker_bars"), stocks_output),
+            ("news", news_frame, ("news_articles", "news_payloads"), news_output)):
         try:
             frame = frame_of(spark, data_dir)
-            if frame.isEmpty():
+            if all(read_table(spark, data_dir, feed).isEmpty() for feed in feeds):
                 results.append((name, "skipped", None, None, None))
                 continue
             location = output or scratch_location(spark, name)
@@ -146,6 +148,7 @@ def refresh_datasets(spark: SparkSession, data_dir: str, stocks_output: str | No
             counts = stored.agg(F.count(F.lit(1)), F.count_distinct("ticker")).first()
             results.append((name, "success", counts[0], counts[1], location))
         except Exception:  # a failed build is reported, the other still runs
+            LOG.exception("building %s failed", name)
             results.append((name, "error", None, None, None))
     return spark.createDataFrame(
         results, "dataset string, status string, rows bigint, tickers bigint, location string")

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import monitoring
-from tidemark.plans.features import FEATURES_CTE, features_frame
+from tidemark.plans.features import FEATURES_CTE, stored_features
 from tidemark.plans.scoring import CURRENT_MODELS_CTE, LABELLED_BODY, LABELLED_CTE, labelled_scores
 from tidemark.schemas import FEATURE_COLUMNS
 from tidemark.session import scratch_location
@@ -18,7 +18,7 @@ CHECK_TIME = datetime(2025, 1, 2, 7, 0, 0)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
-    return monitoring.feature_drift(features_frame(spark, data_dir), lookback_days)
+    return monitoring.feature_drift(stored_features(spark, data_dir), lookback_days)
 
 
 def high_confidence_accuracy(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
@@ -31,6 +31,13 @@ def model_health(spark: SparkSession, data_dir: str, lookback_days: int = 30) ->
         labelled_scores(spark, data_dir), read_table(spark, data_dir, "model_registry"), lookback_days)
 
 
+def save_report(spark: SparkSession, report: DataFrame, history: str, checked_at: datetime) -> DataFrame:
+    """Store a report in the history, in place of an earlier one of the same
+    time, and return the latest report read back."""
+    report.write.mode("overwrite").parquet(f"{history}/report={checked_at:%Y%m%dT%H%M%S%f}")
+    return monitoring.latest_report(spark.read.parquet(history).drop("report"))
+
+
 def monitor_report(spark: SparkSession, data_dir: str, checked_at: datetime = CHECK_TIME,
                    history: str | None = None) -> DataFrame:
     """Build one report, append it to the report history (a Parquet folder)
@@ -40,11 +47,10 @@ def monitor_report(spark: SparkSession, data_dir: str, checked_at: datetime = CH
     report = monitoring.monitor_report(
         monitoring.model_health(labelled, registry),
         monitoring.high_confidence_accuracy(labelled, registry),
-        monitoring.feature_drift(features_frame(spark, data_dir)),
+        monitoring.feature_drift(stored_features(spark, data_dir)),
         checked_at)
     history = history or scratch_location(spark, "monitor-history")
-    report.write.mode("append").parquet(history)
-    return monitoring.latest_report(spark.read.parquet(history))
+    return save_report(spark, report, history, checked_at)
 
 
 # DuckDB statements stating what the jobs above return.

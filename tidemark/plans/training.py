@@ -9,21 +9,22 @@ from files rather than from the raw feeds.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import backtest, metrics, registry, scores, training
-from tidemark.plans.features import FEATURES_CTE, features_frame, latest_features_of, stored_features
+from tidemark.plans.features import FEATURES_CTE, latest_features_of, stored_features
 from tidemark.plans.io import write_and_reload
 from tidemark.schemas import FEATURE_COLUMNS, LABEL_COLUMNS, MODEL_REGISTRY
 from tidemark.session import scratch_location
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import path_exists, read_table
 
-TRAINED_AT = datetime(2025, 1, 2, 5, 0, 0)
+log = logging.getLogger(__name__)
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def _auc_of(scored: DataFrame) -> float | None:
 
 
 def tune(features_train: DataFrame, horizon: str, family: str, n_iter: int = 15,
-         folds: int = training.N_FOLDS, parallelism: int = 4,
+         folds: int = training.N_FOLDS, parallelism: int = 4, effort: float = 1.0,
          ) -> tuple[training.ModelSpec, list[tuple[int, dict, float | None]]]:
     """Random search over ``n_iter`` settings of the family's grid, scored by
     mean AUC over the expanding folds; returns the best setting and every
@@ -93,7 +94,7 @@ def tune(features_train: DataFrame, horizon: str, family: str, n_iter: int = 15,
         "__fold", training.fold_of_position(F.col("position"), n, folds)).persist(
         StorageLevel.MEMORY_AND_DISK)
     t = n // (folds + 1)
-    settings = training.sample_settings(family, n_iter)
+    settings = [training.reduced(spec, effort) for spec in training.sample_settings(family, n_iter)]
 
     def fold_auc(task: tuple[int, int]) -> tuple[int, float | None]:
         i, k = task
@@ -117,13 +118,13 @@ def tune(features_train: DataFrame, horizon: str, family: str, n_iter: int = 15,
 
 
 def tune_model(spark: SparkSession, data_dir: str, horizon: str = "target_1d",
-               family: str = "lgbm", n_iter: int = 15) -> DataFrame:
+               family: str = "lgbm", n_iter: int = 15, effort: float = 1.0) -> DataFrame:
     """Per sampled setting: its parameters, mean fold AUC and whether it
     was chosen; the chosen one is refit on all training rows and its
     holdout AUC reported."""
     features = stored_features(spark, data_dir)
     train, test = training.time_split(features)
-    best, results = tune(train, horizon, family, n_iter)
+    best, results = tune(train, horizon, family, n_iter, effort=effort)
     model = training.fit(train, horizon, best)
     holdout = _auc_of(training.score(model, test, horizon))
     rows = [(family, horizon, i, str(sorted(p.items())), auc, p == best.params,
@@ -157,21 +158,18 @@ def select_best(candidates: list[dict]) -> dict | None:
 
 
 def train_horizon(features: DataFrame, horizon: str, families=training.FAMILIES,
-                  tuned: bool = False, n_iter: int = 15) -> tuple[list[dict], dict]:
+                  tuned: bool = False, n_iter: int = 15, effort: float = 1.0) -> tuple[list[dict], dict]:
     """Fit each family for one horizon (tuned or default settings), with
-    holdout metrics; a failing family is skipped. Returns all candidates
-    and the fitted models by family."""
+    holdout metrics. Returns all candidates and the fitted models by family.
+    ``effort`` is the share of trees and boosting rounds to fit."""
     train, test = training.time_split(features)
     split = training.time_split_report(features).first()
     candidates, models = [], {}
     for family in families:
-        try:
-            spec = tune(train, horizon, family, n_iter)[0] if tuned else training.default_spec(family)
-            model = training.fit(train, horizon, spec)
-            scored = training.score(model, test, horizon)
-            m = holdout_metrics(scored)
-        except Exception:  # a family that cannot be fitted is left out
-            continue
+        spec = tune(train, horizon, family, n_iter, effort=effort)[0] if tuned \
+            else training.reduced(training.default_spec(family), effort)
+        model = training.fit(train, horizon, spec)
+        m = holdout_metrics(training.score(model, test, horizon))
         candidates.append({"horizon": horizon, "model_type": family, **m,
                            "train_rows": split["train_rows"], "test_rows": split["test_rows"],
                            "train_from": split["train_from"], "train_to": split["train_to"],
@@ -181,12 +179,12 @@ def train_horizon(features: DataFrame, horizon: str, families=training.FAMILIES,
 
 
 def best_model_per_horizon(spark: SparkSession, data_dir: str, horizons=LABEL_COLUMNS,
-                           tuned: bool = False, families=training.FAMILIES) -> DataFrame:
+                           tuned: bool = False, families=training.FAMILIES, effort: float = 1.0) -> DataFrame:
     """Every family's holdout metrics per horizon and which one wins."""
     features = stored_features(spark, data_dir)
     rows = []
     for h in horizons:
-        candidates, _ = train_horizon(features, h, families, tuned)
+        candidates, _ = train_horizon(features, h, families, tuned, effort=effort)
         best = select_best(candidates)
         rows += [{**c, "selected": best is not None and c["model_type"] == best["model_type"]}
                  for c in candidates]
@@ -200,18 +198,20 @@ _CANDIDATE_SCHEMA = ("horizon string, model_type string, accuracy double, precis
 
 
 def registry_table(spark: SparkSession, data_dir: str, location: str | None) -> str:
-    """A writable registry: ``location`` if it holds one, else a new copy
-    of the data folder's registry."""
-    if location is None:
-        location = scratch_location(spark, "model-registry")
-        read_table(spark, data_dir, "model_registry").write.mode("overwrite").parquet(location)
+    """A writable registry: ``location``, or a new folder without one. A
+    folder that doesn't exist yet starts as a copy of the data folder's
+    registry."""
+    location = location or scratch_location(spark, "model-registry")
+    if not path_exists(spark, location):
+        read_table(spark, data_dir, "model_registry").write.parquet(location)
     return location
 
 
 def register_winners(spark: SparkSession, registry_location: str, model_root: str,
-                     winners: list[tuple[dict, object]], trained_at: datetime = TRAINED_AT) -> DataFrame:
+                     winners: list[tuple[dict, object]], trained_at: datetime | None = None) -> DataFrame:
     """Append one registry entry per winner, saving each model at its own
-    version folder; returns the new entries."""
+    version folder; returns the new entries. ``trained_at`` defaults to now."""
+    trained_at = trained_at or datetime.now(UTC)
     current = spark.read.schema(MODEL_REGISTRY).parquet(registry_location)
     versions = {r["horizon"]: r["version"] for r in
                 registry.next_versions(current, [w["horizon"] for w, _ in winners]).collect()}
@@ -236,7 +236,7 @@ def register_winners(spark: SparkSession, registry_location: str, model_root: st
 
 def train_models(spark: SparkSession, data_dir: str, registry_location: str | None = None,
                  model_root: str | None = None, horizons=LABEL_COLUMNS, tuned: bool = True,
-                 families=training.FAMILIES) -> DataFrame:
+                 families=training.FAMILIES, effort: float = 1.0) -> DataFrame:
     """Train, tune (unless ``tuned`` is false), select and register one
     classifier per horizon; returns the new registry entries."""
     features = stored_features(spark, data_dir)
@@ -244,7 +244,7 @@ def train_models(spark: SparkSession, data_dir: str, registry_location: str | No
     model_root = model_root or scratch_location(spark, "models")
     winners = []
     for h in horizons:
-        candidates, models = train_horizon(features, h, families, tuned)
+        candidates, models = train_horizon(features, h, families, tuned, effort=effort)
         best = select_best(candidates)
         if best is not None:
             winners.append((best, models[best["model_type"]]))
@@ -255,18 +255,19 @@ def predict_latest(spark: SparkSession, features: DataFrame, registry_df: DataFr
                    only_confident: bool = True) -> DataFrame:
     """Score each ticker's latest features with every horizon's current
     model: one row per (ticker, horizon) with signal, confidence and
-    threshold. A horizon whose current model cannot be loaded gives
-    NO_MODEL with null confidence, threshold and star."""
+    threshold. A horizon without a model, or whose model folder is gone,
+    gives NO_MODEL with null confidence, threshold and star; a model that is
+    there but can't be read fails the job."""
     from pyspark.ml import PipelineModel
     latest = latest_features_of(features)
     current = registry.current_models(registry_df).collect()
     parts, missing = [], []
     for entry in current:
-        try:
-            model = PipelineModel.load(entry["model_file"])
-        except Exception:  # a registry entry whose model files are gone
+        if not path_exists(spark, entry["model_file"]):
+            log.warning("no model files at %s for %s", entry["model_file"], entry["horizon"])
             missing.append(entry["horizon"])
             continue
+        model = PipelineModel.load(entry["model_file"])
         parts.append(training.score(model, latest, keep=["ticker", "date"]).select(
             "ticker", "date", F.lit(entry["horizon"]).alias("horizon"),
             F.lit(entry["version"]).alias("model_version"), "confidence"))
@@ -323,25 +324,19 @@ def walk_forward_scores_of(features: DataFrame, horizon: str, n: int = 10, thres
 
 
 def walk_forward_scores(spark: SparkSession, data_dir: str, horizon: str = "target_1d",
-                        n: int = 10, threshold: float = 0.52) -> DataFrame:
-    return walk_forward_scores_of(stored_features(spark, data_dir), horizon, n, threshold)
+                        n: int = 10, threshold: float = 0.52, effort: float = 1.0) -> DataFrame:
+    spec = training.reduced(training.default_spec("lgbm"), effort)
+    return walk_forward_scores_of(stored_features(spark, data_dir), horizon, n, threshold, spec)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, horizons=LABEL_COLUMNS, n: int = 10,
-                          threshold: float = 0.52) -> DataFrame:
+                          threshold: float = 0.52, effort: float = 1.0) -> DataFrame:
     """Walk-forward refits per horizon, daily strategy and benchmark
-    returns, and the side-by-side summary; a failing horizon is skipped."""
+    returns, and the side-by-side summary."""
     features = stored_features(spark, data_dir)
-    parts = []
-    for h in horizons:
-        try:
-            rows = walk_forward_scores_of(features, h, n, threshold).withColumn("horizon", F.lit(h))
-            rows = write_and_reload(spark, rows, f"walk-forward-{h}")
-            parts.append(rows)
-        except ValueError:
-            continue
-    if not parts:
-        raise ValueError("no horizon could be evaluated")
+    spec = training.reduced(training.default_spec("lgbm"), effort)
+    parts = [write_and_reload(spark, walk_forward_scores_of(features, h, n, threshold, spec)
+                              .withColumn("horizon", F.lit(h)), f"walk-forward-{h}") for h in horizons]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -354,26 +349,28 @@ def monitor_models(spark: SparkSession, data_dir: str, registry_location: str |
                    checked_at: datetime | None = None) -> DataFrame:
     """Check every horizon's current model on recent logged scores, detect
     feature drift, append the report to its history, and with ``fix``
-    retrain the degraded horizons. Returns the report."""
+    retrain the degraded horizons into the registry at ``registry_location``,
+    which ``fix`` needs. Returns the report."""
+    if fix and registry_location is None:
+        raise ValueError("fix needs a registry_location to register the new models in")
     from tidemark.operators import monitoring
-    from tidemark.plans.monitoring import CHECK_TIME
+    from tidemark.plans.monitoring import CHECK_TIME, save_report
     from tidemark.plans.scoring import labelled_scores
     reg = (spark.read.schema(MODEL_REGISTRY).parquet(registry_location) if registry_location
            else read_table(spark, data_dir, "model_registry"))
     labelled = labelled_scores(spark, data_dir)
     report = monitoring.monitor_report(
         monitoring.model_health(labelled, reg), monitoring.high_confidence_accuracy(labelled, reg),
-        monitoring.feature_drift(features_frame(spark, data_dir)), checked_at or CHECK_TIME)
+        monitoring.feature_drift(stored_features(spark, data_dir)), checked_at or CHECK_TIME)
     history = history or scratch_location(spark, "monitor-history")
-    report.write.mode("append").parquet(history)
-    latest = monitoring.latest_report(spark.read.parquet(history))
+    latest = save_report(spark, report, history, checked_at or CHECK_TIME)
     if fix:
         retrain_degraded(spark, data_dir, registry_table(spark, data_dir, registry_location))
     return latest
 
 
 def retrain_degraded(spark: SparkSession, data_dir: str, registry_location: str | None = None,
-                     model_root: str | None = None) -> DataFrame:
+                     model_root: str | None = None, effort: float = 1.0) -> DataFrame:
     """Retrain, untuned, only the horizons whose current model is DEGRADED
     on recent logged scores, and register the new winners."""
     from tidemark.operators import monitoring
@@ -384,7 +381,7 @@ def retrain_degraded(spark: SparkSession, data_dir: str, registry_location: str
     degraded = [r["horizon"] for r in health.where(F.col("status") == "DEGRADED").collect()]
     if not degraded:
         return spark.createDataFrame([], MODEL_REGISTRY)
-    return train_models(spark, data_dir, registry_location, model_root, degraded, tuned=False)
+    return train_models(spark, data_dir, registry_location, model_root, degraded, tuned=False, effort=effort)
 
 
 # DuckDB statements stating what the jobs above return.
