@@ -224,14 +224,17 @@ def fit(train: DataFrame, label: str, spec: ModelSpec,
     """
     partitions = max(FIT_PARTITIONS, -(-train.count() // ROWS_PER_FIT_PARTITION))
     rows = train.withColumn(label, F.col(label).cast("double")) \
-        .repartition(partitions, "date", "ticker").sortWithinPartitions("date", "ticker")
-    weight = None
+        .repartition(partitions, "date", "ticker").sortWithinPartitions("date", "ticker").persist()
+    weighted, weight = rows, None
     if spec.balanced:
-        rows, weight = with_balanced_weight(rows, label), "weight"
+        weighted, weight = with_balanced_weight(rows, label), "weight"
     stages = [VectorAssembler(inputCols=columns, outputCol="assembled"),
               StandardScaler(inputCol="assembled", outputCol="scaled", withMean=True, withStd=True),
               spec.estimator(label, weight)]
-    return Pipeline(stages=stages).fit(rows)
+    try:
+        return Pipeline(stages=stages).fit(weighted)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame, label: str | None = None,
