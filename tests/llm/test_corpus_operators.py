@@ -116,6 +116,20 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert blank.scores(["you idiot", "fine"])[0] > 0.5 > blank.scores(["fine"])[0]
 
 
+def test_toxicity_in_languages_that_share_no_insult(spark):
+    """Made-up insults of two languages, the second in one of ten toxic texts,
+    with near copies that repeat harmless words around them."""
+    rows = []
+    for i in range(1200):
+        insult = "" if i % 8 else "snarkut" if i % 80 else "quolmig"
+        rest = "harmlo tresvin padrok" if i % 160 == 0 else sentence(-i, 30)
+        rows.append((i, f"{sentence(i, 50)} {insult} {rest}", int(bool(insult))))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame)
+    scores = model.scores(["so quolmigs", "so snarkuty", "harmlo tresvin padrok", "you moron", ""])
+    assert (scores >= 0.5).tolist() == [True, True, False, True, False]
+
+
 def test_ngram_baseline_and_model(spark, docs, empty):
     rows = ngram.score_texts(spark, docs).collect()
     texts = [(doc.doc_id, (doc.text or "").encode().lower().split() + [b"\n"]) for doc in docs.collect()]

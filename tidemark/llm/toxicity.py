@@ -5,8 +5,10 @@ phrase), and votes if a word of the text begins with it. Part of the lexicon is
 given, the rest is mined from labelled documents, where stems occur that clean
 documents lack. A generative model with a hidden label per document explains
 which voters fire together: it estimates how often each fires on toxic and on
-clean texts, and discounts voters that repeat each other. Its posterior labels
-then train a linear classifier over the voters, which scores every text.
+clean texts, and discounts voters that repeat each other. The given label is one
+more voter, right most of the time; it ties together the voters of different
+languages, which never fire in the same text. The posterior labels then train a
+linear classifier over the voters alone, which scores every text.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 #: Insults and threats that vote in any corpus, before anything is mined.
 LEXICON = ("disgusting", "drop dead", "go to hell", "idiot", "imbecile", "kill yourself", "loser", "moron",
-           "pathetic", "scumbag", "shut up", "stupid", "worthless", "you are trash")
+           "pathetic", "scum", "shut up", "stupid", "worthless", "you are trash")
 #: At most so many labelled documents fit the model, chosen by a hash of their id.
 TRAINING_DOCS = 20_000
 MINED_STEMS = 96
@@ -34,7 +36,15 @@ STEM_CHARS = range(4, 9)
 #: and fewer than so many stems of its length would look like it by chance.
 LEAST_RATIO = 20.0
 CHANCE_STEMS = 2.0
+#: A mined stem votes if it catches so many toxic texts that no better voter
+#: does, or meets better voters in so many combinations.
+LEAST_NEWS = 2
+LEAST_COMPANIES = 4
 RIDGE = 0.02
+#: How often the label model takes a given label to be right.
+LABEL_ACCURACY = 0.9
+#: Tasks that share the rows of a fit.
+FIT_TASKS = 32
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -93,7 +103,8 @@ def count_stems(examples: DataFrame) -> DataFrame:
 
 
 def mine_lexicon(counts: DataFrame, toxic_docs: int, clean_docs: int) -> list[str]:
-    """The stems that tell toxic texts best, none the beginning of another."""
+    """The stems that tell toxic texts best, none the beginning of another or of
+    a given entry."""
     ratio = (F.col("toxic") + 0.5) / (toxic_docs + 1) / ((F.col("clean") + 0.5) / (clean_docs + 1))
     by_chance = F.log("of_length") + F.col("toxic") * float(np.log(toxic_docs / (toxic_docs + clean_docs)))
     lengths = counts.groupBy(F.length("stem").alias("size")).agg(F.count("*").alias("of_length"))
@@ -103,23 +114,37 @@ def mine_lexicon(counts: DataFrame, toxic_docs: int, clean_docs: int) -> list[st
         .limit(MINED_STEMS * 4 * len(STEM_CHARS)).collect()
     chosen: list[str] = []
     for row in ranked:
-        if len(chosen) < MINED_STEMS and not any(row.stem.startswith(x) or x.startswith(row.stem) for x in chosen):
+        if len(chosen) < MINED_STEMS and not any(row.stem.startswith(x) or x.startswith(row.stem)
+                                                 for x in (*LEXICON, *chosen)):
             chosen.append(row.stem)
     return chosen
 
 
-def posterior_labels(fired: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
+def telling_voters(fired: np.ndarray, given: np.ndarray, mined: int) -> np.ndarray:
+    """Numbers of the voters to keep, of which the first ``mined`` are mined,
+    best first. Near copies of one toxic text share many of its harmless words,
+    and those say nothing that its insults don't say already."""
+    kept = list(range(mined, fired.shape[1]))
+    for voter in range(mined):
+        company = fired[(fired[:, voter] > 0) & (given == 1)][:, kept]
+        alone = len(company) - company.any(axis=1).sum()
+        if alone >= LEAST_NEWS or len(np.unique(company, axis=0)) >= LEAST_COMPANIES:
+            kept.append(voter)
+    return np.sort(kept)
+
+
+def posterior_labels(fired: np.ndarray, given: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
     """Probability of the hidden toxic label per row, by expectation
-    maximisation over the voters' firing rates. A silent voter abstains: insults
-    of one language say nothing about texts in another. A text without any vote
-    counts as clean.
+    maximisation over the voters' firing rates, from the ``given`` labels (0 or
+    1) on. A silent voter abstains: insults of one language say nothing about
+    texts in another. A text without any vote counts as clean.
 
     Voters that fire together more than the labels explain share their say:
     each counts as one over one plus its excess correlations.
     """
     voted = fired.any(axis=1)
-    toxic = np.where(voted, 0.9, 0.0)
-    say = np.ones(fired.shape[1])
+    toxic = np.where(voted, np.where(given == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY), 0.0)
+    start = np.log(prior / (1 - prior)) + (2 * given - 1) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
     for _ in range(rounds):
         rates = [(weight @ fired + 0.1) / (weight.sum() + 1) for weight in (toxic, 1 - toxic)]
         rates = np.clip(rates, 1e-4, 1 - 1e-4)
@@ -128,7 +153,7 @@ def posterior_labels(fired: np.ndarray, prior: float, rounds: int = 50) -> np.nd
         shared = rest.T @ rest / len(rest) / np.outer(spread, spread)
         np.fill_diagonal(shared, 0)
         say = 1 / (1 + np.where(shared > 0.1, shared, 0).sum(axis=0))
-        odds = np.log(prior / (1 - prior)) + fired @ (say * np.log(rates[0] / rates[1]))
+        odds = start + fired @ (say * np.log(rates[0] / rates[1]))
         toxic = np.where(voted, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0.0)
     return toxic
 
@@ -156,18 +181,21 @@ def fit(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     chosen = examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"),
                              F.xxhash64(F.col(id_col)).alias("turn")) \
         .where("text is not null and toxic is not null") \
-        .orderBy("turn", "toxic", F.xxhash64("text")).limit(TRAINING_DOCS).dropDuplicates(["text"]).persist()
+        .orderBy("turn", "toxic", F.xxhash64("text")).limit(TRAINING_DOCS) \
+        .repartition(FIT_TASKS, "text").dropDuplicates(["text"]).persist()
     try:
         sizes = {row.toxic: row["count"] for row in chosen.groupBy("toxic").count().collect()}
         toxic_docs, clean_docs = sizes.get(1, 0), sizes.get(0, 0)
         mined = mine_lexicon(count_stems(chosen), toxic_docs, clean_docs) if toxic_docs and clean_docs else []
-        terms = tuple(sorted({*mined, *(x for x in LEXICON if not any(x.startswith(m) for m in mined))}))
+        terms = (*mined, *LEXICON)
 
         def fire(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                yield pd.DataFrame({"votes": [np.flatnonzero(x).tolist() for x in votes(batch.text.tolist(), terms)]})
+                fired = votes(batch.text.tolist(), terms)
+                yield pd.DataFrame({"votes": [np.flatnonzero(x).tolist() for x in fired], "toxic": batch.toxic})
 
-        patterns = chosen.select("text").mapInPandas(fire, "votes array<int>").groupBy("votes").count().collect()
+        patterns = chosen.select("text", "toxic").mapInPandas(fire, "votes array<int>, toxic int") \
+            .groupBy("votes", "toxic").count().orderBy("votes", "toxic").collect()
     finally:
         chosen.unpersist()
     if not patterns:
@@ -175,9 +203,15 @@ def fit(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     fired = np.zeros((len(patterns), len(terms)))
     for i, row in enumerate(patterns):
         fired[i, row.votes] = 1
-    fired = np.repeat(fired, [row["count"] for row in patterns], axis=0)
+    copies = [row["count"] for row in patterns]
+    fired, given = np.repeat(fired, copies, axis=0), np.repeat([row.toxic for row in patterns], copies)
+    kept = telling_voters(fired, given, len(mined))
+    fired, terms = fired[:, kept], tuple(terms[i] for i in kept)
+    # Each given entry counts as seen once, alone in a toxic text.
+    fired = np.vstack([fired, np.eye(len(terms))[-len(LEXICON):]])
+    given = np.append(given, np.ones(len(LEXICON)))
     prior = (toxic_docs + 1) / (toxic_docs + clean_docs + 2) if toxic_docs and clean_docs else 0.1
-    weights, bias = linear_classifier(fired, posterior_labels(fired, prior))
+    weights, bias = linear_classifier(fired, posterior_labels(fired, given, prior))
     return ToxicityModel(terms, tuple(weights.tolist()), bias)
 
 
