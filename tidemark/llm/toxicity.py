@@ -181,8 +181,8 @@ def fit(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     chosen = examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"),
                              F.xxhash64(F.col(id_col)).alias("turn")) \
         .where("text is not null and toxic is not null") \
-        .orderBy("turn", "toxic", F.xxhash64("text")).limit(TRAINING_DOCS) \
-        .repartition(FIT_TASKS, "text").dropDuplicates(["text"]).persist()
+        .orderBy("turn", "toxic", F.xxhash64("text")).limit(TRAINING_DOCS).dropDuplicates(["text"]) \
+        .repartition(FIT_TASKS).persist()
     try:
         sizes = {row.toxic: row["count"] for row in chosen.groupBy("toxic").count().collect()}
         toxic_docs, clean_docs = sizes.get(1, 0), sizes.get(0, 0)
