@@ -103,6 +103,17 @@ def test_column_generation_beats_largest_first():
     assert all(pattern @ sizes <= 1024 for pattern, _ in plan)
 
 
+def test_sequence_plans_seat_every_piece():
+    """Also where several sizes run out in the same pattern."""
+    for seed in range(100):
+        rng = np.random.default_rng(seed)
+        sizes = np.sort(rng.choice(np.arange(1, 400), size=rng.integers(4, 12), replace=False))
+        demand = rng.integers(1, 8, size=len(sizes))
+        plan = packing.sequence_plan(sizes, demand)
+        assert (sum(pattern * n for pattern, n in plan) == demand).all()
+        assert all(pattern @ sizes <= 1024 for pattern, _ in plan)
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rude = ["gribblo", "snarkut", "idiot"]
     rows = [(i, sentence(i, 60) + (f" {rude[i % 3]}{'xyz'[i % 2]} " if i % 5 == 0 else " ") + sentence(-i, 40), i % 5 == 0)

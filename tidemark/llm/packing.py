@@ -160,12 +160,11 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int,
     columns = np.zeros((len(sizes), len(sizes)))
     used = np.zeros(len(sizes))
     spare = set(range(len(sizes)))
-    left = demand.astype(float)
+    held = np.array([pattern > 0 for pattern, _ in start])
+    last_use = np.where(held.any(axis=0), len(start) - 1 - held[::-1].argmax(axis=0), -1)
     for i, (pattern, times) in enumerate(start):
         columns[:, i], used[i] = pattern, times
-        left = left - pattern * times
-        done = [size for size in spare if pattern[size] and left[size] <= 1e-6 * demand[size]]
-        spare.discard(done[0])
+        spare.discard(int(np.flatnonzero(last_use == i)[0]))
     for i, size in enumerate(sorted(spare), start=len(start)):
         columns[size, i] = room // sizes[size]
     inverse = np.linalg.inv(columns)
