@@ -156,6 +156,37 @@ def test_ngram_baseline_and_model(spark, docs, empty):
     assert ngram.score_texts(spark, empty).count() == 0
 
 
+def test_ngram_model_uses_two_words_of_context(spark):
+    """After "x" both "left" and "right" are equally common; only the word before
+    "x" tells which one follows."""
+    texts = ["a x left", "b x right"] * 20 + ["a x left", "a x right"]
+    ids = [i for i in range(200) if zlib.crc32(str(i).encode()) % 5 != 1][:len(texts)]
+    frame = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in ngram.score_texts(spark, frame).collect()}
+    assert score[ids[-2]] > score[ids[-1]] + 0.5
+
+
+def test_trie_answers_equal_counts():
+    rng = np.random.default_rng(4)
+    rows = Counter(map(tuple, rng.integers(9, size=(300, 3)).tolist()))
+    pairs = sorted({r[:2] for r in rows})
+    words = sorted({a for a, _ in pairs})
+    fan = np.array([sum(p[0] == a for p in pairs) for a in words])
+    pair_fan = np.array([sum(r[:2] == p for r in rows) for p in pairs])
+    pair_counts = np.array([sum(n for r, n in rows.items() if r[:2] == p) for p in pairs])
+    triples = sorted(rows)
+    trie = ngram.Trie(np.array(words, np.uint64), fan, np.array([b for _, b in pairs], np.uint32), pair_counts, pair_fan,
+                      np.array([r[2] for r in triples], np.uint32), np.array([rows[r] for r in triples]))
+    every = np.arange(9)
+    codes = trie.ask(np.append(every, 50).astype(np.uint64), np.full(10, 9), np.tile(every, 10), np.full(90, 9), np.tile(every, 90))
+    _, chance, pair_backoff, triple_chance = codes
+    assert (chance[:81] > 0).tolist() == [(a, b) in pairs for a in range(9) for b in range(9)]
+    assert (triple_chance[:729] > 0).tolist() == [(a, b, c) in rows for a in range(9) for b in range(9) for c in range(9)]
+    assert not chance[81:].any() and not triple_chance[729:].any()
+    whole = ngram.decode(triple_chance).reshape(90, 9).sum(axis=1) + ngram.decode(pair_backoff)
+    assert np.allclose(whole, 1, atol=0.002)
+
+
 def test_elias_fano_finds_only_its_values():
     rng = np.random.default_rng(3)
     for top in (50, 1 << 40, 1 << 63):

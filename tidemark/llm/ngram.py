@@ -1,15 +1,17 @@
 """Scoring of texts with an n-gram model held in an Elias-Fano trie.
 
-The model interpolates word pairs with single words (modified Kneser-Ney
-discounts). Documents are first turned into chunks of word numbers. Each chunk
-asks every shard of the model about the distinct words and pairs it holds and
-sends its training counts along; a shard adds up the counts of all chunks,
-builds its part of the trie from them, and answers. So the model grows with the
-corpus, no task holds more than a shard of it, and no text is shuffled.
-
-A shard's trie has two levels in one memory-mapped file: the context words and
-their successors, each as a monotone Elias-Fano sequence. A successor is stored
-relative to its context, and pointers give each context's range.
+The model interpolates word triples with pairs and single words (modified
+Kneser-Ney discounts). Documents are first turned into chunks of word numbers.
+Each chunk asks every shard of the model about the distinct words, pairs and
+triples it holds and sends its training counts along; a shard adds up the counts
+of all chunks, builds its part of the trie from them, and answers. So the model
+grows with the corpus, no task holds more than a shard of it, and no text is
+shuffled.
+
+A shard's trie has three levels in one memory-mapped file: words, their
+successors, and the successors of those pairs, each as a monotone Elias-Fano
+sequence. Pointers, a further such sequence, give the range of a node's
+successors in the next level.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import tempfile
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -37,6 +40,11 @@ STEPS_PER_DECADE = 3000
 END = b"\n"
 CHUNK = ("chunk string, doc_ids array<long>, held_out array<boolean>, sizes array<int>, words binary, tokens binary, "
          "train_tokens long")
+#: What a chunk asks a shard: its words, pairs and triples, with their training
+#: counts and numbers of successors.
+QUESTIONS = ("words", "counts", "fan", "successors", "pair_counts", "pair_fan", "thirds", "triple_counts")
+#: Codes of a shard's answer.
+ANSWERS = ("backoff", "chance", "pair_backoff", "triple_chance")
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
 
@@ -57,27 +65,35 @@ class EliasFano:
         self.high = np.packbits(gaps)
         self.bits = len(gaps)
 
+    @cached_property
     def buckets(self) -> np.ndarray:
         """Where each value of the high bits begins, and the end."""
         zeros = np.flatnonzero(np.unpackbits(self.high, count=self.bits) == 0)
         return np.concatenate([[0], zeros - np.arange(len(zeros))])
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at these places."""
+        high = np.searchsorted(self.buckets, places, side="right") - 1
+        return high.astype(np.uint64) << np.uint64(self.shift) | self.low[places].astype(np.uint64)
+
     def find(self, wanted: np.ndarray) -> np.ndarray:
-        """Position of each wanted value, or -1: the successor search looks
-        through the values with the same high bits only."""
-        starts = self.buckets()
+        """Position of each wanted value, or -1: a binary search through the
+        values with the same high bits. Successors of a common word lie close
+        together, so many can share their high bits."""
+        starts = self.buckets
         bucket = np.minimum(wanted >> np.uint64(self.shift), np.uint64(len(starts) - 1)).astype(np.int64)
-        at, stop = starts[bucket], starts[np.minimum(bucket + 1, len(starts) - 1)]
+        at, end = starts[bucket], starts[np.minimum(bucket + 1, len(starts) - 1)]
         low = (wanted & np.uint64((1 << self.shift) - 1)).astype(self.kind)
-        inside = (wanted >> np.uint64(self.shift)) < np.uint64(len(starts))
-        found, open_rows = np.full(len(wanted), -1), np.flatnonzero(inside & (at < stop))
+        stop, open_rows = end.copy(), np.flatnonzero(at < end)
         while len(open_rows):
-            value = self.low[at[open_rows]]
-            hit = value == low[open_rows]
-            found[open_rows[hit]] = at[open_rows[hit]]
-            open_rows = open_rows[value < low[open_rows]]
-            at[open_rows] += 1
+            middle = (at[open_rows] + stop[open_rows]) // 2
+            less = self.low[middle] < low[open_rows]
+            at[open_rows[less]] = middle[less] + 1
+            stop[open_rows[~less]] = middle[~less]
             open_rows = open_rows[at[open_rows] < stop[open_rows]]
+        found, inside = np.full(len(wanted), -1), np.flatnonzero(at < end)
+        hit = inside[self.low[at[inside]] == low[inside]]
+        found[hit] = at[hit]
         return found
 
 
@@ -90,30 +106,85 @@ def decode(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, 10 ** (-(codes.astype(float) - 1) / STEPS_PER_DECADE), 0)
 
 
-class Trie:
-    """One shard: contexts with their successors, from distinct ascending
-    (context, word) pairs and their counts."""
+def picked(codes: np.ndarray, places: np.ndarray, missing: int) -> np.ndarray:
+    """The codes at these places; ``missing`` where the place is -1."""
+    found, known = np.full(len(places), missing, np.uint16), places >= 0
+    found[known] = codes[places[known]]
+    return found
+
+
+class Level:
+    """Successors of the nodes of the level above, from (node, word) rows and
+    their counts, with each node's back-off weight.
 
-    def __init__(self, context: np.ndarray, word: np.ndarray, count: np.ndarray):
-        contexts, start = np.unique(context, return_index=True)
-        owner = np.repeat(np.arange(len(contexts)), np.diff(np.append(start, len(context))))
+    A successor is stored as its word plus all that the nodes before it take up,
+    so the sequence ascends; the pointers lead to a node's range and its offset.
+    """
+
+    def __init__(self, nodes: int, node: np.ndarray, word: np.ndarray, count: np.ndarray):
+        # Shards are large: long arrays are changed in place or dropped early.
+        keys = node.astype(np.uint64)
+        keys <<= np.uint64(32)
+        keys |= word
+        count = count[np.argsort(keys)]
+        keys.sort()
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        count = np.add.reduceat(count, first, dtype=np.int64) if len(first) else np.empty(0, np.int64)
+        keys = keys[first]
+        del first
+        node, word = (keys >> np.uint64(32)).view(np.int64), keys & np.uint64((1 << 32) - 1)
+        del keys
         kinds = np.bincount(np.minimum(count, 4), minlength=5).astype(float)
         ratio = kinds[1] / max(1.0, kinds[1] + 2 * kinds[2])
         discount = np.array([0.0] + [np.clip(i - (i + 1) * ratio * kinds[i + 1] / kinds[i] if kinds[i] else 0.75,
                                              0.1, i - 0.05) for i in (1, 2, 3)])[np.minimum(count, 3)]
-        total = np.bincount(owner, count, len(contexts))
-        self.contexts = EliasFano(contexts)
-        self.pointers = EliasFano(np.append(start, len(context)).astype(np.uint64))
-        self.successors = EliasFano(owner.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64))
-        self.chance = encode((count - discount) / total[owner])
-        self.backoff = encode(np.bincount(owner, discount, len(contexts)) / total)
+        total = np.bincount(node, count, nodes)
+        self.chance = encode((count - discount) / total[node])
+        self.backoff = encode(np.where(total > 0, np.bincount(node, discount, nodes) / np.maximum(total, 1), 1))
+        del count, discount, total
+        ends = np.cumsum(np.bincount(node, minlength=nodes))
+        self.pointers = EliasFano(np.append(0, ends).astype(np.uint64))
+        width = np.zeros(nodes, np.uint64)
+        width[node] = word + np.uint64(1)  # the last and largest word of a node stays
+        word += (np.cumsum(width) - width)[node]
+        self.successors = EliasFano(word)
+
+    def find(self, nodes: np.ndarray, fan: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Places of the words among their nodes' successors, or -1; ``fan`` words
+        belong to each node, and node -1 has no successors."""
+        if not self.successors.size:
+            return np.full(len(words), -1)
+        begin = self.pointers.at(np.maximum(nodes, 0)).astype(np.int64)
+        end = np.where(nodes >= 0, self.pointers.at(nodes + 1).astype(np.int64), 0)
+        offset = np.where(begin > 0, self.successors.at(np.maximum(begin, 1) - 1) + np.uint64(1), np.uint64(0))
+        place = self.successors.find(np.repeat(offset, fan) + words.astype(np.uint64))
+        return np.where(place < np.repeat(end, fan), place, -1)
+
+
+class Trie:
+    """One shard, from words with ``fan`` successors each, and those pairs with
+    ``pair_fan`` successors each. Rows may repeat; those without a count are not
+    learnt."""
+
+    def __init__(self, words: np.ndarray, fan: np.ndarray, successors: np.ndarray, pair_counts: np.ndarray,
+                 pair_fan: np.ndarray, thirds: np.ndarray, triple_counts: np.ndarray):
+        learnt = pair_counts > 0
+        row = np.repeat(np.arange(len(words)), fan)[learnt]
+        self.words = EliasFano(np.unique(words[np.bincount(row, minlength=len(words)) > 0]))
+        node = self.words.find(words)
+        self.pairs = Level(self.words.size, node[row], successors[learnt], pair_counts[learnt])
+        pair, learnt = self.pairs.find(node, fan, successors), triple_counts > 0
+        self.triples = Level(self.pairs.successors.size, np.repeat(pair, pair_fan)[learnt], thirds[learnt],
+                             triple_counts[learnt])
         self._map()
 
     def _map(self) -> None:
         """Move the levels into a memory-mapped file, which the system drops
         with the mapping."""
-        fields = [(level, name) for level in (self.contexts, self.pointers, self.successors) for name in ("low", "high")]
-        fields += [(self, "chance"), (self, "backoff")]
+        levels = (self.pairs, self.triples)
+        sequences = [self.words] + [x for level in levels for x in (level.pointers, level.successors)]
+        fields = [(sequence, name) for sequence in sequences for name in ("low", "high")]
+        fields += [(level, name) for level in levels for name in ("chance", "backoff")]
         with tempfile.TemporaryFile() as file:
             places = []
             for owner, name in fields:
@@ -126,17 +197,15 @@ class Trie:
                 if shape[0]:
                     setattr(owner, name, np.memmap(file, kind, "r", offset, shape))
 
-    def ask(self, contexts: np.ndarray, fan: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of each context's back-off weight and of its words' chances;
-        ``fan`` words belong to each context."""
-        node = self.contexts.find(contexts)
-        backoff = np.where(node >= 0, self.backoff[node] if len(self.backoff) else 0, 1).astype(np.uint16)
-        owner = np.repeat(node, fan)
-        known = np.flatnonzero(owner >= 0)
-        place = self.successors.find(owner[known].astype(np.uint64) << np.uint64(32) | words[known].astype(np.uint64))
-        codes = np.zeros(len(words), np.uint16)
-        codes[known[place >= 0]] = self.chance[place[place >= 0]]
-        return backoff, codes
+    def ask(self, words: np.ndarray, fan: np.ndarray, successors: np.ndarray, pair_fan: np.ndarray,
+            thirds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Codes of the words' back-off weights, the pairs' chances and back-off
+        weights, and the triples' chances."""
+        node = self.words.find(words)
+        pair = self.pairs.find(node, fan, successors)
+        triple = self.triples.find(pair, pair_fan, thirds)
+        return (picked(self.pairs.backoff, node, 1), picked(self.pairs.chance, pair, 0),
+                picked(self.triples.backoff, pair, 1), picked(self.triples.chance, triple, 0))
 
 
 def chunks(docs: DataFrame) -> DataFrame:
@@ -172,72 +241,99 @@ def chunks(docs: DataFrame) -> DataFrame:
 
 
 class Chunk:
-    """A chunk's distinct words and pairs, in the order of the shards."""
+    """A chunk's distinct words, pairs and triples, in the order of the shards.
+
+    The first word of a text has no triple: what comes before it is the same for
+    all texts, so its pair says as much."""
 
     def __init__(self, row: dict, shards: int):
         words = np.frombuffer(row["words"], np.uint64)
         order = np.argsort(words % np.uint64(shards), kind="stable")
-        rank = np.empty_like(order)
+        rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
         self.words = words[order]
         self.tokens = rank[np.frombuffer(row["tokens"], np.int32)]
-        self.before = np.concatenate([[rank[0]], self.tokens[:-1]])
-        self.pairs, self.pair_of = np.unique(self.before * len(words) + self.tokens, return_inverse=True)
+        self.before = np.concatenate([rank[:1], self.tokens[:-1]])
+        self.pairs, self.pair_of = self.distinct(self.before, self.tokens)
         self.sizes = np.array(row["sizes"])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.later = np.delete(np.arange(len(self.tokens)), self.starts)
+        self.triples, self.triple_of = self.distinct(self.pair_of[self.later - 1], self.tokens[self.later])
         self.learnt = np.repeat(~np.array(row["held_out"], bool), self.sizes)
         self.shard_of = (self.words % np.uint64(shards)).astype(np.int64)
 
 
+    def distinct(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ascending keys of the (context, word) rows, and each row's place there."""
+        keys, place = np.unique(context.astype(np.int64) * len(self.words) + word, return_inverse=True)
+        return keys, place.astype(np.int32)
+
+
 def questions(table: DataFrame, shards: int) -> DataFrame:
     """One row per chunk and shard: words with training counts and number of
-    successors, then the successors with theirs."""
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    successors, then the successors with theirs, then the successors of those
+    pairs."""
+    schema = pa.schema([("shard", pa.int64()), ("chunk", pa.string())] + [(name, pa.binary()) for name in QUESTIONS])
+
+    def asked(row: dict) -> Iterator[pa.RecordBatch]:
+        chunk = Chunk(row, shards)
+        n_words, n_pairs = len(chunk.words), len(chunk.pairs)
+        short = (chunk.words >> np.uint64(32)).astype(np.uint32)
+        count = np.bincount(chunk.tokens[chunk.learnt], minlength=n_words).astype(np.int32)
+        pair_count = np.bincount(chunk.pair_of[chunk.learnt], minlength=n_pairs).astype(np.int32)
+        triple_count = np.bincount(chunk.triple_of[chunk.learnt[chunk.later]], minlength=len(chunk.triples)).astype(np.int32)
+        fan = np.bincount(chunk.pairs // n_words, minlength=n_words).astype(np.int32)
+        pair_fan = np.bincount(chunk.triples // n_words, minlength=n_pairs).astype(np.int32)
+        successor, third = short[chunk.pairs % n_words], short[chunk.triples % n_words]
+        pair_start, triple_start = np.append(0, np.cumsum(fan)), np.append(0, np.cumsum(pair_fan))
+        for shard in np.unique(chunk.shard_of):
+            a, b = np.searchsorted(chunk.shard_of, [shard, shard + 1])
+            c, d = pair_start[[a, b]]
+            e, f = triple_start[[c, d]]
+            parts = (chunk.words[a:b], count[a:b], fan[a:b], successor[c:d], pair_count[c:d], pair_fan[c:d], third[e:f],
+                     triple_count[e:f])
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([row["chunk"]])]
+                                             + [pa.array([x.tobytes()], pa.binary()) for x in parts], schema=schema)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_dict("records"):
-                chunk = Chunk(row, shards)
-                count = np.bincount(chunk.tokens[chunk.learnt], minlength=len(chunk.words)).astype(np.int32)
-                pair_count = np.bincount(chunk.pair_of[chunk.learnt], minlength=len(chunk.pairs)).astype(np.int32)
-                context, word = np.divmod(chunk.pairs, len(chunk.words))
-                fan = np.bincount(context, minlength=len(chunk.words)).astype(np.int32)
-                successor = (chunk.words[word] >> np.uint64(32)).astype(np.uint32)
-                pair_shard = chunk.shard_of[context]
-                rows = []
-                for shard in np.unique(chunk.shard_of):
-                    a, b = np.searchsorted(chunk.shard_of, [shard, shard + 1])
-                    c, d = np.searchsorted(pair_shard, [shard, shard + 1])
-                    rows.append((shard, row["chunk"], *(x.tobytes() for x in (
-                        chunk.words[a:b], count[a:b], fan[a:b], successor[c:d], pair_count[c:d]))))
-                yield pd.DataFrame(rows, columns=["shard", "chunk", "words", "counts", "fan", "successors", "pair_counts"])
-
-    return table.select("chunk", "words", "tokens", "sizes", "held_out").mapInPandas(
-        ask, "shard long, chunk string, words binary, counts binary, fan binary, successors binary, pair_counts binary")
-
-
-def answer(asked: pd.DataFrame) -> pd.DataFrame:
+            for i in range(batch.num_rows):
+                yield from asked(batch.slice(i, 1).to_pylist()[0])
+
+    return table.select("chunk", "words", "tokens", "sizes", "held_out").mapInArrow(
+        ask, "shard long, chunk string, " + ", ".join(f"{name} binary" for name in QUESTIONS))
+
+
+def answer(asked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's answers to all chunks, and its number of distinct words."""
+    chunk_names, sizes, parts = [], [], {name: [] for name in QUESTIONS}
+    for batch in asked:
+        shard = batch.column("shard")[0].as_py()
+        chunk_names += batch.column("chunk").to_pylist()
+        sizes += [len(x.as_buffer()) // 8 for x in batch.column("words")]
+        for name in QUESTIONS:
+            parts[name] += [x.as_buffer() for x in batch.column(name)]
+
     def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(asked[name]), kind)
+        return np.frombuffer(b"".join(parts.pop(name)), kind)
 
     words, counts, fan = joined("words", np.uint64), joined("counts", np.int32), joined("fan", np.int32)
     successors, pair_counts = joined("successors", np.uint32), joined("pair_counts", np.int32)
+    pair_fan, thirds, triple_counts = joined("pair_fan", np.int32), joined("thirds", np.uint32), joined("triple_counts", np.int32)
+    del batch
     known, place = np.unique(words, return_inverse=True)
     totals = np.bincount(place, counts, len(known)).astype(np.int64)
-    learnt = pair_counts > 0
-    context, word, count = np.repeat(words, fan)[learnt], successors[learnt], pair_counts[learnt]
-    order = np.lexsort((word, context))
-    context, word, count = context[order], word[order], count[order]
-    first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (word[1:] != word[:-1]))) \
-        if len(context) else np.empty(0, np.int64)
-    trie = Trie(context[first], word[first], np.add.reduceat(count, first).astype(np.int64) if len(first) else count)
-    rows, a, c = [], 0, 0
-    for chunk, size in zip(asked["chunk"], asked["words"].map(len) // 8):
+    trie = Trie(words, fan, successors, pair_counts, pair_fan, thirds, triple_counts)
+    distinct, a, c, e = int((totals > 0).sum()), 0, 0, 0
+    for chunk, size in zip(chunk_names, sizes):
         b = a + size
         d = c + int(fan[a:b].sum())
-        backoff, chance = trie.ask(words[a:b], fan[a:b], successors[c:d])
-        rows.append((asked["shard"].iloc[0], chunk, totals[place[a:b]].tobytes(), backoff.tobytes(), chance.tobytes(),
-                     int((totals > 0).sum())))
-        a, c = b, d
-    return pd.DataFrame(rows, columns=["shard", "chunk", "counts", "backoff", "chance", "distinct"])
+        f = e + int(pair_fan[c:d].sum())
+        codes = trie.ask(words[a:b], fan[a:b], successors[c:d], pair_fan[c:d], thirds[e:f])
+        yield pa.RecordBatch.from_pydict({
+            "shard": [shard], "chunk": [chunk], "counts": [totals[place[a:b]].tobytes()],
+            **{name: [x.tobytes()] for name, x in zip(ANSWERS, codes)}, "distinct": [distinct]})
+        a, c, e = b, d, f
 
 
 def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -251,24 +347,26 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     size = table.agg(F.sum("train_tokens"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()
     train_tokens, tokens = size[0] or 0, size[1] or 0
     shards = max(1, -(-tokens // SHARD_TOKENS))
-    answers = store(spark, questions(table, shards).groupBy("shard").applyInPandas(
-        answer, "shard long, chunk string, counts binary, backoff binary, chance binary, distinct long"), "answers")
+    answers = store(spark, questions(table, shards).groupBy("shard").applyInArrow(
+        answer, "shard long, chunk string, counts binary, " + "".join(f"{name} binary, " for name in ANSWERS) + "distinct long"), "answers")
     distinct = answers.groupBy("shard").agg(F.first("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0
 
     def score(asked: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         row = asked.to_dict("records")[0]
         chunk, answered = Chunk(row, shards), answered.sort_values("shard")
         counts = np.frombuffer(b"".join(answered["counts"]), np.int64)
-        backoff = decode(np.frombuffer(b"".join(answered["backoff"]), np.uint16))
-        chance = decode(np.frombuffer(b"".join(answered["chance"]), np.uint16))
+        backoff, chance, pair_backoff, triple_chance = (
+            decode(np.frombuffer(b"".join(answered[name]), np.uint16))
+            for name in ANSWERS)
         plain = (counts + 0.5) / (train_tokens + 0.5 * (distinct + 1))
         smooth = chance[chunk.pair_of] + backoff[chunk.before] * plain[chunk.tokens]
-        starts = np.cumsum(chunk.sizes) - chunk.sizes
+        smooth[chunk.later] = triple_chance[chunk.triple_of] \
+            + pair_backoff[chunk.pair_of[chunk.later - 1]] * smooth[chunk.later]
         return pd.DataFrame({
             "doc_id": pd.array(row["doc_ids"], "Int64"), "held_out": row["held_out"], "n_tokens": chunk.sizes,
-            "n_known": np.add.reduceat((counts > 0)[chunk.tokens].astype(np.int64), starts),
-            "train_tokens": train_tokens, "base_score": np.add.reduceat(np.log10(plain)[chunk.tokens], starts),
-            "score": np.add.reduceat(np.log10(smooth), starts)})
+            "n_known": np.add.reduceat((counts > 0)[chunk.tokens].astype(np.int64), chunk.starts),
+            "train_tokens": train_tokens, "base_score": np.add.reduceat(np.log10(plain)[chunk.tokens], chunk.starts),
+            "score": np.add.reduceat(np.log10(smooth), chunk.starts)})
 
     return table.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(score, SCORES)
 
