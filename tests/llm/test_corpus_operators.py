@@ -255,3 +255,13 @@ def test_fingerprint_likeness_equals_set_difference(spark):
     assert found == pytest.approx([1 - len({*a} ^ {*b}) / max(1, len(a) + len(b)) for a, b in pairs])
     same = digests.where("i = 0").select(fingerprints.fingerprint("a") == fingerprints.fingerprint("b")).first()[0]
     assert same
+
+
+def test_fingerprint_of_one_long_line_shares_what_an_edit_keeps(spark):
+    prose = ". ".join(sentence(seed, 9).capitalize() for seed in range(60))
+    unbroken = sentence(61, 600)
+    without_spaces = "".join(chr(0x4E00 + random.Random(i).randrange(3000)) for i in range(1500))
+    rows = [(i, text, text[:len(text) * 2 // 3] + sentence(62, 5)) for i, text in enumerate((prose, unbroken, without_spaces))]
+    digests = spark.createDataFrame(rows, "i int, a string, b string") \
+        .select("i", *(fingerprints.paragraph_digests(F.col(x)).alias(x) for x in "ab"))
+    assert all(0.6 < r[0] < 0.95 for r in digests.select(fingerprints.likeness("a", "b")).collect())

@@ -1,7 +1,7 @@
 """Document fingerprints that tell how much two versions share.
 
 A fingerprint is an invertible Bloom lookup table over the digests of a text's
-paragraphs: every digest is mixed into three cells, each with a count, the
+pieces, which are lines or, where those are long, parts of them: every digest is mixed into three cells, each with a count, the
 exclusive or of its digests and of their check hashes. Subtracting the tables of
 two versions leaves only what differs, and peeling cells that hold a single
 digest recovers the differing digests one by one. If a table is too small for
@@ -11,6 +11,8 @@ SQL expression, so it runs inside Spark's own engine.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,12 +23,39 @@ CELLS = 24
 GROUP_DIGESTS = 12
 RETRY_CELLS = (48, 96, 192)
 ROUNDS = 12
+#: Lines and sentences of more characters are split further.
+LONG = 80
+SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
+#: One in so many words, or characters of a long word, ends a piece.
+PIECE_WORDS = 8
+PIECE_CHARS = 24
+
+
+def split_long(pieces: Column, parts: Callable[[Column], Column]) -> Column:
+    """The pieces, long ones replaced by their parts."""
+    return F.flatten(F.transform(pieces, lambda piece: F.when(F.length(piece) > LONG, parts(piece))
+                                 .otherwise(F.array(piece))))
+
+
+def content_parts(text: Column, between: str, one_in: int) -> Column:
+    """The text cut after some of its units, chosen by their hash alone, so an
+    edit moves no cut but those beside it. A long unit stands alone."""
+    units = F.transform(F.split(text, between), lambda unit: F.when(
+        F.length(unit) > LONG, F.concat(F.lit("\n"), unit, F.lit("\n"))).when(
+        F.pmod(F.xxhash64(unit), F.lit(one_in)) == 0, F.concat(unit, F.lit("\n"))).otherwise(unit))
+    return F.split(F.array_join(units, between), "\n")
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the text's lines that aren't blank."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line) != "")
-    return F.array_sort(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))))
+    """Distinct 64-bit digests of the text's lines that aren't blank. Long lines
+    count by sentence, long sentences by groups of words, and long words, as in
+    scripts without spaces, by groups of characters."""
+    pieces = split_long(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.split(line, SENTENCE_END))
+    pieces = split_long(pieces, lambda sentence: content_parts(sentence, " ", PIECE_WORDS))
+    pieces = split_long(pieces, lambda group: F.when(F.contains(F.trim(group), F.lit(" ")), F.array(group))
+                        .otherwise(content_parts(group, "", PIECE_CHARS)))
+    pieces = F.filter(F.transform(pieces, lambda piece: F.trim(piece)), lambda piece: piece != "")
+    return F.array_sort(F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece))))
 
 
 def cells_sql(digests: str, cells: int, seed: int) -> str:
