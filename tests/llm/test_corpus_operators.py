@@ -211,6 +211,13 @@ def test_licences_in_other_spelling(spark):
     assert {r.doc_id: r.license for r in licenses.find_licenses(spark, frame).collect()} == {1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_full_texts_of_long_licences(spark):
+    names = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"]
+    frame = spark.createDataFrame([(i, "Copyright 2020 Someone\n" + KNOWN_LICENSES[name].replace("sublicens", "sub-licens").upper()) for i, name in enumerate(names)],
+                                  "doc_id long, text string")
+    assert {r.doc_id: r.license for r in licenses.find_licenses(spark, frame).collect()} == dict(enumerate(names))
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.NET/en/x?q", "https://example.net/fr/", "http://x.net", "http://badexample.com/de/", None,
             "x.net/", "ftp://example.com/de/#a", "http://a.org/fr/1", "http://net/"]

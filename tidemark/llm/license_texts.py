@@ -1,4 +1,6 @@
-"""Public licence texts, without their copyright lines."""
+"""Public licence texts: short ones here, long ones as files in ``full_licenses``."""
+
+from pathlib import Path
 
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -41,4 +43,4 @@ copyright notice and this permission notice appear in all copies.""" + ISC_WARRA
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
     "MIT notice": "Released under the MIT License.",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-}
+} | {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "full_licenses").glob("*.txt"))}

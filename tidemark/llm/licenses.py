@@ -14,7 +14,9 @@ from tidemark.llm.license_texts import KNOWN_LICENSES
 
 #: Spellings that count as the same word.
 EQUIVALENTS = {"licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
-               "sub license": "sublicense", "sub licence": "sublicense", "authorisation": "authorization",
+               "sub license": "sublicense", "sub licence": "sublicense", "sub licenses": "sublicenses",
+               "sublicences": "sublicenses", "sub licensed": "sublicensed", "sublicenced": "sublicensed",
+               "sub licensing": "sublicensing", "sub licensable": "sublicensable", "authorisation": "authorization",
                "favour": "favor", "non infringement": "noninfringement", "copyright holder": "copyright owner",
                "copyright holders": "copyright owners", "merchantibility": "merchantability"}
 COPYRIGHT_LINE = r"(?im)^\W*(copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)\s*\d{4}|©|all rights reserved)[^\n]*$"
