@@ -6,8 +6,9 @@ one integer. An invertible permutation spreads these integers evenly; the top
 bits of a permuted one name its shard, the next its quotient, and the rest is
 kept whole as its remainder. A counting quotient filter therefore loses nothing:
 phrase and count come back from it exactly. Every chunk sends one sorted filter
-to each shard, which merges them and keeps what occurs often enough. Phrases are
-then scored by how much more often their parts stand together than apart.
+to each shard, which merges them and keeps what occurs often enough. Word pairs
+are counted first: a longer phrase is only counted where all its pairs are
+frequent, as it could not be frequent otherwise. Phrases are then scored by how much more often their parts stand together than apart.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.llm.storage import store
 
@@ -31,31 +36,48 @@ TOP = 2000
 CHUNK_TOKENS = 2_000_000
 #: Entries of one shard, as a bound: what one task merges.
 SHARD_ENTRIES = 2_000_000
-#: Word numbers are dealt out in so many independent series.
-SERIES = 256
+#: Bits of a word's hash by which its chunk counts it.
+PART_BITS = 12
 #: Characters that end a piece. Byte 255 is in no UTF-8 text and marks the place.
 BREAK = b"\xff"
 BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
 #: Odd multipliers of the permutation's mixing steps.
 MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
-CHUNK = "chunk string, lang string, size long, tokens binary, words array<string>, counts array<long>"
-FILTER = "words int, shard long, size long, occupied binary, run_ends binary, remainders binary, counts binary, large binary"
+CHUNK = "chunk string, lang string, size long, length long, tokens binary, words array<string>, counts array<long>, parts binary"
+WORDS = "series long, chunk string, lang string, words array<string>, counts array<long>"
+NUMBERED = ("chunk string, series long, numbers binary, "
+            "words array<struct<lang: string, word: string, n: long, number: long>>")
+SEQUENCE = "chunk string, words binary"
+FILTER = ("chunk string, words int, shard long, size long, occupied binary, run_ends binary, remainders binary, counts binary, "
+          "large binary")
+MERGED = "chunk string, shard long, size long, frequent binary, numbers array<long>, n long"
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
 
 
 def chunks(docs: DataFrame) -> DataFrame:
     """(lang, text) rows as chunks of one language: all tokens as places in the
-    chunk's word list, where place 0 is a break between pieces."""
+    chunk's word list, where 0 is a break between pieces. The list follows the
+    words' hashes; ``parts`` counts its words by the first bits of those."""
+    schema = arrow_schema(CHUNK)
+
     def rows(found: dict[str, tuple[dict, array]]) -> Iterator[pa.RecordBatch]:
         for lang, (places, tokens) in found.items():
-            numbers = np.frombuffer(tokens, np.int32)
+            words = list(places)[1:]
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+            order = np.argsort(hashes)
+            place = np.zeros(len(places), np.uint16 if len(places) <= 1 << 16 else np.uint32)
+            place[order + 1] = np.arange(1, len(places))
+            numbers = place[np.frombuffer(tokens, np.int32)]
             counts = np.bincount(numbers, minlength=len(places))[1:]
-            words = pa.array(list(places)[1:], pa.binary()).cast(pa.string())
-            yield pa.record_batch({
-                "chunk": pa.array([uuid.uuid4().hex]), "lang": pa.array([lang]), "size": pa.array([int(counts.sum())]),
-                "tokens": pa.array([numbers.tobytes()], pa.binary()),
-                "words": pa.ListArray.from_arrays([0, len(words)], words),
-                "counts": pa.ListArray.from_arrays([0, len(counts)], pa.array(counts.astype(np.int64)))})
+            parts = np.bincount((hashes >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([uuid.uuid4().hex]), pa.array([lang]), pa.array([int(counts.sum())]), pa.array([len(numbers)]),
+                pa.array([numbers.tobytes()], pa.binary()), one_list(pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(order))),
+                one_list(pa.array(counts.astype(np.int64))), pa.array([parts.astype(np.int32).tobytes()], pa.binary())], schema=schema)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = {}, 0
@@ -75,15 +97,69 @@ def chunks(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).cast("binary")).mapInArrow(build, CHUNK)
 
 
-def numbered_words(words: DataFrame, min_count: int) -> DataFrame:
-    """(lang, word, n, number) of the words that occur ``min_count`` times in
-    their language. Numbers start at 1 and are nearly dense; each series counts
-    for itself, so no task sorts all words."""
-    series = F.pmod(F.xxhash64("lang", "word"), F.lit(SERIES))
-    place = F.row_number().over(Window.partitionBy("series").orderBy("lang", "word"))
-    return words.groupBy("lang", "word").agg(F.sum("count").alias("n")).where(F.col("n") >= min_count) \
-        .withColumn("series", series) \
-        .select("lang", "word", "n", ((place - 1).cast("long") * SERIES + F.col("series") + 1).alias("number"))
+def one_list(values: pa.Array) -> pa.ListArray:
+    """An array of one row that lists all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def number_words(table: DataFrame, series_bits: int, min_count: int) -> DataFrame:
+    """Words that occur ``min_count`` times in their language, numbered from 1,
+    and for every chunk the numbers of its own words, 0 for rarer ones.
+
+    The hash of a word names the series that counts and numbers it. Each series
+    hands out every 2^series_bits-th number, so together they are nearly dense.
+    """
+    asked, numbered = arrow_schema(WORDS), arrow_schema(NUMBERED)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                words, counts = batch["words"][i].values, batch["counts"][i].values
+                parts = np.frombuffer(batch["parts"][i].as_buffer(), np.int32).reshape(1 << series_bits, -1).sum(axis=1)
+                for series, (end, n) in enumerate(zip(np.cumsum(parts).tolist(), parts.tolist())):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([series]), batch["chunk"].slice(i, 1), batch["lang"].slice(i, 1),
+                        one_list(words.slice(end - n, n)), one_list(counts.slice(end - n, n))], schema=asked)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, asked).combine_chunks()
+        series = table["series"][0].as_py()
+        words, counts = (table[name].combine_chunks() for name in ("words", "counts"))
+        lang = table["lang"].combine_chunks().take(pc.list_parent_indices(words))
+        keys = pc.binary_join_element_wise(lang, words.flatten(), " ").dictionary_encode()
+        place = keys.indices.to_numpy()
+        total = np.bincount(place, counts.flatten().to_numpy(), len(keys.dictionary)).astype(np.int64)
+        often = np.flatnonzero(total >= min_count)
+        numbers = np.zeros(len(total), np.uint32)
+        numbers[often] = (np.arange(len(often)) << series_bits) + series + 1
+        known = [key.rsplit(" ", 1) for key in keys.dictionary.take(pa.array(often)).to_pylist()]
+        yield pa.RecordBatch.from_pylist([{"words": [
+            {"lang": lang, "word": word, "n": n, "number": number}
+            for (lang, word), n, number in zip(known, total[often].tolist(), numbers[often].tolist())]}], numbered)
+        ends = np.cumsum(words.value_lengths().to_numpy())
+        for chunk, begin, end in zip(table["chunk"].to_pylist(), [0, *ends], ends):
+            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "series": series, "numbers": numbers[place[begin:end]].tobytes()}], numbered)
+
+    return table.select("chunk", "lang", "words", "counts", "parts").mapInArrow(split, WORDS) \
+        .groupBy("series").applyInArrow(number, NUMBERED)
+
+
+def number_sequences(table: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Every chunk's tokens as word numbers, with one 0 for any breaks and rare
+    words between them."""
+    schema = arrow_schema(SEQUENCE)
+
+    def spell(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        numbers = b"".join(answers.sort_by("series")["numbers"].to_pylist())
+        numbers = np.append(np.uint32(0), np.frombuffer(numbers, np.uint32))
+        words = numbers[np.frombuffer(row["tokens"], f"u{len(row['tokens']) // row['length']}")]
+        words = words[np.append(True, (words[1:] > 0) | (words[:-1] > 0))]
+        return pa.Table.from_pylist([{"chunk": row["chunk"], "words": words.tobytes()}], schema)
+
+    return table.select("chunk", "length", "tokens").groupBy("chunk").cogroup(
+        numbered.select(F.col("chunk").alias("owner"), "series", "numbers").where("owner is not null").groupBy("owner")) \
+        .applyInArrow(spell, SEQUENCE)
 
 
 def shifted(high: np.ndarray, low: np.ndarray, by: int) -> np.ndarray:
@@ -116,6 +192,10 @@ class Packing:
             left, right = (left ^ mixed, right) if i % 2 == 0 else (left, right ^ mixed)
         return left, right
 
+    def at(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(high, low) of the phrases that begin at ``starts``."""
+        return self.pack([words[starts + i].astype(np.uint64) for i in range(self.words)])
+
     def pack(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """(high, low) of phrases given as one array per word."""
         half, step = self.words // 2, np.uint64(self.word_bits)
@@ -215,60 +295,81 @@ class QuotientFilter:
         return high, low, total
 
 
-def phrase_filters(tokens: np.ndarray, numbers: np.ndarray, bits: int, shard_bits: int, max_words: int) -> Iterator[dict]:
-    """One filter per phrase length and shard, of a chunk's tokens; ``numbers``
-    gives the corpus-wide number of each place in the chunk's word list, or 0."""
-    words = numbers[tokens]
-    words = words[np.append(True, (words[1:] > 0) | (words[:-1] > 0))]  # one break is as good as several
-    inside = words > 0
-    starts = np.flatnonzero(inside)
-    for length in range(2, max_words + 1):
-        starts = starts[starts + length <= len(words)]
-        starts = starts[inside[starts + length - 1]]
-        packing = Packing(length, bits)
-        high, low, counts = tallied(*packing.pack([words[starts + i] for i in range(length)]))
-        shard_of = shifted(high, low, packing.bits - shard_bits)
-        ends = np.searchsorted(shard_of, np.arange(1 << shard_bits, dtype=np.uint64), side="right")
-        for shard, (a, b) in enumerate(zip([0, *ends], ends)):
-            if a < b:
-                fields = QuotientFilter.encode(packing.bits - shard_bits, high[a:b], low[a:b], counts[a:b])
-                yield {"words": length, "shard": shard} | dict(zip(QuotientFilter.FIELDS, fields))
-
-
-def frequent_phrases(table: DataFrame, places: DataFrame, bits: int, shard_bits: int, min_count: int,
-                     max_words: int) -> DataFrame:
-    """(numbers, n) of every phrase of 2 to ``max_words`` words that occurs
-    ``min_count`` times. ``places`` gives the numbers of each
-    chunk's words as (owner, place, number)."""
-    schema = pa.schema([("words", pa.int32()), ("shard", pa.int64()), ("size", pa.int64())]
-                       + [(name, pa.binary()) for name in QuotientFilter.FIELDS[1:]])
-
-    def count(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        rows = []
-        for tokens in chunk["tokens"]:
-            tokens = np.frombuffer(tokens.as_buffer(), np.int32)
-            numbers = np.zeros(int(tokens.max()) + 1, np.uint64)
-            numbers[known["place"].to_numpy()] = known["number"].to_numpy()
-            rows += phrase_filters(tokens, numbers, bits, shard_bits, max_words)
+def filters(chunk: str, words: np.ndarray, starts: np.ndarray, packing: Packing, shard_bits: int) -> Iterator[dict]:
+    """One filter per shard of the phrases that begin at ``starts``."""
+    high, low, counts = tallied(*packing.at(words, starts))
+    shard_of = shifted(high, low, packing.bits - shard_bits)
+    ends = np.searchsorted(shard_of, np.arange(1 << shard_bits, dtype=np.uint64), side="right")
+    for shard, (a, b) in enumerate(zip([0, *ends], ends)):
+        if a < b:
+            fields = QuotientFilter.encode(packing.bits - shard_bits, high[a:b], low[a:b], counts[a:b])
+            yield {"chunk": chunk, "words": packing.words, "shard": shard} | dict(zip(QuotientFilter.FIELDS, fields))
+
+
+def pair_filters(sequences: DataFrame, bits: int, shard_bits: int) -> DataFrame:
+    """Filters of every chunk's word pairs."""
+    schema = arrow_schema(FILTER)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, words in zip(batch["chunk"].to_pylist(), batch["words"]):
+                words = np.frombuffer(words.as_buffer(), np.uint32)
+                starts = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+                yield pa.RecordBatch.from_pylist(list(filters(chunk, words, starts, Packing(2, bits), shard_bits)), schema)
+
+    return sequences.mapInArrow(count, FILTER)
+
+
+def longer_filters(sequences: DataFrame, pairs: DataFrame, bits: int, shard_bits: int, max_words: int) -> DataFrame:
+    """Filters of the longer phrases, of which every pair is frequent."""
+    schema = arrow_schema(FILTER)
+
+    def count(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        words, packing, rows = np.frombuffer(row["words"], np.uint32), Packing(2, bits), []
+        starts = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+        _, own = packing.at(words, starts)
+        frequent = [np.unpackbits(np.frombuffer(x["frequent"], np.uint8), count=x["size"])
+                    for x in answers.sort_by("shard").to_pylist()]
+        if frequent:
+            known = np.unique(own)[np.concatenate(frequent) > 0]
+            linked = np.zeros(len(words) + max_words, bool)
+            linked[starts] = np.isin(own, known)
+            starts = np.flatnonzero(linked)
+            for length in range(3, max_words + 1):
+                starts = starts[linked[starts + length - 2]]
+                rows += filters(row["chunk"], words, starts, Packing(length, bits), shard_bits)
         return pa.Table.from_pylist(rows, schema)
 
+    return sequences.groupBy("chunk").cogroup(pairs.where("chunk is not null").select(
+        F.col("chunk").alias("owner"), "shard", "size", "frequent").groupBy("owner")).applyInArrow(count, FILTER)
+
+
+def merged(counted: DataFrame, bits: int, shard_bits: int, min_count: int, reply: bool = False) -> DataFrame:
+    """(numbers, n) of the phrases that occur ``min_count`` times in all filters.
+
+    With ``reply``, rows of a chunk and shard say which of its phrases do."""
+    schema = arrow_schema(MERGED)
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        owners, parts = [], []
         for batch in batches:
             for row in batch.to_pylist():
                 packing, shard = Packing(row["words"], bits), row["shard"]
+                owners.append(row["chunk"])
                 parts.append(QuotientFilter.decode(packing.bits - shard_bits, *(row[name] for name in QuotientFilter.FIELDS)))
         high, low, counts = tallied(*(np.concatenate(x) for x in zip(*parts)))
         often = counts >= min_count
+        high, low, counts = high[often], low[often], counts[often]
         above = shard << packing.bits - shard_bits
-        numbers = packing.unpack(high[often] | np.uint64(above >> 64), low[often] | np.uint64(above & (1 << 64) - 1))
-        flat = np.stack(numbers, axis=1).astype(np.int64)
-        yield pa.record_batch({
-            "numbers": pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * packing.words, pa.array(flat.ravel())),
-            "n": pa.array(counts[often].astype(np.int64))})
+        numbers = packing.unpack(high | np.uint64(above >> 64), low | np.uint64(above & (1 << 64) - 1))
+        numbers = np.stack(numbers, axis=1).astype(np.int64)
+        yield pa.RecordBatch.from_pylist([{"numbers": x, "n": n} for x, n in zip(numbers.tolist(), counts.tolist())], schema)
+        for owner, (_, own, _) in zip(owners, parts if reply else []):
+            yield pa.RecordBatch.from_pylist([{"chunk": owner, "shard": shard, "size": len(own),
+                                               "frequent": np.packbits(np.isin(own, low)).tobytes()}], schema)
 
-    return table.select("chunk", "tokens").groupBy("chunk").cogroup(places.groupBy("owner")) \
-        .applyInArrow(count, FILTER).groupBy("words", "shard").applyInArrow(merge, "numbers array<long>, n long")
+    return counted.groupBy("words", "shard").applyInArrow(merge, MERGED)
 
 
 def phrase_counts(spark: SparkSession, docs: DataFrame, min_count: int = MIN_COUNT,
@@ -277,13 +378,16 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, min_count: int = MIN_COU
     of words, that occurs ``min_count`` times in its language; and (lang, n), the
     number of all words."""
     table = store(spark, chunks(docs), "word-chunks")
-    words = table.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "chunk", "lang", (F.col("pos") + 1).alias("place"), F.col("col.words").alias("word"), F.col("col.counts").alias("count"))
-    known = store(spark, numbered_words(words, min_count), "frequent-words")
-    largest, total = known.agg(F.max("number"), F.sum("n")).first()
-    bits, shard_bits = (largest or 1).bit_length(), ((total or 0) // SHARD_ENTRIES).bit_length()
-    places = words.join(known, ["lang", "word"]).select(F.col("chunk").alias("owner"), "place", "number")
-    found = store(spark, frequent_phrases(table, places, bits, shard_bits, min_count, max_words), "frequent-phrases")
+    entries, tokens = table.agg(F.sum(F.size("words")), F.sum("size")).first()
+    series_bits = min(PART_BITS, ((entries or 0) // SHARD_ENTRIES).bit_length())
+    shard_bits = ((tokens or 0) // SHARD_ENTRIES).bit_length()
+    numbered = store(spark, number_words(table, series_bits, min_count), "numbered-words")
+    known = numbered.where("chunk is null").select(F.inline("words"))
+    bits = (known.agg(F.max("number")).first()[0] or 1).bit_length()
+    sequences = store(spark, number_sequences(table, numbered), "word-numbers")
+    pairs = store(spark, merged(pair_filters(sequences, bits, shard_bits), bits, shard_bits, min_count, True), "word-pairs")
+    longer = merged(longer_filters(sequences, pairs, bits, shard_bits, max_words), bits, shard_bits, min_count)
+    found = pairs.where("chunk is null").union(longer)
     spelt = found.select("numbers", "n", F.posexplode("numbers").alias("at", "number")) \
         .join(known.select("number", "lang", "word"), "number").groupBy("numbers") \
         .agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("spelt"),
