@@ -2,10 +2,8 @@
 and the refresh report."""
 
 import datetime as dt
-import io
 import os
 import tempfile
-import zipfile
 
 from pyspark.sql import functions as F
 
@@ -13,26 +11,6 @@ from feed_checks import data_dir
 from tidemark.operators import reports, scores
 from tidemark.plans import datasets
 from tidemark.sources.news import read_news_export_files
-from tidemark.sources.prices import read_archive_files, read_price_archive
-
-
-def test_zipped_archives_read_every_member(spark):
-    folder = tempfile.mkdtemp(prefix="zips-")
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("daily/abcd.csv", "Date,Symbol,Open,High,Low,Close,Volume\n"
-                                     "2020-01-02,abcd,1,2,0.5,1.5,100\n2020-01-03,abcd,1,2,0.5,NaN,100\n")
-        z.writestr("daily/wxyz-b.csv", "date,open,high,low,close,volume\n2020-01-02,3,4,2,3.5,7\n")
-        z.writestr("README.txt", "not a price file")
-    with open(os.path.join(folder, "prices.zip"), "wb") as f:
-        f.write(buf.getvalue())
-    # Made-up corrupt archive for the test.
-    with open(os.path.join(folder, "broken.zip"), "wb") as f:
-        f.write(b"this is not a zip file")
-    lines = read_archive_files(spark, os.path.join(folder, "*.zip"))
-    assert lines.count() == 3
-    bars = read_price_archive(lines).orderBy("ticker").collect()
-    assert [(r["ticker"], r["close"]) for r in bars] == [("ABCD", 1.5), ("WXYZ-B", 3.5)]
 
 
 def test_news_export_csv_files(spark):

@@ -18,7 +18,7 @@ from tidemark.plans.io import write_and_reload
 from tidemark.schemas import STOCK_COLUMNS
 from tidemark.session import scratch_location
 from tidemark.sources import news as news_src
-from tidemark.sources import prices
+from tidemark.sources import archives, prices
 from tidemark.sources.tables import read_table
 
 LOG = logging.getLogger("tidemark")
@@ -66,6 +66,31 @@ def build_stocks(spark: SparkSession, data_dir: str, output: str | None = None,
     return stored
 
 
+def scanned_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The scan of all zipped price archives, unpacked once and stored."""
+    output = output or scratch_location(spark, "archive-scan")
+    archives.scan_archives(read_table(spark, data_dir, "price_archives")).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
+def price_archive_zip_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Lines of all zipped price archives as text fields. What can't be read
+    is logged; its full list is ``price_archive_problems``."""
+    scanned = scanned_archives(spark, data_dir, output)
+    for row in archives.archive_problems(scanned).groupBy("problem").agg(
+            F.count("*").alias("n"), F.min("archive_id").alias("first")).collect():
+        LOG.warning("price archives: %d times %s, first in archive %d", row["n"], row["problem"], row["first"])
+    return archives.archive_lines(scanned)
+
+
+def price_archive_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives and members that can't be read: (archive_id, path, member,
+    problem)."""
+    problems = archives.archive_problems(scanned_archives(spark, data_dir))
+    return problems.join(read_table(spark, data_dir, "price_archives").select("archive_id", "path"), "archive_id") \
+        .select("archive_id", "path", "member", "problem")
+
+
 def price_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed (one row each): the counts of the stocks build."""
     return cleaning.price_source_report(cleaning.price_candidates(

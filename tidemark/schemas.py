@@ -67,6 +67,15 @@ MODEL_REGISTRY = _struct(
 INDEX_MEMBERS = _struct(("Symbol", S), ("Security", S), ("Sector", S),
                         ("Date_added", S))
 
+PRICE_ARCHIVES = _struct(("archive_id", L), ("path", S), ("content", T.BinaryType()))
+
+MONITOR_HISTORY = _struct(
+    ("entry_id", L), ("checked_at", TS), ("horizon", S), ("status", S),
+    ("rows_evaluated", L), ("current_accuracy", D), ("current_auc", D),
+    ("stored_accuracy", D), ("stored_auc", D), ("accuracy_drop", D),
+    ("auc_drop", D), ("calibration_accuracy", D), ("drift_status", S),
+    ("drifted_features", T.ArrayType(S)))
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "price_files": PRICE_FILES,
     "vendor_batches": VENDOR_BATCHES,
@@ -78,6 +87,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "predictions": PREDICTIONS,
     "model_registry": MODEL_REGISTRY,
     "index_members": INDEX_MEMBERS,
+    "price_archives": PRICE_ARCHIVES,
+    "monitor_history": MONITOR_HISTORY,
 }
 
 # Canonical tables ----------------------------------------------------------

@@ -10,19 +10,15 @@ anything unusable.
 from __future__ import annotations
 
 import datetime
-import io
-import zipfile
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (clean_ticker, member_ticker,
                                         nan_to_null, parse_decimal, utc_day,
                                         written_day)
-from tidemark.schemas import BAR_COLUMNS, PRICE_FILES
+from tidemark.schemas import BAR_COLUMNS
 
 ARCHIVE_COLUMNS = ["row_id", "date", "ticker", *BAR_COLUMNS]
 
@@ -107,45 +103,3 @@ def _utc_midnight(day: str) -> int:
     """Epoch seconds of 00:00 UTC of a yyyy-MM-dd day."""
     d = datetime.date.fromisoformat(day)
     return int(datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc).timestamp())
-
-
-def _archive_member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Open each listed archive and emit the CSV lines of its members."""
-    cols = [f.name for f in PRICE_FILES.fields]
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            frames = []
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                names = [n for n in archive.namelist() if n.lower().endswith(".csv")]
-            except zipfile.BadZipFile:
-                names = []
-            for member in names:
-                raw = pd.read_csv(archive.open(member), dtype=str,
-                                  keep_default_na=False)
-                raw.columns = [c.strip().lower() for c in raw.columns]
-                if "symbol" not in raw.columns and "ticker" in raw.columns:
-                    raw = raw.rename(columns={"ticker": "symbol"})
-                out = pd.DataFrame({c: raw[c] if c in raw.columns else None
-                                    for c in cols[2:]})
-                out.insert(0, "member", member)
-                out.insert(0, "row_id", range(len(out)))
-                frames.append(out)
-            if frames:
-                lines = pd.concat(frames, ignore_index=True)
-                lines["row_id"] = (zlib.crc32(path.encode()) & 0x7FFFF) * 10**12 + lines.index
-                yield lines[cols]
-
-
-def read_archive_files(spark: SparkSession, path_glob: str,
-                       partitions: int | None = None) -> DataFrame:
-    """Lines of zipped per-ticker price CSV files in the ``price_files``
-    layout, one task per archive.
-
-    A ZIP cannot be split, so archives are listed with ``binaryFile`` and
-    spread over tasks; a corrupt archive contributes no lines.
-    """
-    listing = spark.read.format("binaryFile").load(path_glob).select("path", "content")
-    if partitions:
-        listing = listing.repartition(partitions)
-    return listing.mapInPandas(_archive_member_lines, PRICE_FILES)
