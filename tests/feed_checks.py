@@ -7,7 +7,7 @@ import duckdb
 
 FEEDS = ["price_files", "vendor_batches", "broker_bars", "news_articles",
          "news_payloads", "quotes", "trades", "predictions", "model_registry",
-         "index_members"]
+         "index_members", "price_archives", "monitor_history"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -67,6 +67,9 @@ CASES = [
     ("monitoring", "monitor_report", "MONITOR_REPORT_SQL"),
     ("realtime", "latest_quotes", "LATEST_QUOTES_SQL"),
     ("realtime", "market_snapshots", "MARKET_SNAPSHOTS_SQL"),
+    ("monitoring", "monitor_report_history", "MONITOR_REPORT_HISTORY_SQL"),
+    ("evaluation", "backtest_after_costs", "BACKTEST_AFTER_COSTS_SQL"),
+    ("features", "news_event_study", "NEWS_EVENT_STUDY_SQL"),
     ("training", "time_split_cutoff", "TIME_SPLIT_CUTOFF_SQL"),
     ("training", "time_series_folds", "TIME_SERIES_FOLDS_SQL"),
     ("training", "class_weights", "CLASS_WEIGHTS_SQL"),
@@ -75,7 +78,7 @@ CASES = [
 
 ODD_CASES = {"build_stocks", "build_news", "price_cleaning_report", "news_cleaning_report",
              "build_features", "latest_quotes", "market_snapshots", "roc_auc_by_horizon",
-             "alignment_report", "latest_scores"}
+             "alignment_report", "latest_scores", "monitor_report_history", "backtest_after_costs", "news_event_study"}
 
 
 def _run(spark, module, fn, sql, folder):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import metrics
+from tidemark.operators.cleaning import keep_one
 from tidemark.operators.registry import current_models
 from tidemark.schemas import FEATURE_COLUMNS, LABEL_COLUMNS
 
@@ -160,3 +161,16 @@ def monitor_report(health: DataFrame, calibration: DataFrame, drift: DataFrame,
 def latest_report(history: DataFrame) -> DataFrame:
     """The rows of the latest report in a report history."""
     return history.where(F.col("checked_at") == history.agg(F.max("checked_at")).scalar())
+
+
+def report_changes(history: DataFrame) -> DataFrame:
+    """The latest report of a stored history and, per horizon, the status in
+    the last earlier report that has the horizon.
+
+    Of rows stored twice for a time and horizon, the one written last counts.
+    """
+    earlier = Window.partitionBy("horizon").orderBy("checked_at")
+    rows = keep_one(history, ["checked_at", "horizon"], [F.col("entry_id").desc()]).withColumns({
+        "previous_checked_at": F.lag("checked_at").over(earlier), "previous_status": F.lag("status").over(earlier)})
+    return rows.where(F.col("checked_at") == history.agg(F.max("checked_at")).scalar()).drop("entry_id") \
+        .withColumn("status_changed", F.col("status") != F.col("previous_status"))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import backtest
 from tidemark.plans.features import FEATURES_CTE, stored_features
+from tidemark.plans.io import write_and_reload
 from tidemark.plans.scoring import LABELLED_BODY, LABELLED_CTE, labelled_scores
+from tidemark.sources.tables import read_table
 
 
 def _daily_rows(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
@@ -31,6 +33,12 @@ def backtest_summary(spark: SparkSession, data_dir: str, threshold: float = 0.52
     return backtest.backtest_summary(performance_metrics(spark, data_dir, threshold))
 
 
+def backtest_after_costs(spark: SparkSession, data_dir: str, threshold: float = 0.52) -> DataFrame:
+    """Daily strategy returns per horizon net of quoted spreads."""
+    rows = write_and_reload(spark, _daily_rows(spark, data_dir, threshold), "scored-days", global_order=False)
+    return backtest.returns_after_costs(rows, backtest.cost_rates(read_table(spark, data_dir, "quotes")))
+
+
 def walk_forward_windows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return backtest.walk_forward_windows(stored_features(spark, data_dir), n)
 
@@ -66,6 +74,31 @@ SELECT horizon, date,
 FROM portfolio
 WINDOW w AS (PARTITION BY horizon ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+BACKTEST_AFTER_COSTS_SQL = f"""WITH {DAILY_CTE},
+rates AS (
+  SELECT ticker, avg((ask_price - bid_price) / ((ask_price + bid_price) / 2)) / 2 AS rate
+  FROM (SELECT DISTINCT quote_id, ticker, bid_price, ask_price FROM quotes)
+  WHERE bid_price > 0 AND ask_price >= bid_price AND NOT isnan(bid_price) AND NOT isnan(ask_price)
+  GROUP BY ticker),
+days AS (SELECT horizon, date, n_signals, row_number() OVER (PARTITION BY horizon ORDER BY date) AS day FROM portfolio),
+weights AS (
+  SELECT d.horizon, d.day, t.ticker, CASE WHEN r.signal = 1 THEN 1.0 / d.n_signals ELSE 0 END AS weight
+  FROM days d JOIN (SELECT DISTINCT horizon, ticker FROM daily_rows) t ON t.horizon = d.horizon
+  LEFT JOIN daily_rows r ON r.horizon = d.horizon AND r.date = d.date AND r.ticker = t.ticker),
+changes AS (
+  SELECT horizon, day, ticker,
+         abs(weight - coalesce(lag(weight) OVER (PARTITION BY horizon, ticker ORDER BY day), 0)) AS change
+  FROM weights),
+costs AS (
+  SELECT c.horizon, c.day, sum(change) AS turnover,
+         sum(change * coalesce(r.rate, (SELECT avg(rate) FROM rates), 0)) AS cost
+  FROM changes c LEFT JOIN rates r USING (ticker) GROUP BY c.horizon, c.day),
+net AS (
+  SELECT p.horizon, p.date, p.strategy_return AS gross_return, c.turnover, c.cost,
+         p.strategy_return - c.cost AS net_return
+  FROM portfolio p JOIN days d USING (horizon, date) JOIN costs c ON c.horizon = d.horizon AND c.day = d.day)
+SELECT *, exp(sum(ln(1 + net_return)) OVER (PARTITION BY horizon ORDER BY date)) AS net_equity FROM net"""
+
 METRICS_CTE = DAILY_CTE + """,
 long AS (
   SELECT horizon, 'strategy' AS series, date, strategy_return AS r FROM portfolio

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import indicators, sentiment
+from tidemark.operators import events, indicators, sentiment
 from tidemark.plans.datasets import NEWS_CTE, STOCKS_CTE, news_frame, stocks_frame
 from tidemark.plans.io import write_and_reload
 from tidemark.schemas import (FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS,
@@ -111,6 +111,12 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.daily_sentiment(news_frame(spark, data_dir))
 
 
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excess returns from a week before to a month after news."""
+    stocks = write_and_reload(spark, returns_features(spark, data_dir), "returns", global_order=False)
+    return events.event_study(stocks, daily_sentiment(spark, data_dir))
+
+
 def label_balance_of(features: DataFrame) -> DataFrame:
     """Share of UP labels per horizon."""
     long = features.select(F.explode(F.array(*[
@@ -258,3 +264,17 @@ LATEST_FEATURES_SQL = f"""WITH {FEATURES_CTE}
 SELECT ticker, max(date) AS date,
        {", ".join(f'arg_max({c}, CASE WHEN {c} IS NOT NULL THEN date END) AS {c}' for c in FEATURE_COLUMNS)}
 FROM features GROUP BY ticker"""
+
+NEWS_EVENT_STUDY_SQL = f"""WITH {FEATURE_ROWS_CTE},
+excess AS (
+  SELECT date, ticker, return_1d - avg(return_1d) OVER (PARTITION BY date) AS excess,
+         row_number() OVER (PARTITION BY ticker ORDER BY date) AS place FROM feature_rows),
+events AS (
+  SELECT e.ticker, e.place, CASE WHEN round(d.sentiment_mean, 6) > 0 THEN 'positive'
+                                 WHEN round(d.sentiment_mean, 6) < 0 THEN 'negative' ELSE 'neutral' END AS mood
+  FROM excess e JOIN daily d USING (date, ticker) WHERE d.sentiment_mean IS NOT NULL),
+means AS (
+  SELECT v.mood, CAST(x.place - v.place AS INTEGER) AS "offset", count(x.excess) AS events, avg(x.excess) AS mean_excess
+  FROM events v JOIN excess x ON x.ticker = v.ticker AND x.place - v.place BETWEEN -5 AND 21
+  GROUP BY ALL HAVING count(x.excess) > 0)
+SELECT *, sum(mean_excess) OVER (PARTITION BY mood ORDER BY "offset") AS cumulative_excess FROM means"""

@@ -53,6 +53,11 @@ def monitor_report(spark: SparkSession, data_dir: str, checked_at: datetime = CH
     return save_report(spark, report, history, checked_at)
 
 
+def monitor_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored report and how each horizon's status changed."""
+    return monitoring.report_changes(read_table(spark, data_dir, "monitor_history"))
+
+
 # DuckDB statements stating what the jobs above return.
 
 RECENT_CTE = """
@@ -143,3 +148,12 @@ SELECT TIMESTAMP '{CHECK_TIME.isoformat(sep=" ")}' AS checked_at, h.horizon, h.s
        (SELECT max(status) FROM drift) AS drift_status,
        (SELECT coalesce(list_sort(list(feature) FILTER (WHERE drifted)), []) FROM drift) AS drifted_features
 FROM health h LEFT JOIN high_conf c USING (horizon)"""
+
+MONITOR_REPORT_HISTORY_SQL = """WITH kept AS (
+  SELECT * FROM monitor_history QUALIFY row_number() OVER (PARTITION BY checked_at, horizon ORDER BY entry_id DESC) = 1),
+latest AS (SELECT * FROM kept WHERE checked_at = (SELECT max(checked_at) FROM kept)),
+previous AS (
+  SELECT l.horizon, max(k.checked_at) AS previous_checked_at, arg_max(k.status, k.checked_at) AS previous_status
+  FROM latest l JOIN kept k ON k.horizon = l.horizon AND k.checked_at < l.checked_at GROUP BY l.horizon)
+SELECT l.* EXCLUDE (entry_id), previous_checked_at, previous_status, status <> previous_status AS status_changed
+FROM latest l LEFT JOIN previous USING (horizon)"""
