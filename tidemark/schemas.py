@@ -8,55 +8,55 @@ S, D, L, I = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType()
 DT, TS, B = T.DateType(), T.TimestampType(), T.BooleanType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def table_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
 # Raw feeds ---------------------------------------------------------------
 
-PRICE_FILES = _struct(
+PRICE_FILES = table_schema(
     ("row_id", L), ("member", S), ("date", S), ("symbol", S), ("open", S),
     ("high", S), ("low", S), ("close", S), ("volume", S))
 
-VENDOR_BAR = _struct(("ticker", S), ("Open", D), ("High", D), ("Low", D),
+VENDOR_BAR = table_schema(("ticker", S), ("Open", D), ("High", D), ("Low", D),
                      ("Close", D), ("Volume", D))
-VENDOR_BATCHES = _struct(("batch_id", L), ("Date", DT),
+VENDOR_BATCHES = table_schema(("batch_id", L), ("Date", DT),
                          ("bars", T.ArrayType(VENDOR_BAR)))
 
-BROKER_BARS = _struct(
+BROKER_BARS = table_schema(
     ("bar_id", L), ("symbol", S), ("timestamp", TS), ("open", D), ("high", D),
     ("low", D), ("close", D), ("volume", D), ("trade_count", L), ("vwap", D))
 
-NEWS_ARTICLES = _struct(
+NEWS_ARTICLES = table_schema(
     ("ingest_seq", L), ("Date", S), ("Article_title", S), ("Stock_symbol", S),
     ("Url", S), ("Publisher", S), ("Author", S), ("Article", S),
     ("Lsa_summary", S), ("Luhn_summary", S), ("Textrank_summary", S),
     ("Lexrank_summary", S), ("sentiment_score", D))
 
-NEWS_PAYLOADS = _struct(("request_id", L), ("ticker", S),
+NEWS_PAYLOADS = table_schema(("request_id", L), ("ticker", S),
                         ("requested_at", TS), ("body", S))
 
 # JSON layout of one news API response body.
-NEWS_BODY = _struct(
+NEWS_BODY = table_schema(
     ("status", S), ("totalResults", L), ("code", S), ("message", S),
-    ("articles", T.ArrayType(_struct(
-        ("source", _struct(("id", S), ("name", S))),
+    ("articles", T.ArrayType(table_schema(
+        ("source", table_schema(("id", S), ("name", S))),
         ("author", S), ("title", S), ("description", S), ("url", S),
         ("urlToImage", S), ("publishedAt", S), ("content", S)))))
 
-QUOTES = _struct(("quote_id", L), ("ticker", S), ("bid_price", D),
+QUOTES = table_schema(("quote_id", L), ("ticker", S), ("bid_price", D),
                  ("bid_size", D), ("ask_price", D), ("ask_size", D),
                  ("timestamp", TS))
 
-TRADES = _struct(("trade_id", L), ("ticker", S), ("price", D), ("size", D),
+TRADES = table_schema(("trade_id", L), ("ticker", S), ("price", D), ("size", D),
                  ("timestamp", TS), ("exchange", S),
                  ("conditions", T.ArrayType(S)))
 
-PREDICTIONS = _struct(("prediction_id", L), ("date", DT), ("ticker", S),
+PREDICTIONS = table_schema(("prediction_id", L), ("date", DT), ("ticker", S),
                       ("horizon", S), ("model_version", S),
                       ("confidence", D), ("scored_at", TS))
 
-MODEL_REGISTRY = _struct(
+MODEL_REGISTRY = table_schema(
     ("entry_id", L), ("horizon", S), ("version", S), ("model_type", S),
     ("accuracy", D), ("roc_auc", D), ("precision", D), ("recall", D),
     ("f1", D), ("confidence_threshold", D), ("train_rows", L),
@@ -64,12 +64,12 @@ MODEL_REGISTRY = _struct(
     ("test_from", DT), ("test_to", DT), ("trained_at", TS),
     ("model_file", S))
 
-INDEX_MEMBERS = _struct(("Symbol", S), ("Security", S), ("Sector", S),
+INDEX_MEMBERS = table_schema(("Symbol", S), ("Security", S), ("Sector", S),
                         ("Date_added", S))
 
-PRICE_ARCHIVES = _struct(("archive_id", L), ("path", S), ("content", T.BinaryType()))
+PRICE_ARCHIVES = table_schema(("archive_id", L), ("path", S), ("content", T.BinaryType()))
 
-MONITOR_HISTORY = _struct(
+MONITOR_HISTORY = table_schema(
     ("entry_id", L), ("checked_at", TS), ("horizon", S), ("status", S),
     ("rows_evaluated", L), ("current_accuracy", D), ("current_auc", D),
     ("stored_accuracy", D), ("stored_auc", D), ("accuracy_drop", D),
@@ -95,11 +95,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 STOCK_COLUMNS = ["date", "ticker", *BAR_COLUMNS]
-STOCKS = _struct(("date", DT), ("ticker", S), *[(c, D) for c in BAR_COLUMNS])
+STOCKS = table_schema(("date", DT), ("ticker", S), *[(c, D) for c in BAR_COLUMNS])
 
 NEWS_COLUMNS = ["date", "ticker", "title", "article", "publisher", "url",
                 "sentiment_score"]
-NEWS = _struct(("date", DT), ("ticker", S), ("title", S), ("article", S),
+NEWS = table_schema(("date", DT), ("ticker", S), ("title", S), ("article", S),
                ("publisher", S), ("url", S), ("sentiment_score", D))
 
 # Feature vector order of the classifiers.

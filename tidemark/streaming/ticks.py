@@ -48,30 +48,18 @@ def latest_quotes_stream(spark: SparkSession, data_dir: str, output: str | None
 def market_snapshots_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                             checkpoint: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the trade stream over all available files, joining each
-    trigger's per-ticker latest trades to the stored bars' latest bar, and
-    return the held snapshot."""
+    """Run the trade stream over all available files and join the held newest
+    trades to the newest stored bars. Bars are read anew each time, so they are
+    current also when no trade has come in."""
     output = output or scratch_location(spark, "market-snapshots")
-    checkpoint = checkpoint or f"{output}/_checkpoint"
-    bars_location = f"{output}/_latest_bars"
-    stocks = build_stocks_frame(read_table(spark, data_dir, "price_files"),
-                                read_table(spark, data_dir, "vendor_batches"),
-                                read_table(spark, data_dir, "broker_bars"))
-    # The bar side is static: computed once, stored, and read per trigger.
-    realtime.latest_bar_per_ticker(stocks).write.mode("overwrite").parquet(bars_location)
-    bars = spark.read.parquet(bars_location)
     trades = read_stream(spark, data_dir, "trades", max_files_per_trigger)
     latest = realtime.latest_trade_per_ticker(trades)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(realtime.combine_snapshot(batch, bars), output, batch_id + 1, sort=["ticker"])
-
-    _run(latest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    snapshot = read_latest(spark, output, realtime.combine_snapshot(latest_empty(spark, latest), bars).schema)
-    if snapshot.isEmpty():
-        return realtime.combine_snapshot(latest_empty(spark, latest), bars)
-    return snapshot
-
+        write_version(batch, output, batch_id + 1, sort=["ticker"])
 
-def latest_empty(spark: SparkSession, like: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], like.schema)
+    _run(latest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint or f"{output}/_checkpoint")
+    stocks = build_stocks_frame(read_table(spark, data_dir, "price_files"),
+                                read_table(spark, data_dir, "vendor_batches"),
+                                read_table(spark, data_dir, "broker_bars"))
+    return realtime.combine_snapshot(read_latest(spark, output, latest.schema), realtime.latest_bar_per_ticker(stocks))
