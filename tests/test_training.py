@@ -102,10 +102,66 @@ def test_register_and_predict(spark):
     assert entry["version"] == "v5" and entry["model_file"].endswith("target_1d/v5")
     reg = spark.read.schema(MODEL_REGISTRY).parquet(reg_path)
     assert registry.current_models(reg).where("horizon = 'target_1d'").first()["version"] == "v5"
-    signals = jobs.predict_latest(spark, features, reg)
+    signals = jobs.predict_latest(spark, features, jobs.with_saved_models(spark, reg))
     one_day = signals.where("horizon = 'target_1d'").collect()
-    assert len(one_day) == 3 and all(r["signal"] in ("UP", "DOWN", "HOLD") for r in one_day)
-    # A current entry whose model files do not exist gives NO_MODEL.
-    five_day = signals.where("horizon = 'target_5d'").collect()
-    assert len(five_day) == 3 and all(r["signal"] == "NO_MODEL" and r["confidence"] is None
-                                      for r in five_day)
+    assert len(one_day) == 3 and all(r["signal"] in ("UP", "DOWN", "HOLD") and r["model_version"] == "v5" for r in one_day)
+    # Entries whose model files do not exist give NO_MODEL.
+    others = signals.where("horizon != 'target_1d'").collect()
+    assert len(others) == 12 and all(r["signal"] == "NO_MODEL" and r["confidence"] is r["threshold"] is r["model_version"] is None
+                                     for r in others)
+
+
+def test_rows_of_one_label_give_that_label(spark):
+    features = planted(spark, n=60).withColumn("target_1d", F.lit(1)).withColumn("target_5d", F.lit(0))
+    for horizon, expected in (("target_1d", 1.0), ("target_5d", 0.0)):
+        model = training.fit(features, horizon, SMALL_RF)
+        path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+        model.save(path)
+        scored = training.score(PipelineModel.load(path), features, horizon).collect()
+        assert len(scored) == 60 and {(row.label, row.confidence) for row in scored} == {(int(expected), expected)}
+
+
+def test_a_failing_family_does_not_stop_the_others(spark, monkeypatch):
+    fit = training.fit
+
+    def failing(train, label, spec, *args):
+        if spec.family == "xgboost":
+            raise ArithmeticError("made up")
+        return fit(train, label, training.reduced(spec, 0.01), *args)
+
+    monkeypatch.setattr(training, "fit", failing)
+    candidates = jobs.train_candidates(planted(spark), ["target_1d"], effort=0.01)
+    assert [(entry["model_type"], entry["error"], model is None) for entry, model in candidates] == [
+        ("rf", None, False), ("xgboost", "ArithmeticError: made up", True), ("lgbm", None, False)]
+    assert [entry["model_type"] for entry, _ in jobs.winners_of(candidates)] in (["rf"], ["lgbm"])
+
+
+def test_walk_forward_rows_labels_and_returns_are_exact(spark):
+    """Also for a horizon whose training rows have one label only."""
+    features = planted(spark, n=3600).withColumn("target_5d", F.lit(0))
+    found = jobs.walk_forward_scores_of(features, ["target_1d", "target_5d"], n=4, spec=SMALL_RF).collect()
+    rows = sorted((r.date, r.ticker, r.target_1d, r.return_1d) for r in features.collect())
+    dates, expected = sorted({row[0] for row in rows}), set()
+    size = len(dates) // 5
+    for k in range(1, 5):
+        window = dates[len(dates) - (5 - k) * size:][:size]
+        if sum(row[0] < window[0] for row in rows) >= 1000:
+            for ticker in ("T0", "T1", "T2"):
+                mine = [row for row in rows if row[1] == ticker and row[0] in set(window)]
+                for (date, _, label, _), (*_, following) in zip(mine, mine[1:]):
+                    expected |= {("target_1d", k, date, ticker, label, following), ("target_5d", k, date, ticker, 0, following)}
+    assert {(r.horizon, r.window, r.date, r.ticker, r.label, r.next_return) for r in found} == expected and len(found) == len(expected)
+    assert all(r.signal == (r.confidence >= 0.52) for r in found)
+    assert {r.confidence for r in found if r.horizon == "target_5d"} == {0.0}
+
+
+def test_equal_features_stored_apart_give_equal_confidences(spark):
+    features, found = planted(spark), []
+    for order in ("ticker", "return_1d"):
+        path = os.path.join(tempfile.mkdtemp(prefix="features-"), "f")
+        features.repartition(3, order).write.parquet(path)
+        _, scored = jobs.fit_and_score_holdout(spark.read.parquet(path), "target_1d", SMALL_RF)
+        found.append(sorted(map(tuple, scored.collect())))
+    assert found[0] == found[1]
+    _, test = training.time_split(features)
+    assert [row[:3] for row in found[0]] == sorted((r.date, r.ticker, r.target_1d) for r in test.collect())

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ SEED = 42
 FIT_PARTITIONS = 8
 ROWS_PER_FIT_PARTITION = 500_000
 FAMILIES = ("rf", "xgboost", "lgbm")
+# Column of the confidence that a constant model gives.
+CONSTANT = "constant_confidence"
 # MLlib caps tree depth at 30; an unlimited depth maps to it.
 MAX_DEPTH = 30
 
@@ -124,17 +126,6 @@ def feature_scaling(train: DataFrame, columns: list[str] = FEATURE_COLUMNS) -> D
     ).select("x.*")
 
 
-def with_balanced_weight(rows: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
-    """Add the balanced class weight of each row's label. The two weights
-    are per-model scalars computed in one aggregation."""
-    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("up")).first()
-    n, up = counts["n"], counts["up"]
-    down = n - up
-    w_up = n / (2 * up) if up else 0.0
-    w_down = n / (2 * down) if down else 0.0
-    return rows.withColumn(weight_col, F.when(F.col(label) == 1, F.lit(w_up)).otherwise(F.lit(w_down)))
-
-
 # Model families -------------------------------------------------------------
 
 @dataclass
@@ -214,25 +205,36 @@ def sample_settings(family: str, n_iter: int = 15, seed: int = SEED) -> list[Mod
     return random.Random(seed).sample(space, min(n_iter, len(space)))
 
 
+def constant_model(confidence: float) -> PipelineModel:
+    """A model that gives every row the same confidence."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, CAST({confidence} AS DOUBLE) AS {CONSTANT} FROM __THIS__")])
+
+
 def fit(train: DataFrame, label: str, spec: ModelSpec,
         columns: list[str] = FEATURE_COLUMNS) -> PipelineModel:
-    """Assemble, z-score with training mean and sample std, and fit.
+    """Assemble, z-score with training mean and sample std, and fit. Rows of
+    one label only give a constant model of that label.
 
     Bagging and split search depend on which rows share a partition, so the
     rows are first laid out by a hash of their key; equal data and seeds then
     give equal models however the table was stored.
     """
-    partitions = max(FIT_PARTITIONS, -(-train.count() // ROWS_PER_FIT_PARTITION))
+    n, up = train.agg(F.count(F.lit(1)), F.count_if(F.col(label) == 1)).first()
+    if not n:
+        raise ValueError(f"no rows to learn {label} from")
+    if up in (0, n):
+        return constant_model(float(up > 0))
+    partitions = max(FIT_PARTITIONS, -(-n // ROWS_PER_FIT_PARTITION))
     rows = train.withColumn(label, F.col(label).cast("double")) \
-        .repartition(partitions, "date", "ticker").sortWithinPartitions("date", "ticker").persist()
-    weighted, weight = rows, None
+        .repartition(partitions, "date", "ticker").sortWithinPartitions("date", "ticker")
     if spec.balanced:
-        weighted, weight = with_balanced_weight(rows, label), "weight"
+        rows = rows.withColumn("weight", F.when(F.col(label) == 1, n / (2 * up)).otherwise(n / (2 * (n - up))))
+    rows = rows.persist()
     stages = [VectorAssembler(inputCols=columns, outputCol="assembled"),
               StandardScaler(inputCol="assembled", outputCol="scaled", withMean=True, withStd=True),
-              spec.estimator(label, weight)]
+              spec.estimator(label, "weight" if spec.balanced else None)]
     try:
-        return Pipeline(stages=stages).fit(weighted)
+        return Pipeline(stages=stages).fit(rows)
     finally:
         rows.unpersist()
 
@@ -241,7 +243,7 @@ def score(model: PipelineModel, rows: DataFrame, label: str | None = None,
           keep: list[str] | None = None) -> DataFrame:
     """Rows with ``confidence``, the modelled probability of label 1."""
     keep = keep or ["date", "ticker"]
-    out = model.transform(rows).withColumn(
-        "confidence", vector_to_array("probability").getItem(1))
-    cols = [*keep] + ([F.col(label).cast("int").alias("label")] if label else []) + ["confidence"]
-    return out.select(*cols)
+    out = model.transform(rows)
+    confidence = F.col(CONSTANT) if CONSTANT in out.columns else vector_to_array("probability").getItem(1)
+    labels = [F.col(label).cast("int").alias("label")] if label else []
+    return out.select(*keep, *labels, confidence.alias("confidence"))

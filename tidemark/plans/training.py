@@ -14,18 +14,24 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators import backtest, metrics, registry, scores, training
+from tidemark.operators import backtest, metrics, monitoring, registry, scores, training
 from tidemark.plans.features import FEATURES_CTE, latest_features_of, stored_features
 from tidemark.plans.io import write_and_reload
+from tidemark.plans.monitoring import save_report
+from tidemark.plans.scoring import labelled_scores
 from tidemark.schemas import FEATURE_COLUMNS, LABEL_COLUMNS, MODEL_REGISTRY
 from tidemark.session import scratch_location
 from tidemark.sources.tables import path_exists, read_table
 
 log = logging.getLogger(__name__)
 
+# Fits that run at the same time; each is a series of small Spark jobs.
+PARALLEL_FITS = 8
+
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = training.time_split(stored_features(spark, data_dir))
@@ -118,17 +124,17 @@ def tune(features_train: DataFrame, horizon: str, family: str, n_iter: int = 15,
 
 
 def tune_model(spark: SparkSession, data_dir: str, horizon: str = "target_1d",
-               family: str = "lgbm", n_iter: int = 15, effort: float = 1.0) -> DataFrame:
-    """Per sampled setting: its parameters, mean fold AUC and whether it
-    was chosen; the chosen one is refit on all training rows and its
-    holdout AUC reported."""
-    features = stored_features(spark, data_dir)
-    train, test = training.time_split(features)
-    best, results = tune(train, horizon, family, n_iter, effort=effort)
-    model = training.fit(train, horizon, best)
-    holdout = _auc_of(training.score(model, test, horizon))
-    rows = [(family, horizon, i, str(sorted(p.items())), auc, p == best.params,
-             holdout if p == best.params else None) for i, p, auc in results]
+               families=training.FAMILIES, n_iter: int = 15, effort: float = 1.0) -> DataFrame:
+    """Per family and sampled setting: its parameters, mean fold AUC and
+    whether it was chosen; the chosen one is refit on all training rows and
+    its holdout AUC reported."""
+    train, test = training.time_split(stored_features(spark, data_dir))
+    rows = []
+    for family in families:
+        best, results = tune(train, horizon, family, n_iter, effort=effort)
+        holdout = _auc_of(training.score(training.fit(train, horizon, best), test, horizon))
+        rows += [(family, horizon, i, str(sorted(p.items())), auc, p == best.params,
+                  holdout if p == best.params else None) for i, p, auc in results]
     return spark.createDataFrame(rows, "family string, horizon string, setting int, params string, "
                                        "mean_fold_auc double, chosen boolean, holdout_auc double")
 
@@ -157,44 +163,57 @@ def select_best(candidates: list[dict]) -> dict | None:
     return sorted(valid, key=lambda c: (-c["roc_auc"], FAMILY_ORDER[c["model_type"]]))[0]
 
 
-def train_horizon(features: DataFrame, horizon: str, families=training.FAMILIES,
-                  tuned: bool = False, n_iter: int = 15, effort: float = 1.0) -> tuple[list[dict], dict]:
-    """Fit each family for one horizon (tuned or default settings), with
-    holdout metrics. Returns all candidates and the fitted models by family.
-    ``effort`` is the share of trees and boosting rounds to fit."""
+def train_candidates(features: DataFrame, horizons=LABEL_COLUMNS, families=training.FAMILIES, tuned: bool = False,
+                     n_iter: int = 15, effort: float = 1.0, parallelism: int = PARALLEL_FITS) -> list[tuple[dict, object]]:
+    """(holdout metrics, model) of each family for each horizon, tuned or with
+    default settings. Fits share the stored ``features`` and run side by side.
+
+    A family that fails is logged and listed with its error instead of metrics
+    and a model; the others go on. ``effort`` is the share of trees and boosting
+    rounds to fit.
+    """
     train, test = training.time_split(features)
-    split = training.time_split_report(features).first()
-    candidates, models = [], {}
-    for family in families:
-        spec = tune(train, horizon, family, n_iter, effort=effort)[0] if tuned \
-            else training.reduced(training.default_spec(family), effort)
-        model = training.fit(train, horizon, spec)
-        m = holdout_metrics(training.score(model, test, horizon))
-        candidates.append({"horizon": horizon, "model_type": family, **m,
-                           "train_rows": split["train_rows"], "test_rows": split["test_rows"],
-                           "train_from": split["train_from"], "train_to": split["train_to"],
-                           "test_from": split["test_from"], "test_to": split["test_to"]})
-        models[family] = model
-    return candidates, models
+    split = training.time_split_report(features).drop("cutoff").first().asDict()
+
+    def candidate(task: tuple[str, str]) -> tuple[dict, object]:
+        horizon, family = task
+        entry = dict.fromkeys(METRICS) | split | {"horizon": horizon, "model_type": family, "error": None}
+        try:
+            spec = tune(train, horizon, family, n_iter, effort=effort)[0] if tuned \
+                else training.reduced(training.default_spec(family), effort)
+            model = training.fit(train, horizon, spec)
+            return entry | holdout_metrics(training.score(model, test, horizon)), model
+        except Exception as error:
+            log.exception("%s could not be trained for %s", family, horizon)
+            return entry | {"error": f"{type(error).__name__}: {error}"[:1000]}, None
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        return list(pool.map(candidate, [(h, f) for h in horizons for f in families]))
+
+
+def winners_of(candidates: list[tuple[dict, object]]) -> list[tuple[dict, object]]:
+    """The best candidate of each horizon that has one."""
+    found = []
+    for horizon in dict.fromkeys(entry["horizon"] for entry, _ in candidates):
+        best = select_best([entry for entry, _ in candidates if entry["horizon"] == horizon])
+        found += [(entry, model) for entry, model in candidates if entry is best]
+    return found
 
 
 def best_model_per_horizon(spark: SparkSession, data_dir: str, horizons=LABEL_COLUMNS,
                            tuned: bool = False, families=training.FAMILIES, effort: float = 1.0) -> DataFrame:
     """Every family's holdout metrics per horizon and which one wins."""
-    features = stored_features(spark, data_dir)
-    rows = []
-    for h in horizons:
-        candidates, _ = train_horizon(features, h, families, tuned, effort=effort)
-        best = select_best(candidates)
-        rows += [{**c, "selected": best is not None and c["model_type"] == best["model_type"]}
-                 for c in candidates]
-    return spark.createDataFrame(rows, _CANDIDATE_SCHEMA)
+    candidates = train_candidates(stored_features(spark, data_dir), horizons, families, tuned, effort=effort)
+    best = [entry for entry, _ in winners_of(candidates)]
+    return spark.createDataFrame([{**entry, "selected": any(entry is x for x in best)} for entry, _ in candidates],
+                                 _CANDIDATE_SCHEMA)
 
 
+METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "confidence_threshold")
 _CANDIDATE_SCHEMA = ("horizon string, model_type string, accuracy double, precision double, "
                      "recall double, f1 double, roc_auc double, confidence_threshold double, "
                      "train_rows bigint, test_rows bigint, train_from date, train_to date, "
-                     "test_from date, test_to date, selected boolean")
+                     "test_from date, test_to date, selected boolean, error string")
 
 
 def registry_table(spark: SparkSession, data_dir: str, location: str | None) -> str:
@@ -236,136 +255,148 @@ def register_winners(spark: SparkSession, registry_location: str, model_root: st
 
 def train_models(spark: SparkSession, data_dir: str, registry_location: str | None = None,
                  model_root: str | None = None, horizons=LABEL_COLUMNS, tuned: bool = True,
-                 families=training.FAMILIES, effort: float = 1.0) -> DataFrame:
+                 families=training.FAMILIES, n_iter: int = 15, effort: float = 1.0) -> DataFrame:
     """Train, tune (unless ``tuned`` is false), select and register one
     classifier per horizon; returns the new registry entries."""
-    features = stored_features(spark, data_dir)
-    registry_location = registry_table(spark, data_dir, registry_location)
-    model_root = model_root or scratch_location(spark, "models")
-    winners = []
-    for h in horizons:
-        candidates, models = train_horizon(features, h, families, tuned, effort=effort)
-        best = select_best(candidates)
-        if best is not None:
-            winners.append((best, models[best["model_type"]]))
-    return register_winners(spark, registry_location, model_root, winners)
-
-
-def predict_latest(spark: SparkSession, features: DataFrame, registry_df: DataFrame,
-                   only_confident: bool = True) -> DataFrame:
-    """Score each ticker's latest features with every horizon's current
-    model: one row per (ticker, horizon) with signal, confidence and
-    threshold. A horizon without a model, or whose model folder is gone,
-    gives NO_MODEL with null confidence, threshold and star; a model that is
-    there but can't be read fails the job."""
-    from pyspark.ml import PipelineModel
-    latest = latest_features_of(features)
-    current = registry.current_models(registry_df).collect()
-    parts, missing = [], []
-    for entry in current:
-        if not path_exists(spark, entry["model_file"]):
-            log.warning("no model files at %s for %s", entry["model_file"], entry["horizon"])
-            missing.append(entry["horizon"])
-            continue
+    return train_and_register(spark, data_dir, stored_features(spark, data_dir), registry_location, model_root, horizons,
+                              tuned=tuned, families=families, n_iter=n_iter, effort=effort)
+
+
+def train_and_register(spark: SparkSession, data_dir: str, features: DataFrame, registry_location: str | None = None,
+                       model_root: str | None = None, horizons=LABEL_COLUMNS, **settings) -> DataFrame:
+    """New registry entries of the models trained on ``features``."""
+    winners = winners_of(train_candidates(features, horizons, **settings))
+    return register_winners(spark, registry_table(spark, data_dir, registry_location),
+                            model_root or scratch_location(spark, "models"), winners)
+
+
+def current_scores(spark: SparkSession, rows: DataFrame, entries: DataFrame, with_label: bool = False) -> DataFrame:
+    """(date, ticker, horizon, model_version, confidence) of ``rows`` by every
+    horizon's current model among the registry ``entries``, with the label of
+    the horizon if asked for. A model that can't be loaded fails the job."""
+    labels = "label int, " if with_label else ""
+    scored = spark.createDataFrame([], f"date date, ticker string, {labels}confidence double, horizon string, model_version string")
+    for entry in registry.current_models(entries).collect():  # one per horizon
         model = PipelineModel.load(entry["model_file"])
-        parts.append(training.score(model, latest, keep=["ticker", "date"]).select(
-            "ticker", "date", F.lit(entry["horizon"]).alias("horizon"),
-            F.lit(entry["version"]).alias("model_version"), "confidence"))
-    known = {e["horizon"] for e in current}
-    missing += [h for h in LABEL_COLUMNS if h not in known]
-    if missing:
-        parts.append(latest.select(
-            "ticker", "date", F.explode(F.array(*[F.lit(h) for h in missing])).alias("horizon"),
-            F.lit(None).cast("string").alias("model_version"), F.lit(0.0).alias("confidence")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return scores.classify(union, registry_df, only_confident).select(
-        "ticker", "date", "horizon", "signal", "confidence", "threshold", "starred")
-
-
-def predict_signals(spark: SparkSession, data_dir: str, registry_location: str | None = None,
-                    only_confident: bool = True) -> DataFrame:
-    """Score the latest features of every ticker with the current models of
-    the registry at ``registry_location`` (the data folder's registry by
-    default)."""
+        scored = scored.unionByName(training.score(model, rows, entry["horizon"] if with_label else None).withColumns(
+            {"horizon": F.lit(entry["horizon"]), "model_version": F.lit(entry["version"])}))
+    return scored
+
+
+def with_saved_models(spark: SparkSession, entries: DataFrame) -> DataFrame:
+    """The current registry entries whose model files exist."""
+    current = registry.current_models(entries)
+    saved = [row["entry_id"] for row in current.select("entry_id", "model_file").collect() if path_exists(spark, row["model_file"])]
+    return current.where(F.col("entry_id").isin(saved))
+
+
+def predict_latest(spark: SparkSession, features: DataFrame, entries: DataFrame, only_confident: bool = True) -> DataFrame:
+    """Score each ticker's latest features with every horizon's current model:
+    one row per ticker and horizon. A horizon without an entry gives NO_MODEL
+    with null model_version, confidence and threshold."""
+    latest = latest_features_of(features)
+    everyone = latest.select("ticker", "date", F.explode(F.array(*map(F.lit, LABEL_COLUMNS))).alias("horizon"))
+    scored = current_scores(spark, latest, entries)
+    signals = scores.classify(scored, entries, only_confident).drop("date", "starred") \
+        .join(scored.select("horizon", "model_version").distinct(), "horizon")
+    return everyone.join(signals, ["ticker", "horizon"], "left").select(
+        "ticker", "horizon", "date", "model_version", F.coalesce("signal", F.lit("NO_MODEL")).alias("signal"),
+        "confidence", "threshold")
+
+
+def predict_signals(spark: SparkSession, data_dir: str, registry_location: str | None = None, model_root: str | None = None,
+                    only_confident: bool = True, families=training.FAMILIES, effort: float = 1.0) -> DataFrame:
+    """Train, choose and register a model per horizon, then score the latest
+    features of every ticker with the models of the registry."""
+    registry_location = registry_table(spark, data_dir, registry_location)
     features = stored_features(spark, data_dir)
-    reg = (spark.read.schema(MODEL_REGISTRY).parquet(registry_location) if registry_location
-           else read_table(spark, data_dir, "model_registry"))
-    return predict_latest(spark, features, reg, only_confident)
+    new = train_and_register(spark, data_dir, features, registry_location, model_root, families=families, effort=effort)
+    stored = spark.read.schema(MODEL_REGISTRY).parquet(registry_location)
+    return predict_latest(spark, features, stored.join(new.select("entry_id"), "entry_id", "left_semi"), only_confident)
+
+
+WALK_FORWARD = ("horizon string, window int, date date, ticker string, label int, confidence double, signal int, "
+                "next_return double")
 
 
-def walk_forward_scores_of(features: DataFrame, horizon: str, n: int = 10, threshold: float = 0.52,
-                           spec: training.ModelSpec | None = None) -> DataFrame:
-    """Refit ``spec`` (the balanced boosted default) on each non-skipped
-    window's training rows and score its test rows, with the next row's
-    return within the window's test rows."""
-    spec = spec or training.default_spec("lgbm")
+def walk_forward_scores_of(features: DataFrame, horizons=LABEL_COLUMNS, n: int = 10, threshold: float = 0.52,
+                           spec: training.ModelSpec | None = None, parallelism: int = PARALLEL_FITS) -> DataFrame:
+    """Per horizon, refit ``spec`` (the balanced boosted default) on each
+    non-skipped window's training rows and score its test rows, with the next
+    row's return within the window's test rows.
+
+    The fits share the stored ``features``, run side by side and store their
+    scores, so that neither models nor a long plan pile up.
+    """
+    spark, spec = features.sparkSession, spec or training.default_spec("lgbm")
     windows = backtest.walk_forward_windows(features, n).where(~F.col("skipped")).collect()
-    parts = []
-    for win in windows:
-        train = features.where(F.col("date") < win["test_from"])
-        test = features.where((F.col("date") >= win["test_from"]) & (F.col("date") <= win["test_to"]))
-        model = training.fit(train, horizon, spec)
-        scored = training.score(model, test, horizon, keep=["date", "ticker", "return_1d"])
-        parts.append(scored.withColumn("window", F.lit(win["window"])))
-    if not parts:
-        return features.sparkSession.createDataFrame(
-            [], "window int, date date, ticker string, label int, confidence double, "
-                "signal int, next_return double")
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    w = Window.partitionBy("window", "ticker").orderBy("date")
-    return (union.withColumn("next_return", F.lead("return_1d").over(w))
-            .where(F.col("next_return").isNotNull())
-            .select("window", "date", "ticker", "label", "confidence",
-                    (F.col("confidence") >= threshold).cast("int").alias("signal"), "next_return"))
+    location = scratch_location(spark, "walk-forward")
+
+    def refit(task: tuple) -> str:
+        window, horizon = task
+        day = F.col("date")
+        model = training.fit(features.where(day < window["test_from"]), horizon, spec)
+        test = features.where(day.between(window["test_from"], window["test_to"]))
+        following = Window.partitionBy("ticker").orderBy("date")
+        path = f"{location}/{horizon}-{window['window']}"
+        training.score(model, test, horizon, keep=["date", "ticker", "return_1d"]) \
+            .withColumn("next_return", F.lead("return_1d").over(following)).where("next_return is not null") \
+            .select(F.lit(horizon).alias("horizon"), F.lit(window["window"]).alias("window"), "date", "ticker", "label",
+                    "confidence", (F.col("confidence") >= threshold).cast("int").alias("signal"), "next_return").write.parquet(path)
+        return path
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        paths = list(pool.map(refit, [(window, horizon) for window in reversed(windows) for horizon in horizons]))
+    return spark.read.schema(WALK_FORWARD).parquet(*paths) if paths else spark.createDataFrame([], WALK_FORWARD)
 
 
 def walk_forward_scores(spark: SparkSession, data_dir: str, horizon: str = "target_1d",
                         n: int = 10, threshold: float = 0.52, effort: float = 1.0) -> DataFrame:
+    """Walk-forward scores of one horizon."""
+    return walk_forward_scores_small(spark, data_dir, [horizon], n, threshold, effort).drop("horizon")
+
+
+def walk_forward_scores_small(spark: SparkSession, data_dir: str, horizons=LABEL_COLUMNS, n: int = 10,
+                              threshold: float = 0.52, effort: float = 1.0) -> DataFrame:
+    """Walk-forward scores of several horizons."""
     spec = training.reduced(training.default_spec("lgbm"), effort)
-    return walk_forward_scores_of(stored_features(spark, data_dir), horizon, n, threshold, spec)
+    return walk_forward_scores_of(stored_features(spark, data_dir), horizons, n, threshold, spec)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, horizons=LABEL_COLUMNS, n: int = 10,
                           threshold: float = 0.52, effort: float = 1.0) -> DataFrame:
     """Walk-forward refits per horizon, daily strategy and benchmark
     returns, and the side-by-side summary."""
-    features = stored_features(spark, data_dir)
-    spec = training.reduced(training.default_spec("lgbm"), effort)
-    parts = [write_and_reload(spark, walk_forward_scores_of(features, h, n, threshold, spec)
-                              .withColumn("horizon", F.lit(h)), f"walk-forward-{h}") for h in horizons]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    portfolio = backtest.daily_portfolio(union)
+    portfolio = backtest.daily_portfolio(walk_forward_scores_small(spark, data_dir, horizons, n, threshold, effort))
     return backtest.backtest_summary(backtest.performance_metrics(backtest.long_returns(portfolio)))
 
 
-def monitor_models(spark: SparkSession, data_dir: str, registry_location: str | None = None,
-                   history: str | None = None, fix: bool = False,
-                   checked_at: datetime | None = None) -> DataFrame:
-    """Check every horizon's current model on recent logged scores, detect
-    feature drift, append the report to its history, and with ``fix``
-    retrain the degraded horizons into the registry at ``registry_location``,
-    which ``fix`` needs. Returns the report."""
-    if fix and registry_location is None:
-        raise ValueError("fix needs a registry_location to register the new models in")
-    from tidemark.operators import monitoring
-    from tidemark.plans.monitoring import CHECK_TIME, save_report
-    from tidemark.plans.scoring import labelled_scores
-    reg = (spark.read.schema(MODEL_REGISTRY).parquet(registry_location) if registry_location
-           else read_table(spark, data_dir, "model_registry"))
-    labelled = labelled_scores(spark, data_dir)
+def monitor_models(spark: SparkSession, data_dir: str, registry_location: str | None = None, history: str | None = None,
+                   fix: bool = False, checked_at: datetime | None = None, lookback_days: int = monitoring.LOOKBACK_DAYS,
+                   effort: float = 1.0) -> DataFrame:
+    """Score the recent rows with each horizon's current model, compare health
+    and hit rate with the stored holdout metrics, detect feature drift and
+    append the report to its history. With ``fix``, degraded horizons are
+    retrained, untuned, into the registry. Returns the report.
+
+    Without a registry of saved models, one is trained first. Without
+    ``checked_at`` the report carries the current time.
+    """
+    features = stored_features(spark, data_dir)
+    if registry_location is None:
+        registry_location = registry_table(spark, data_dir, None)
+        train_and_register(spark, data_dir, features, registry_location, effort=effort)
+    entries = with_saved_models(spark, spark.read.schema(MODEL_REGISTRY).parquet(registry_location))
+    recent = monitoring.recent_rows(features, lookback_days)
+    scored = write_and_reload(spark, current_scores(spark, recent, entries, with_label=True), "recent-scores", global_order=False)
+    checked_at = checked_at or datetime.now(UTC)
     report = monitoring.monitor_report(
-        monitoring.model_health(labelled, reg), monitoring.high_confidence_accuracy(labelled, reg),
-        monitoring.feature_drift(stored_features(spark, data_dir)), checked_at or CHECK_TIME)
-    history = history or scratch_location(spark, "monitor-history")
-    latest = save_report(spark, report, history, checked_at or CHECK_TIME)
-    if fix:
-        retrain_degraded(spark, data_dir, registry_table(spark, data_dir, registry_location))
+        monitoring.model_health(scored, entries, lookback_days), monitoring.high_confidence_accuracy(scored, entries, lookback_days),
+        monitoring.feature_drift(features, lookback_days), checked_at)
+    latest = save_report(spark, report, history or scratch_location(spark, "monitor-history"), checked_at)
+    degraded = [row["horizon"] for row in latest.where("status = 'DEGRADED'").collect()] if fix else []
+    if degraded:
+        train_and_register(spark, data_dir, features, registry_location, horizons=degraded, effort=effort)
     return latest
 
 
@@ -373,8 +404,6 @@ def retrain_degraded(spark: SparkSession, data_dir: str, registry_location: str
                      model_root: str | None = None, effort: float = 1.0) -> DataFrame:
     """Retrain, untuned, only the horizons whose current model is DEGRADED
     on recent logged scores, and register the new winners."""
-    from tidemark.operators import monitoring
-    from tidemark.plans.scoring import labelled_scores
     registry_location = registry_table(spark, data_dir, registry_location)
     reg = spark.read.schema(MODEL_REGISTRY).parquet(registry_location)
     health = monitoring.model_health(labelled_scores(spark, data_dir), reg)
