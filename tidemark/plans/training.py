@@ -18,7 +18,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators import backtest, metrics, monitoring, registry, scores, training
+from tidemark.operators import backtest, metrics, monitoring, news_model, registry, scores, training
+from tidemark.plans.datasets import news_frame
 from tidemark.plans.features import FEATURES_CTE, latest_features_of, stored_features
 from tidemark.plans.io import write_and_reload
 from tidemark.plans.monitoring import save_report
@@ -413,6 +414,16 @@ def retrain_degraded(spark: SparkSession, data_dir: str, registry_location: str
     return train_models(spark, data_dir, registry_location, model_root, degraded, tuned=False, effort=effort)
 
 
+def score_news_sentiment(spark: SparkSession, data_dir: str, model_location: str | None = None) -> DataFrame:
+    """Learn sentiment from scored news, save the model at ``model_location``
+    and score all news with the saved model."""
+    news = write_and_reload(spark, news_frame(spark, data_dir), "news", global_order=False)
+    model_location = model_location or f"{scratch_location(spark, 'models')}/news_sentiment"
+    earlier, _ = news_model.split_scored(news)
+    news_model.fit_sentiment(earlier).write().overwrite().save(model_location)
+    return news_model.score_sentiment(PipelineModel.load(model_location), news)
+
+
 # DuckDB statements stating what the jobs above return.
 
 _CAL = """
