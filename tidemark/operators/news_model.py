@@ -13,7 +13,7 @@ from tidemark.operators.training import time_split
 HASHED_WORDS = 1 << 16
 #: Words in fewer training articles say nothing about later ones.
 MIN_ARTICLES = 3
-RIDGE = 0.01
+RIDGE = 0.001
 
 
 def split_scored(news: DataFrame) -> tuple[DataFrame, DataFrame]:
