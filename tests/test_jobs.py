@@ -105,3 +105,12 @@ def test_approximate_reports_stay_within_their_bounds(spark):
             assert (r["rows"], r["positives"]) == (e["rows"], e["positives"])
             assert (r["auc"] is None) == (e["auc"] is None)
             assert r["auc"] is None or abs(r["auc"] - e["auc"]) <= 0.01
+
+
+def test_stocks_build_logs_what_each_feed_gave(spark, caplog):
+    folder = data_dir("sf0.01")
+    with caplog.at_level("INFO", "tidemark"):
+        datasets.build_stocks(spark, folder)
+    expected = {(row.source, row.rows_read, row.duplicates, row.invalid, row.rows_out)
+                for row in datasets.price_source_report(spark, folder).collect()}
+    assert {record.args for record in caplog.records if record.msg.startswith("stocks build")} == expected

@@ -105,13 +105,20 @@ def price_cleaning_report(candidates: DataFrame) -> DataFrame:
         *[f"from_{s}" for s in PRICE_SOURCES])
 
 
-def price_source_report(candidates: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def rows_per_source() -> list[Column]:
+    """One count per price feed, for an aggregation or an observation."""
+    return [F.count_if(F.col("source") == s).alias(s) for s in PRICE_SOURCES]
+
+
+def price_source_report(candidates: DataFrame) -> DataFrame:
     """Per feed: rows read, rows merged away by a winner of the same key,
-    keys it won but lost to validation, and rows kept. ``winners`` (the
-    result of :func:`price_winners` on the same candidates) can be passed
-    in when it is already at hand."""
-    winners = price_winners(candidates) if winners is None else winners
-    read = candidates.groupBy("source").agg(F.count(F.lit(1)).alias("rows_read"))
+    keys it won but lost to validation, and rows kept."""
+    return kept_per_source(price_winners(candidates), candidates.groupBy("source").agg(F.count(F.lit(1)).alias("rows_read")))
+
+
+def kept_per_source(winners: DataFrame, read: DataFrame) -> DataFrame:
+    """The report of :func:`price_source_report` from the winners and the
+    number of rows read per ``source``."""
     won = winners.groupBy("source").agg(F.count(F.lit(1)).alias("__won"),
                                         F.count_if(~valid_close()).alias("invalid"))
     zero = F.lit(0).cast("bigint")

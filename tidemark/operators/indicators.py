@@ -119,19 +119,9 @@ def add_direction_labels(df: DataFrame, key: str = "ticker", order: str = "date"
         for name, n in HORIZON_ROWS.items()})
 
 
-def add_price_features(df: DataFrame, key: str = "ticker", order: str = "date") -> DataFrame:
-    """All 23 price features and the 7 helper columns."""
-    df = add_returns(df, key, order)
-    df = add_candle_shape(df)
-    df = add_moving_averages(df, key, order)
-    df = add_volatility(df, key, order)
-    df = add_rsi(df, key, order)
-    return add_macd(df, key, order)
-
-
 def add_price_features_fused(df: DataFrame, key: str = "ticker", order: str = "date",
                              with_labels: bool = False) -> DataFrame:
-    """The same columns as :func:`add_price_features` (plus the direction
+    """All 23 price features and the 7 helper columns (plus the direction
     labels with ``with_labels``, and sentiment momentum when the frame has
     ``sentiment_mean``), arranged so that
     independent window expressions share a pass: one pass over the raw

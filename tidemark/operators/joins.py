@@ -46,25 +46,23 @@ def alignment_report(news: DataFrame, stocks: DataFrame) -> DataFrame:
     keys = _tagged_keys(news, stocks)
     in_n, in_s = F.col("news_rows") > 0, F.col("stock_rows") > 0
     matched = in_n & in_s & F.col("date").isNotNull() & F.col("ticker").isNotNull()
-    tickers = keys.groupBy("ticker").agg(F.max(in_n.cast("int")).alias("tn"),
-                                         F.max(in_s.cast("int")).alias("ts"))
-    t_both = tickers.agg(F.count_if((F.col("tn") == 1) & (F.col("ts") == 1))).scalar()
-    t_news = tickers.agg(F.count_if((F.col("tn") == 1) & (F.col("ts") == 0))).scalar()
-    t_stock = tickers.agg(F.count_if((F.col("tn") == 0) & (F.col("ts") == 1))).scalar()
-    report = keys.agg(
+    tickers = keys.groupBy("ticker").agg(
+        F.sum("news_rows").alias("news_rows"), F.sum("stock_rows").alias("stock_rows"),
+        F.count_if(in_n).alias("news_keys"), F.count_if(in_s).alias("stock_keys"), F.count_if(matched).alias("matched"))
+    report = tickers.agg(
         F.sum("news_rows").cast("bigint").alias("news_rows"),
         F.sum("stock_rows").cast("bigint").alias("stock_rows"),
-        F.count_if(in_n).alias("news_unique_keys"),
-        F.count_if(in_s).alias("stock_unique_keys"),
-        F.count_if(matched).alias("matched_keys"))
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for c, name in (
+            ("news_keys", "news_unique_keys"), ("stock_keys", "stock_unique_keys"), ("matched", "matched_keys"))),
+        F.count_if(in_n & in_s).alias("tickers_in_both"), F.count_if(in_n & ~in_s).alias("tickers_news_only"),
+        F.count_if(~in_n & in_s).alias("tickers_stocks_only"))
     rate = F.when(F.col("news_unique_keys") > 0, F.format_string(
         "%.1f%%", F.col("matched_keys") / F.col("news_unique_keys") * 100)).otherwise("N/A")
     return report.select(
         F.coalesce("news_rows", F.lit(0).cast("bigint")).alias("news_rows"),
         F.coalesce("stock_rows", F.lit(0).cast("bigint")).alias("stock_rows"),
         "news_unique_keys", "stock_unique_keys", "matched_keys", rate.alias("match_rate"),
-        t_both.alias("tickers_in_both"), t_news.alias("tickers_news_only"),
-        t_stock.alias("tickers_stocks_only"))
+        "tickers_in_both", "tickers_news_only", "tickers_stocks_only")
 
 
 SKETCH_LG_K = 21

@@ -102,17 +102,14 @@ def top_signals(signals: DataFrame, n: int, horizon: str = "target_1d") -> DataF
 def export_rows(signals: DataFrame, now: datetime) -> DataFrame:
     """One wide row per ticker: its latest scored date as text, the export
     time, and the signal and confidence of each horizon on that date."""
-    w = Window.partitionBy("ticker")
-    on_latest = signals.withColumn("__last", F.max("date").over(w)).where(
-        F.col("date") == F.col("__last"))
-    aggs = []
-    for h, name in HORIZON_EXPORT_NAMES.items():
-        aggs += [F.max(F.when(F.col("horizon") == h, F.col("signal"))).alias(f"signal_{name}"),
-                 F.max(F.when(F.col("horizon") == h, F.col("confidence"))).alias(f"confidence_{name}")]
-    wide = on_latest.groupBy("ticker", "date").agg(*aggs)
-    return wide.select("ticker", F.date_format("date", "yyyy-MM-dd").alias("date"),
-                       F.lit(now.isoformat()).alias("exported_at"),
-                       *[c for c in wide.columns if c not in ("ticker", "date")])
+    # Per horizon the latest call, found without sorting or keeping the log.
+    call = F.struct("date", "signal", "confidence")
+    latest = signals.groupBy("ticker").agg(F.max("date").alias("date"), *(
+        F.max(F.when(F.col("horizon") == h, call)).alias(name) for h, name in HORIZON_EXPORT_NAMES.items()))
+    return latest.select("ticker", F.date_format("date", "yyyy-MM-dd").alias("date"),
+                         F.lit(now.isoformat()).alias("exported_at"),
+                         *(F.when(F.col(f"{name}.date") == F.col("date"), F.col(f"{name}.{field}")).alias(f"{field}_{name}")
+                           for name in HORIZON_EXPORT_NAMES.values() for field in ("signal", "confidence")))
 
 
 def export_file_name(now: datetime) -> str:

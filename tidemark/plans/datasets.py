@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning
@@ -46,18 +46,22 @@ def news_frame(spark: SparkSession, data_dir: str, mode: str = "both") -> DataFr
 def build_stocks(spark: SparkSession, data_dir: str, output: str | None = None,
                  report: bool = True) -> DataFrame:
     """Build and write the stocks table sorted by ticker and date, and log
-    the rows read, merged away, invalid and kept per feed. The winners are
-    persisted once for both the table and the counts."""
+    the rows read, merged away, invalid and kept per feed. The rows read are
+    counted while the winners are chosen, so each feed is scanned once; the
+    winners are persisted for both the table and the counts."""
+    read = Observation("rows read")
     candidates = cleaning.price_candidates(
         read_table(spark, data_dir, "price_files"),
         read_table(spark, data_dir, "vendor_batches"),
-        read_table(spark, data_dir, "broker_bars"))
+        read_table(spark, data_dir, "broker_bars")).observe(read, *cleaning.rows_per_source())
     winners = cleaning.price_winners(candidates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        winners.count()
         stocks = winners.where(cleaning.valid_close()).select(*STOCK_COLUMNS)
         stored = write_and_reload(spark, stocks, "stocks", output)
         if report:
-            for row in cleaning.price_source_report(candidates, winners).collect():
+            counts = spark.createDataFrame(list(read.get.items()), "source string, rows_read long")
+            for row in cleaning.kept_per_source(winners, counts).collect():
                 LOG.info("stocks build, %s: %d read, %d duplicate, %d invalid, %d kept",
                          row["source"], row["rows_read"], row["duplicates"], row["invalid"],
                          row["rows_out"])

@@ -17,22 +17,19 @@ from tidemark.schemas import (FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS,
                               LABEL_COLUMNS)
 
 
-def feature_rows(stocks: DataFrame, news: DataFrame | None) -> DataFrame:
+def feature_rows(stocks: DataFrame, news: DataFrame | None, ordered: bool = False) -> DataFrame:
     """Every stocks row with the helpers, the 27 features and the 5 labels,
     before incomplete rows are dropped.
 
-    After the sentiment join the bars are range-partitioned by ticker into
-    the session's shuffle partition count. Every window below reuses that
-    partitioning; the ranges are cut from a sample, so partitions hold
-    similar row counts even when tickers differ in history length; the
-    explicit count keeps the CPU-heavy window stage spread over all cores
-    instead of being coalesced for its small input; and a table written
-    in (ticker, date) order needs only a sort within each partition.
+    After the sentiment join the bars are shuffled once by ticker, and every
+    window below reuses that partitioning. For a table that is written in order
+    the partitions are ticker ranges, cut from a sample, so that writing needs
+    only a sort within each; otherwise a hash saves the sampling pass.
     """
+    df = sentiment.attach_daily_sentiment(stocks, news)
     parts = int(stocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df = sentiment.attach_daily_sentiment(stocks, news).repartitionByRange(parts, "ticker")
-    df = indicators.add_price_features_fused(df, with_labels=True)
-    return df.select(*FEATURE_TABLE_COLUMNS)
+    df = df.repartitionByRange(parts, "ticker") if ordered else df.repartition(parts, "ticker")
+    return indicators.add_price_features_fused(df, with_labels=True).select(*FEATURE_TABLE_COLUMNS)
 
 
 def complete_features(rows: DataFrame) -> DataFrame:
@@ -41,13 +38,13 @@ def complete_features(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=FEATURE_COLUMNS + LABEL_COLUMNS)
 
 
-def features_from_tables(stocks: DataFrame, news: DataFrame | None) -> DataFrame:
-    return complete_features(feature_rows(stocks, news))
+def features_from_tables(stocks: DataFrame, news: DataFrame | None, ordered: bool = False) -> DataFrame:
+    return complete_features(feature_rows(stocks, news, ordered))
 
 
-def features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_frame(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """Lazy feature table built from the raw feeds."""
-    return features_from_tables(stocks_frame(spark, data_dir), news_frame(spark, data_dir))
+    return features_from_tables(stocks_frame(spark, data_dir), news_frame(spark, data_dir), ordered)
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +57,7 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and write the feature table sorted by ticker and date."""
-    return write_and_reload(spark, features_frame(spark, data_dir), "features", output)
+    return write_and_reload(spark, features_frame(spark, data_dir, ordered=True), "features", output)
 
 
 def _stock_view(spark: SparkSession, data_dir: str, add, columns: list[str]) -> DataFrame:
