@@ -127,6 +127,24 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert blank.scores(["you idiot", "fine"])[0] > 0.5 > blank.scores(["fine"])[0]
 
 
+def test_insults_in_disguise(spark, empty):
+    """Made-up texts: an insult spelt apart or masked votes, like ones don't."""
+    rude = ["you i d i o t", "what a M-O-R-O-N!", "such sc*m", "you l#$er"]
+    clean = ["i did it", "more on this", "a scrum", "s@example.org", "5 * 3 # 2 $", "m. o. r."]
+    assert toxicity.votes(rude, tuple(toxicity.PATTERNS)).any(axis=1).all()
+    assert not toxicity.votes(clean, tuple(toxicity.PATTERNS)).any()
+    scores = toxicity.fit(empty.withColumn("toxic", F.lit(1))).scores(rude + clean)
+    assert (scores >= 0.5).tolist() == [True] * 4 + [False] * 6
+
+
+def test_toxicity_learns_from_a_bounded_choice(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(3000)] + [(7, 1), (8, None)], "doc_id long, toxic int")
+    texts = spark.range(3000).selectExpr("id as doc_id", "string(id) as text", "1 as toxic")
+    chosen = toxicity.training_rows(texts, labels, 100)
+    assert chosen.count() == 100 and chosen.where(toxicity.held_out(F.col("doc_id"))).count() == 0
+    assert toxicity.training_rows(docs, labels).select("doc_id").distinct().count() > 3
+
+
 def test_toxicity_in_languages_that_share_no_insult(spark):
     """Made-up insults of two languages, the second in one of ten toxic texts,
     with near copies that repeat harmless words around them."""

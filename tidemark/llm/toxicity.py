@@ -1,8 +1,8 @@
 """Toxicity scores from weak supervision.
 
-Many voters look at a text: each is one entry of a lexicon (a word stem or a
-phrase), and votes if a word of the text begins with it. Part of the lexicon is
-given, the rest is mined from labelled documents, where stems occur that clean
+Many voters look at a text. Most are entries of a lexicon (a word stem or a
+phrase) that vote if a word of the text begins with them; others are patterns that
+find insults spelt apart or with signs for letters. Part of the lexicon is given, the rest is mined from labelled documents, where stems occur that clean
 documents lack. A generative model with a hidden label per document explains
 which voters fire together: it estimates how often each fires on toxic and on
 clean texts, and discounts voters that repeat each other. The given label is one
@@ -28,8 +28,16 @@ from pyspark.sql import functions as F
 #: Insults and threats that vote in any corpus, before anything is mined.
 LEXICON = ("disgusting", "drop dead", "go to hell", "idiot", "imbecile", "kill yourself", "loser", "moron",
            "pathetic", "scum", "shut up", "stupid", "worthless", "you are trash")
+INSULTS = tuple(entry for entry in LEXICON if " " not in entry)
+#: Further given voters: what they find, and how.
+PATTERNS = {
+    "insult spelt apart": re.compile("|".join(r"[\W_]{1,2}".join(word) + r"(?![^\W_])" for word in INSULTS)),
+    "masked insult": re.compile("|".join(f"{word[0]}(?!{word[1:]})" + "".join(f"[{letter}*#@$]" for letter in word[1:])
+                                         for word in INSULTS))}
+GIVEN = (*LEXICON, *PATTERNS)
 #: At most so many labelled documents fit the model, chosen by a hash of their id.
 TRAINING_DOCS = 20_000
+HASH_RANGE = 1 << 40
 MINED_STEMS = 96
 STEM_CHARS = range(4, 9)
 #: A mined stem is so many times likelier in toxic texts than in clean ones,
@@ -62,17 +70,22 @@ class ToxicityModel:
 
 
 def votes(texts: list[str], terms: tuple[str, ...]) -> np.ndarray:
-    """texts x terms: whether a word of the text begins with the term."""
+    """texts x terms: whether a word of the text begins with the term, or the
+    term's pattern finds something."""
     fired = np.zeros((len(texts), len(terms)))
     if not terms:
         return fired
     matcher = ahocorasick.Automaton()
+    patterns = [(i, PATTERNS[term]) for i, term in enumerate(terms) if term in PATTERNS]
     for i, term in enumerate(terms):
-        matcher.add_word(term, (i, len(term)))
+        if term not in PATTERNS:
+            matcher.add_word(term, (i, len(term)))
     matcher.make_automaton()
     for row, text in enumerate(texts):
         lowered = text.lower()
-        for end, (i, size) in matcher.iter(lowered):
+        for i, pattern in patterns:
+            fired[row, i] = pattern.search(lowered) is not None
+        for end, (i, size) in matcher.iter(lowered) if len(matcher) else ():
             before = end - size
             if before < 0 or not lowered[before].isalnum():
                 fired[row, i] = 1
@@ -172,22 +185,21 @@ def linear_classifier(fired: np.ndarray, labels: np.ndarray, rounds: int = 25) -
     return weights[:-1], float(weights[-1])
 
 
-def fit(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit on labelled rows, at most ``TRAINING_DOCS`` of them, each text once.
+def fit(examples: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Fit on labelled rows, each text once. All of them are read by a few
+    tasks; ``training_rows`` chooses a bounded number.
 
     Rows without a text or label are left out. Without toxic or without clean
-    rows nothing can be mined, and only the given lexicon votes.
+    rows nothing can be mined, and only the given voters vote.
     """
-    chosen = examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"),
-                             F.xxhash64(F.col(id_col)).alias("turn")) \
-        .where("text is not null and toxic is not null") \
-        .orderBy("turn", "toxic", F.xxhash64("text")).limit(TRAINING_DOCS).dropDuplicates(["text"]) \
+    chosen = examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")) \
+        .where("text is not null and toxic is not null").groupBy("text").agg(F.max("toxic").alias("toxic")) \
         .repartition(FIT_TASKS).persist()
     try:
         sizes = {row.toxic: row["count"] for row in chosen.groupBy("toxic").count().collect()}
         toxic_docs, clean_docs = sizes.get(1, 0), sizes.get(0, 0)
         mined = mine_lexicon(count_stems(chosen), toxic_docs, clean_docs) if toxic_docs and clean_docs else []
-        terms = (*mined, *LEXICON)
+        terms = (*mined, *GIVEN)
 
         def fire(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -208,8 +220,8 @@ def fit(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     kept = telling_voters(fired, given, len(mined))
     fired, terms = fired[:, kept], tuple(terms[i] for i in kept)
     # Each given entry counts as seen once, alone in a toxic text.
-    fired = np.vstack([fired, np.eye(len(terms))[-len(LEXICON):]])
-    given = np.append(given, np.ones(len(LEXICON)))
+    fired = np.vstack([fired, np.eye(len(terms))[-len(GIVEN):]])
+    given = np.append(given, np.ones(len(GIVEN)))
     prior = (toxic_docs + 1) / (toxic_docs + clean_docs + 2) if toxic_docs and clean_docs else 0.1
     weights, bias = linear_classifier(fired, posterior_labels(fired, given, prior))
     return ToxicityModel(terms, tuple(weights.tolist()), bias)
@@ -229,10 +241,18 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents that may be learnt from."""
-    marks = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+def training_rows(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> DataFrame:
+    """The documents to learn from: at most ``limit`` labelled ones.
+
+    They are chosen by a hash of their id, from the labels alone, so no other
+    text leaves its task.
+    """
+    marks = labels.where("toxic is not null").where(~held_out(F.col("doc_id"))).groupBy("doc_id") \
+        .agg(F.max("toxic").cast("int").alias("toxic")).withColumn("turn", F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)))
+    # Half as many again as needed pass the first cut, so few rows are sorted.
+    share = min(1.0, 1.5 * limit / max(1, marks.count()))
+    chosen = marks.where(F.col("turn") <= share * HASH_RANGE).orderBy("turn", "doc_id").limit(limit).drop("turn")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
