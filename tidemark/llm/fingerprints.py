@@ -5,7 +5,7 @@ pieces, which are lines or, where those are long, parts of them: every digest is
 exclusive or of its digests and of their check hashes. Subtracting the tables of
 two versions leaves only what differs, and peeling cells that hold a single
 digest recovers the differing digests one by one. If a table is too small for
-the difference, the texts are compared again with larger ones. Everything is a
+the difference, the digests are compared again with larger ones. Everything is a
 SQL expression, so it runs inside Spark's own engine.
 """
 
@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 #: Cells of the fingerprint; a third of them for each of a digest's places.
 CELLS = 24
-#: Larger tables split the digests into groups of about so many; cells per group
-#: of each further attempt.
-GROUP_DIGESTS = 12
-RETRY_CELLS = (48, 96, 192)
-ROUNDS = 12
+#: Texts with more digests are compared in groups of about so many a text; cells
+#: per group of each attempt.
+GROUP_DIGESTS = 4
+GROUP_CELLS = (18, 36, 72)
+ROUNDS = 4
+#: Bits of a digest that choose its cell in each third of a table, and those
+#: above that choose its group.
+PLACE_BITS = 15
 #: Lines and sentences of more characters are split further.
 LONG = 80
 SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
@@ -55,40 +58,61 @@ def paragraph_digests(text: Column) -> Column:
     pieces = split_long(pieces, lambda group: F.when(F.contains(F.trim(group), F.lit(" ")), F.array(group))
                         .otherwise(content_parts(group, "", PIECE_CHARS)))
     pieces = F.filter(F.transform(pieces, lambda piece: F.trim(piece)), lambda piece: piece != "")
-    return F.array_sort(F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece))))
+    return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
-def cells_sql(digests: str, cells: int, seed: int) -> str:
+def place_sql(digest: str, part: int, third: int) -> str:
+    """A digest's cell in one third of a table."""
+    return f"(shiftrightunsigned({digest}, {part * PLACE_BITS}) & {(1 << PLACE_BITS) - 1}) % {third}"
+
+
+def cells_sql(digests: str, cells: int) -> str:
     """The table of an array of digests, as a SQL expression."""
     third = cells // 3
-    here = f"pmod(xxhash64({seed}, c div {third}, k), {third}) = c % {third}"
-    return f"""transform(sequence(0, {cells - 1}), c -> aggregate(filter({digests}, k -> {here}),
+    parts = (f"""transform(sequence(0, {third - 1}), c -> aggregate(filter({digests}, k -> {place_sql('k', part, third)} = c),
         named_struct('n', 0L, 'digest', 0L, 'check', 0L),
-        (a, k) -> named_struct('n', a.n + 1L, 'digest', a.digest ^ k, 'check', a.check ^ xxhash64('check', k))))"""
+        (a, k) -> named_struct('n', a.n + 1L, 'digest', a.digest ^ k, 'check', a.check ^ xxhash64(k))))""" for part in range(3))
+    return f"concat({', '.join(parts)})"
 
 
-def difference_sql(left: str, right: str, cells: int, seed: int) -> str:
+def difference_sql(left: str, right: str, cells: int) -> str:
     """How many digests two arrays don't share: their tables are subtracted and
     peeled. Null if cells remain that hold several digests."""
     third = cells // 3
-    subtracted = f"""zip_with({cells_sql(left, cells, seed)}, {cells_sql(right, cells, seed)}, (x, y) ->
-        named_struct('n', x.n - y.n, 'digest', x.digest ^ y.digest, 'check', x.check ^ y.check))"""
-    single = """array_distinct(transform(filter(s.cells, x -> abs(x.n) = 1 and x.check = xxhash64('check', x.digest)),
-        x -> named_struct('n', x.n, 'digest', x.digest)))"""
-    peeled = f"""transform(s.cells, (x, i) -> aggregate(
-        filter(p, y -> pmod(xxhash64({seed}, i div {third}, y.digest), {third}) = i % {third}), x,
-        (a, y) -> named_struct('n', a.n - y.n, 'digest', a.digest ^ y.digest,
-                               'check', a.check ^ xxhash64('check', y.digest))))"""
+    subtracted = f"""zip_with({cells_sql(left, cells)}, {cells_sql(right, cells)}, (x, y) ->
+        named_struct('digest', x.digest ^ y.digest, 'check', x.check ^ y.check))"""
+    places = ", ".join(f"{part * third} + {place_sql('k', part, third)}" for part in range(3))
+    # A cell whose check fits its digest holds that digest alone.
+    single = f"""transform(array_distinct(transform(
+        filter(s.cells, x -> x.digest != 0 and x.check = xxhash64(x.digest)), x -> x.digest)),
+        k -> named_struct('digest', k, 'check', xxhash64(k), 'places', array({places})))"""
+    peeled = """transform(s.cells, (x, i) -> aggregate(filter(p, y -> array_contains(y.places, i)), x,
+        (a, y) -> named_struct('digest', a.digest ^ y.digest, 'check', a.check ^ y.check)))"""
     # A one-element array binds the round's single digests to a name.
     step = f"""transform(array({single}), p -> if(size(p) = 0, s, named_struct('cells', {peeled},
         'found', s.found + size(p))))[0]"""
     return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {subtracted}, 'found', 0), (s, r) -> {step},
-        s -> if(exists(s.cells, x -> x.n != 0 or x.digest != 0), null, s.found))"""
+        s -> if(exists(s.cells, x -> x.digest != 0), null, s.found))"""
+
+
+def groups_sql(left: str, right: str) -> str:
+    """Both arrays in groups of about ``GROUP_DIGESTS`` digests, as structs of a
+    and b. They are split twice, so no digest is looked at once per group."""
+    side = f"cast(ceil(sqrt((size({left}) + size({right})) / {2 * GROUP_DIGESTS})) as int)"
+    key = f"shiftrightunsigned(k, {3 * PLACE_BITS})"
+
+    def split(a: str, b: str, key: str, name: str) -> str:
+        return f"""transform(sequence(0, side - 1), {name} -> named_struct(
+            'a', filter({a}, k -> {key} % side = {name}), 'b', filter({b}, k -> {key} % side = {name})))"""
+
+    # A one-element array binds the number of parts to a name.
+    within = split("u.a", "u.b", f"({key} div side)", "h")
+    return f"transform(array({side}), side -> flatten(transform({split(left, right, key, 'g')}, u -> {within})))[0]"
 
 
 def fingerprint(digests: str) -> Column:
     """The table of the digest column as hex text, 34 digits a cell."""
-    return F.expr(f"""array_join(transform({cells_sql(digests, CELLS, 0)},
+    return F.expr(f"""array_join(transform({cells_sql(digests, CELLS)},
         x -> concat(lpad(hex(x.n % 256), 2, '0'), lpad(hex(x.digest), 16, '0'), lpad(hex(x.check), 16, '0'))), '')""")
 
 
@@ -96,20 +120,14 @@ def likeness(left: str, right: str) -> Column:
     """Share of digests that two digest columns have in common, from 0 to 1;
     1 for two texts without paragraphs.
 
-    The fingerprints are tried first. Larger tables work in groups of digests,
-    so long texts cost in proportion to their length. Should the largest fail
-    too, the group's digests are compared directly.
+    Texts of few digests are compared by their fingerprints. Longer ones work in
+    groups of digests, so they cost in proportion to their length. If peeling
+    fails, larger tables are tried, and should the largest fail too, the digests
+    are compared directly.
     """
-    groups = f"greatest(1, (size({left}) + size({right})) div {2 * GROUP_DIGESTS})"
-
-    def part(digests: str) -> str:
-        return f"filter({digests}, k -> pmod(k, {groups}) = g)"
-
-    tries = ", ".join(difference_sql("v.a", "v.b", cells, seed) for seed, cells in enumerate(RETRY_CELLS, start=1))
     direct = "size(array_except(v.a, v.b)) + size(array_except(v.b, v.a))"
-    grouped = f"""aggregate(transform(transform(sequence(0, {groups} - 1),
-        g -> named_struct('a', {part(left)}, 'b', {part(right)})), v -> coalesce({tries}, {direct})), 0, (a, n) -> a + n)"""
-    fits = f"abs(size({left}) - size({right})) <= {CELLS}"
-    differing = f"coalesce(if({fits}, {difference_sql(left, right, CELLS, 0)}, null), {grouped})"
+    tries = ", ".join(difference_sql("v.a", "v.b", cells) for cells in GROUP_CELLS)
+    grouped = f"aggregate(transform({groups_sql(left, right)}, v -> coalesce({tries}, {direct})), 0, (a, n) -> a + n)"
     total = f"(size({left}) + size({right}))"
+    differing = f"coalesce(if({total} <= {CELLS}, {difference_sql(left, right, CELLS)}, null), {grouped})"
     return F.expr(f"if({total} = 0, 1D, 1D - {differing} / {total})")
