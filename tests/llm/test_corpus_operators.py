@@ -229,6 +229,13 @@ def test_licences_in_other_spelling(spark):
     assert {r.doc_id: r.license for r in licenses.find_licenses(spark, frame).collect()} == {1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_other_text_before_a_licence_counts(spark):
+    """Made-up Chinese lines and a copyright line before the licence."""
+    rows = [(1, "\u8fd9\u662f\n\u6587\u672c\n(c) 2020 Someone\n"), (2, " * \n\n-- (c) 2020 Someone\n")]
+    frame = spark.createDataFrame([(i, text + KNOWN_LICENSES["MIT"]) for i, text in rows], "doc_id long, text string")
+    assert {r.doc_id: r.license for r in licenses.find_licenses(spark, frame).collect()} == {1: None, 2: "MIT"}
+
+
 def test_full_texts_of_long_licences(spark):
     names = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"]
     frame = spark.createDataFrame([(i, "Copyright 2020 Someone\n" + KNOWN_LICENSES[name].replace("sublicens", "sub-licens").upper()) for i, name in enumerate(names)],

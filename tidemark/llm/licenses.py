@@ -19,7 +19,7 @@ EQUIVALENTS = {"licence": "license", "licences": "licenses", "licenced": "licens
                "sub licensing": "sublicensing", "sub licensable": "sublicensable", "authorisation": "authorization",
                "favour": "favor", "non infringement": "noninfringement", "copyright holder": "copyright owner",
                "copyright holders": "copyright owners", "merchantibility": "merchantability"}
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)\s*\d{4}|©|all rights reserved)[^\n]*$"
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)\s*\d{4}|©|all rights reserved)[^\n]*$"
 
 
 def canonical(text: Column) -> Column:
