@@ -184,6 +184,48 @@ def test_ngram_model_uses_two_words_of_context(spark):
     assert score[ids[-2]] > score[ids[-1]] + 0.5
 
 
+def discounted(counts: Counter) -> tuple[dict, dict]:
+    """Chance of each (context, word) and back-off weight of each context."""
+    kinds = Counter(min(n, 4) for n in counts.values())
+    ratio = kinds[1] / max(1, kinds[1] + 2 * kinds[2])
+    cut = {i: min(max(i - (i + 1) * ratio * kinds[i + 1] / kinds[i] if kinds[i] else 0.75, 0.1), i - 0.05) for i in (1, 2, 3)}
+    total, weight = Counter(), Counter()
+    for (context, _), n in counts.items():
+        total[context] += n
+        weight[context] += cut[min(n, 3)]
+    return ({key: (n - cut[min(n, 3)]) / total[key[0]] for key, n in counts.items()},
+            {context: weight[context] / total[context] for context in total})
+
+
+@pytest.mark.parametrize("part_tokens", [10**6, 60])
+def test_ngram_scores_equal_a_plain_triple_model(spark, monkeypatch, part_tokens):
+    """Also where common words are split into parts."""
+    monkeypatch.setattr(ngram, "PART_TOKENS", part_tokens)
+    rng = random.Random(5)
+    texts = {i: [f"w{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.randrange(30))] + ["\n"] for i in range(150)}
+    words, pairs, triples = Counter(), Counter(), Counter()
+    for i, tokens in texts.items():
+        if zlib.crc32(str(i).encode()) % 5 != 1:
+            words.update(tokens)
+            pairs.update(zip(["\n"] + tokens, tokens))
+            triples.update(((a, b), c) for a, b, c in zip(["\n"] + tokens, tokens, tokens[1:]))
+    (pair, after_word), (triple, after_pair) = discounted(pairs), discounted(triples)
+    total = sum(words.values()) + 0.5 * (len(words) + 1)
+
+    def score(tokens: list[str]) -> float:
+        result, before = 0.0, [None, "\n"]
+        for word in tokens:
+            chance = pair.get((before[1], word), 0) + after_word.get(before[1], 1) * (words[word] + 0.5) / total
+            if before[0]:
+                chance = triple.get((tuple(before), word), 0) + after_pair.get(tuple(before), 1) * chance
+            result, before = result + math.log10(chance), [before[1], word]
+        return result
+
+    frame = spark.createDataFrame([(i, " ".join(tokens[:-1])) for i, tokens in texts.items()], "doc_id long, text string")
+    for row in ngram.score_texts(spark, frame).collect():
+        assert row.score == pytest.approx(score(texts[row.doc_id]), abs=0.002 * row.n_tokens), row.doc_id
+
+
 def test_trie_answers_equal_counts():
     rng = np.random.default_rng(4)
     rows = Counter(map(tuple, rng.integers(9, size=(300, 3)).tolist()))
@@ -194,7 +236,8 @@ def test_trie_answers_equal_counts():
     pair_counts = np.array([sum(n for r, n in rows.items() if r[:2] == p) for p in pairs])
     triples = sorted(rows)
     trie = ngram.Trie(np.array(words, np.uint64), fan, np.array([b for _, b in pairs], np.uint32), pair_counts, pair_fan,
-                      np.array([r[2] for r in triples], np.uint32), np.array([rows[r] for r in triples]))
+                      np.array([r[2] for r in triples], np.uint32), np.array([rows[r] for r in triples]),
+                      (np.empty(0, np.uint64), np.empty(0, np.int64)))
     every = np.arange(9)
     codes = trie.ask(np.append(every, 50).astype(np.uint64), np.full(10, 9), np.tile(every, 10), np.full(90, 9), np.tile(every, 90))
     _, chance, pair_backoff, triple_chance = codes

@@ -6,7 +6,7 @@ Each chunk asks every shard of the model about the distinct words, pairs and
 triples it holds and sends its training counts along; a shard adds up the counts
 of all chunks, builds its part of the trie from them, and answers. So the model
 grows with the corpus, no task holds more than a shard of it, and no text is
-shuffled.
+shuffled. The successors of very common words are dealt out over several shards.
 
 A shard's trie has three levels in one memory-mapped file: words, their
 successors, and the successors of those pairs, each as a monotone Elias-Fano
@@ -21,34 +21,78 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import store
 
-CHUNK_TOKENS = 1_000_000
-SHARD_TOKENS = 3_000_000
+CHUNK_TOKENS = 3_000_000
+SHARD_TOKENS = 1_500_000
+#: A word with more training tokens is split, by the word after it, into parts of
+#: about so many. Part i of a word has the word's hash plus i times a constant.
+PART_TOKENS = SHARD_TOKENS // 4
+PART_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: So many common words travel as 16-bit codes, other words as 32-bit hashes.
+SHORT_CODES = 65_535
 #: Probabilities are stored as 16-bit codes of their logarithm; 0 is none.
-STEPS_PER_DECADE = 3000
+STEPS_PER_DECADE = 1000
 #: Stands for the end of a text and the context of its first word; no token
 #: can be white space.
 END = b"\n"
-CHUNK = ("chunk string, doc_ids array<long>, held_out array<boolean>, sizes array<int>, words binary, tokens binary, "
-         "train_tokens long")
+CHUNK = ("chunk string, doc_ids array<long>, held_out array<boolean>, sizes array<int>, words binary, tokens binary")
 #: What a chunk asks a shard: its words, pairs and triples, with their training
 #: counts and numbers of successors.
-QUESTIONS = ("words", "counts", "fan", "successors", "pair_counts", "pair_fan", "thirds", "triple_counts")
+QUESTIONS = {"words": np.uint64, "counts": np.int32, "fan": np.int32, "successors": None, "pair_counts": np.int32,
+             "pair_fan": np.int32, "thirds": None, "triple_counts": np.int32}
 #: Codes of a shard's answer.
 ANSWERS = ("backoff", "chance", "pair_backoff", "triple_chance")
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """The array compressed, with the first bytes of all values first, then the
+    second ones and so on: the upper bytes of small numbers take no room."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def stretch(data: bytes, kind: type) -> np.ndarray:
+    """The array that was squeezed."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+class WordCodes:
+    """Arrays of 32-bit word hashes in short form. The common words only decide
+    how short it is; every word comes back as it was."""
+
+    def __init__(self, common: np.ndarray):
+        self.common = common
+        self.order = np.argsort(common)
+
+    def squeeze(self, words: np.ndarray) -> bytes:
+        codes = np.zeros(len(words), np.uint16)
+        if len(self.common):
+            place = self.order[np.minimum(np.searchsorted(self.common, words, sorter=self.order), len(self.common) - 1)]
+            codes = np.where(self.common[place] == words, place + 1, 0).astype(np.uint16)
+        short = squeeze(codes)
+        return len(short).to_bytes(4, "little") + short + words[codes == 0].tobytes()
+
+    def stretch(self, data: bytes) -> np.ndarray:
+        end = 4 + int.from_bytes(data[:4], "little")
+        codes = stretch(data[4:end], np.uint16)
+        words = np.append(np.uint32(0), self.common)[codes]
+        words[codes == 0] = np.frombuffer(data[end:], np.uint32)
+        return words
+
+
 class EliasFano:
     """An ascending sequence of 64-bit integers: low bits in an array, high
     bits as unary gaps in a bitmap."""
@@ -113,6 +157,15 @@ def picked(codes: np.ndarray, places: np.ndarray, missing: int) -> np.ndarray:
     return found
 
 
+def looked_up(words: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: int) -> np.ndarray:
+    """The value of each word's key; ``missing`` for words not among the
+    ascending keys."""
+    if not len(keys):
+        return np.full(len(words), missing)
+    place = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+    return np.where(keys[place] == words, values[place], missing)
+
+
 class Level:
     """Successors of the nodes of the level above, from (node, word) rows and
     their counts, with each node's back-off weight.
@@ -121,7 +174,9 @@ class Level:
     so the sequence ascends; the pointers lead to a node's range and its offset.
     """
 
-    def __init__(self, nodes: int, node: np.ndarray, word: np.ndarray, count: np.ndarray):
+    def __init__(self, nodes: int, node: np.ndarray, word: np.ndarray, count: np.ndarray, least: np.ndarray | int = 0):
+        """``least`` is a lower bound of each node's total, for nodes that have
+        only a part of their successors here."""
         # Shards are large: long arrays are changed in place or dropped early.
         keys = node.astype(np.uint64)
         keys <<= np.uint64(32)
@@ -138,7 +193,7 @@ class Level:
         ratio = kinds[1] / max(1.0, kinds[1] + 2 * kinds[2])
         discount = np.array([0.0] + [np.clip(i - (i + 1) * ratio * kinds[i + 1] / kinds[i] if kinds[i] else 0.75,
                                              0.1, i - 0.05) for i in (1, 2, 3)])[np.minimum(count, 3)]
-        total = np.bincount(node, count, nodes)
+        total = np.maximum(np.bincount(node, count, nodes), least)
         self.chance = encode((count - discount) / total[node])
         self.backoff = encode(np.where(total > 0, np.bincount(node, discount, nodes) / np.maximum(total, 1), 1))
         del count, discount, total
@@ -164,15 +219,19 @@ class Level:
 class Trie:
     """One shard, from words with ``fan`` successors each, and those pairs with
     ``pair_fan`` successors each. Rows may repeat; those without a count are not
-    learnt."""
+    learnt. ``split`` has the parts of split words, ascending, and their words'
+    totals."""
 
     def __init__(self, words: np.ndarray, fan: np.ndarray, successors: np.ndarray, pair_counts: np.ndarray,
-                 pair_fan: np.ndarray, thirds: np.ndarray, triple_counts: np.ndarray):
+                 pair_fan: np.ndarray, thirds: np.ndarray, triple_counts: np.ndarray,
+                 split: tuple[np.ndarray, np.ndarray]):
         learnt = pair_counts > 0
         row = np.repeat(np.arange(len(words)), fan)[learnt]
-        self.words = EliasFano(np.unique(words[np.bincount(row, minlength=len(words)) > 0]))
+        known = np.unique(words[np.bincount(row, minlength=len(words)) > 0])
+        self.words = EliasFano(known)
         node = self.words.find(words)
-        self.pairs = Level(self.words.size, node[row], successors[learnt], pair_counts[learnt])
+        self.pairs = Level(self.words.size, node[row], successors[learnt], pair_counts[learnt],
+                           looked_up(known, *split, 0))
         pair, learnt = self.pairs.find(node, fan, successors), triple_counts > 0
         self.triples = Level(self.pairs.successors.size, np.repeat(pair, pair_fan)[learnt], thirds[learnt],
                              triple_counts[learnt])
@@ -214,14 +273,12 @@ def chunks(docs: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         def done() -> pa.RecordBatch:
             words = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
-            train = sum(size for size, out in zip(sizes, held) if not out)
             row = {"chunk": uuid.uuid4().hex, "doc_ids": ids, "held_out": held, "sizes": sizes,
-                   "words": words.tobytes(), "tokens": np.array(tokens, np.int32).tobytes(), "train_tokens": train}
+                   "words": squeeze(words), "tokens": squeeze(np.array(tokens, np.int32))}
             return pa.RecordBatch.from_pylist([row], schema)
 
         schema = pa.schema([("chunk", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
-                            ("sizes", pa.list_(pa.int32())), ("words", pa.binary()), ("tokens", pa.binary()),
-                            ("train_tokens", pa.int64())])
+                            ("sizes", pa.list_(pa.int32())), ("words", pa.binary()), ("tokens", pa.binary())])
         places, ids, held, sizes, tokens = {END: 0}, [], [], [], []
         for batch in batches:
             for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
@@ -240,60 +297,113 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(build, CHUNK)
 
 
+class Model(NamedTuple):
+    """What all chunks and shards must know of the whole corpus."""
+    shards: int
+    codes: WordCodes
+    #: Hashes of the split words, ascending, their training counts and numbers of parts.
+    common: np.ndarray
+    counts: np.ndarray
+    parts: np.ndarray
+
+    def split(self) -> tuple[np.ndarray, np.ndarray]:
+        """The parts of all split words, ascending, and their words' counts."""
+        word = np.repeat(np.arange(len(self.common)), self.parts)
+        part = np.arange(len(word)) - (np.cumsum(self.parts) - self.parts)[word]
+        keys = self.common[word] + part.astype(np.uint64) * PART_STEP
+        order = np.argsort(keys)
+        return keys[order], self.counts[word][order]
+
+
 class Chunk:
-    """A chunk's distinct words, pairs and triples, in the order of the shards.
+    """A chunk's distinct words, pairs and triples. Words, in one or more parts,
+    are in the order of their shards, pairs in that of their first words, and
+    triples in that of their pairs.
 
     The first word of a text has no triple: what comes before it is the same for
     all texts, so its pair says as much."""
 
-    def __init__(self, row: dict, shards: int):
-        words = np.frombuffer(row["words"], np.uint64)
-        order = np.argsort(words % np.uint64(shards), kind="stable")
+    def __init__(self, row: dict, model: Model):
+        words = stretch(row["words"], np.uint64)
+        self.short = (words >> np.uint64(32)).astype(np.uint32)
+        self.tokens = stretch(row["tokens"], np.int32)
+        self.before = np.concatenate([[0], self.tokens[:-1]])
+        self.parts = looked_up(words, model.common, model.parts, 1)
+        first = np.cumsum(self.parts) - self.parts
+        word = np.repeat(np.arange(len(words)), self.parts)
+        part = np.arange(len(word)) - first[word]
+        keys = words[word] + part.astype(np.uint64) * PART_STEP
+        order = np.argsort(keys % np.uint64(model.shards), kind="stable")
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
-        self.words = words[order]
-        self.tokens = rank[np.frombuffer(row["tokens"], np.int32)]
-        self.before = np.concatenate([rank[:1], self.tokens[:-1]])
-        self.pairs, self.pair_of = self.distinct(self.before, self.tokens)
+        self.keys, self.word_of, self.leads = keys[order], word[order], part[order] == 0
+        self.shard_of = (self.keys % np.uint64(model.shards)).astype(np.int64)
+        self.pairs, self.pair_of = self.distinct(
+            rank[first[self.before] + self.short[self.tokens] % self.parts[self.before]], self.tokens)
         self.sizes = np.array(row["sizes"])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.later = np.delete(np.arange(len(self.tokens)), self.starts)
         self.triples, self.triple_of = self.distinct(self.pair_of[self.later - 1], self.tokens[self.later])
         self.learnt = np.repeat(~np.array(row["held_out"], bool), self.sizes)
-        self.shard_of = (self.words % np.uint64(shards)).astype(np.int64)
-
 
     def distinct(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ascending keys of the (context, word) rows, and each row's place there."""
-        keys, place = np.unique(context.astype(np.int64) * len(self.words) + word, return_inverse=True)
+        keys, place = np.unique(context.astype(np.int64) * len(self.short) + word, return_inverse=True)
         return keys, place.astype(np.int32)
 
 
-def questions(table: DataFrame, shards: int) -> DataFrame:
+def word_counts(table: DataFrame) -> DataFrame:
+    """Training count of every word, by its hash."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, tokens = stretch(row["words"], np.uint64), stretch(row["tokens"], np.int32)
+                counts = np.bincount(tokens[np.repeat(~np.array(row["held_out"], bool), row["sizes"])], minlength=len(words))
+                learnt = counts > 0
+                yield pa.RecordBatch.from_arrays([pa.array(words[learnt].view(np.int64)), pa.array(counts[learnt])],
+                                                 names=["word", "n"])
+
+    return table.select("words", "tokens", "sizes", "held_out").mapInArrow(count, "word long, n long") \
+        .groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def common_codes(table: DataFrame) -> WordCodes:
+    """Short codes for the most frequent words of some chunk."""
+    row = table.select("words", "tokens").first()
+    if row is None:
+        return WordCodes(np.empty(0, np.uint32))
+    order = np.argsort(-np.bincount(stretch(row["tokens"], np.int32)), kind="stable")[:SHORT_CODES]
+    hashes = (stretch(row["words"], np.uint64)[order] >> np.uint64(32)).astype(np.uint32)
+    return WordCodes(hashes[np.sort(np.unique(hashes, return_index=True)[1])])
+
+
+def questions(table: DataFrame, model: Model) -> DataFrame:
     """One row per chunk and shard: words with training counts and number of
     successors, then the successors with theirs, then the successors of those
     pairs."""
     schema = pa.schema([("shard", pa.int64()), ("chunk", pa.string())] + [(name, pa.binary()) for name in QUESTIONS])
 
     def asked(row: dict) -> Iterator[pa.RecordBatch]:
-        chunk = Chunk(row, shards)
-        n_words, n_pairs = len(chunk.words), len(chunk.pairs)
-        short = (chunk.words >> np.uint64(32)).astype(np.uint32)
-        count = np.bincount(chunk.tokens[chunk.learnt], minlength=n_words).astype(np.int32)
+        chunk = Chunk(row, model)
+        n_words, n_pairs = len(chunk.short), len(chunk.pairs)
+        count = np.bincount(chunk.tokens[chunk.learnt], minlength=n_words)
+        count = np.where(chunk.leads, count[chunk.word_of], 0).astype(np.int32)
         pair_count = np.bincount(chunk.pair_of[chunk.learnt], minlength=n_pairs).astype(np.int32)
         triple_count = np.bincount(chunk.triple_of[chunk.learnt[chunk.later]], minlength=len(chunk.triples)).astype(np.int32)
-        fan = np.bincount(chunk.pairs // n_words, minlength=n_words).astype(np.int32)
+        fan = np.bincount(chunk.pairs // n_words, minlength=len(chunk.keys)).astype(np.int32)
         pair_fan = np.bincount(chunk.triples // n_words, minlength=n_pairs).astype(np.int32)
-        successor, third = short[chunk.pairs % n_words], short[chunk.triples % n_words]
+        successor, third = chunk.short[chunk.pairs % n_words], chunk.short[chunk.triples % n_words]
         pair_start, triple_start = np.append(0, np.cumsum(fan)), np.append(0, np.cumsum(pair_fan))
         for shard in np.unique(chunk.shard_of):
             a, b = np.searchsorted(chunk.shard_of, [shard, shard + 1])
             c, d = pair_start[[a, b]]
             e, f = triple_start[[c, d]]
-            parts = (chunk.words[a:b], count[a:b], fan[a:b], successor[c:d], pair_count[c:d], pair_fan[c:d], third[e:f],
+            parts = (chunk.keys[a:b], count[a:b], fan[a:b], successor[c:d], pair_count[c:d], pair_fan[c:d], third[e:f],
                      triple_count[e:f])
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([row["chunk"]])]
-                                             + [pa.array([x.tobytes()], pa.binary()) for x in parts], schema=schema)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([shard], pa.int64()), pa.array([row["chunk"]])]
+                + [pa.array([squeeze(x) if kind else model.codes.squeeze(x)], pa.binary())
+                   for x, kind in zip(parts, QUESTIONS.values())], schema=schema)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -304,36 +414,34 @@ def questions(table: DataFrame, shards: int) -> DataFrame:
         ask, "shard long, chunk string, " + ", ".join(f"{name} binary" for name in QUESTIONS))
 
 
-def answer(asked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's answers to all chunks, and its number of distinct words."""
-    chunk_names, sizes, parts = [], [], {name: [] for name in QUESTIONS}
-    for batch in asked:
-        shard = batch.column("shard")[0].as_py()
-        chunk_names += batch.column("chunk").to_pylist()
-        sizes += [len(x.as_buffer()) // 8 for x in batch.column("words")]
-        for name in QUESTIONS:
-            parts[name] += [x.as_buffer() for x in batch.column(name)]
-
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(parts.pop(name)), kind)
-
-    words, counts, fan = joined("words", np.uint64), joined("counts", np.int32), joined("fan", np.int32)
-    successors, pair_counts = joined("successors", np.uint32), joined("pair_counts", np.int32)
-    pair_fan, thirds, triple_counts = joined("pair_fan", np.int32), joined("thirds", np.uint32), joined("triple_counts", np.int32)
-    del batch
-    known, place = np.unique(words, return_inverse=True)
-    totals = np.bincount(place, counts, len(known)).astype(np.int64)
-    trie = Trie(words, fan, successors, pair_counts, pair_fan, thirds, triple_counts)
-    distinct, a, c, e = int((totals > 0).sum()), 0, 0, 0
-    for chunk, size in zip(chunk_names, sizes):
-        b = a + size
-        d = c + int(fan[a:b].sum())
-        f = e + int(pair_fan[c:d].sum())
-        codes = trie.ask(words[a:b], fan[a:b], successors[c:d], pair_fan[c:d], thirds[e:f])
-        yield pa.RecordBatch.from_pydict({
-            "shard": [shard], "chunk": [chunk], "counts": [totals[place[a:b]].tobytes()],
-            **{name: [x.tobytes()] for name, x in zip(ANSWERS, codes)}, "distinct": [distinct]})
-        a, c, e = b, d, f
+def answers(asked: DataFrame, model: Model) -> DataFrame:
+    """Each shard's answers to all chunks. The questions stay compressed until
+    the trie is built and then are answered one by one."""
+    def read(row: dict, name: str) -> np.ndarray:
+        kind = QUESTIONS[name]
+        return stretch(row[name], kind) if kind else model.codes.stretch(row[name])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+
+        def joined(name: str) -> np.ndarray:
+            return np.concatenate([read(row, name) for row in rows])
+
+        words = joined("words")
+        known, place = np.unique(words, return_inverse=True)
+        totals = np.bincount(place, joined("counts"), len(known)).astype(np.int64)
+        trie = Trie(words, *(joined(name) for name in list(QUESTIONS)[2:]), model.split())
+        del words, place
+        for row in rows:
+            words, fan, successors, pair_fan, thirds = (
+                read(row, name) for name in ("words", "fan", "successors", "pair_fan", "thirds"))
+            codes = trie.ask(words, fan, successors, pair_fan, thirds)
+            yield pa.RecordBatch.from_pydict({
+                "shard": [row["shard"]], "chunk": [row["chunk"]], "counts": [squeeze(totals[np.searchsorted(known, words)])],
+                **{name: [squeeze(x)] for name, x in zip(ANSWERS, codes)}})
+
+    return asked.groupBy("shard").applyInArrow(
+        answer, "shard long, chunk string, counts binary, " + ", ".join(f"{name} binary" for name in ANSWERS))
 
 
 def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -344,20 +452,28 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     from and scored. Repeated rows count as often as they come.
     """
     table = store(spark, chunks(docs), "chunks")
-    size = table.agg(F.sum("train_tokens"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()
-    train_tokens, tokens = size[0] or 0, size[1] or 0
-    shards = max(1, -(-tokens // SHARD_TOKENS))
-    answers = store(spark, questions(table, shards).groupBy("shard").applyInArrow(
-        answer, "shard long, chunk string, counts binary, " + "".join(f"{name} binary, " for name in ANSWERS) + "distinct long"), "answers")
-    distinct = answers.groupBy("shard").agg(F.first("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0
+    tokens = table.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
+    split = F.when(F.col("n") > PART_TOKENS, F.struct("word", "n"))
+    distinct, train_tokens, common = word_counts(table).agg(F.count("*"), F.sum("n"), F.collect_list(split)).first()
+    train_tokens = train_tokens or 0
+    common = sorted((word % 2**64, n) for word, n in common)
+    counts = np.array([n for _, n in common], np.int64)
+    model = Model(max(1, -(-tokens // SHARD_TOKENS)), common_codes(table),
+                  np.array([word for word, _ in common], np.uint64), counts, -(-counts // PART_TOKENS))
 
     def score(asked: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         row = asked.to_dict("records")[0]
-        chunk, answered = Chunk(row, shards), answered.sort_values("shard")
-        counts = np.frombuffer(b"".join(answered["counts"]), np.int64)
-        backoff, chance, pair_backoff, triple_chance = (
-            decode(np.frombuffer(b"".join(answered[name]), np.uint16))
-            for name in ANSWERS)
+        chunk, answered = Chunk(row, model), answered.sort_values("shard")
+
+        def joined(name: str, kind: type) -> np.ndarray:
+            return np.concatenate([stretch(data, kind) for data in answered[name]])
+
+        n_words = len(chunk.short)
+        counts = np.bincount(chunk.word_of, joined("counts", np.int64), n_words)
+        backoff, chance, pair_backoff, triple_chance = (decode(joined(name, np.uint16)) for name in ANSWERS)
+        # A part that knows no successor of a split word adds nothing to its weight.
+        backoff[(backoff == 1) & (chunk.parts[chunk.word_of] > 1)] = 0
+        backoff = np.bincount(chunk.word_of, backoff, n_words)
         plain = (counts + 0.5) / (train_tokens + 0.5 * (distinct + 1))
         smooth = chance[chunk.pair_of] + backoff[chunk.before] * plain[chunk.tokens]
         smooth[chunk.later] = triple_chance[chunk.triple_of] \
@@ -368,7 +484,8 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
             "train_tokens": train_tokens, "base_score": np.add.reduceat(np.log10(plain)[chunk.tokens], chunk.starts),
             "score": np.add.reduceat(np.log10(smooth), chunk.starts)})
 
-    return table.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(score, SCORES)
+    return table.groupBy("chunk").cogroup(answers(questions(table, model), model).groupBy("chunk")) \
+        .applyInPandas(score, SCORES)
 
 
 def scored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
