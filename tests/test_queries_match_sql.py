@@ -70,6 +70,9 @@ CASES = [
     ("monitoring", "monitor_report_history", "MONITOR_REPORT_HISTORY_SQL"),
     ("evaluation", "backtest_after_costs", "BACKTEST_AFTER_COSTS_SQL"),
     ("features", "news_event_study", "NEWS_EVENT_STUDY_SQL"),
+    ("datasets", "chain_linked_prices", "CHAIN_LINKED_PRICES_SQL"),
+    ("features", "news_word_returns", "NEWS_WORD_RETURNS_SQL"),
+    ("realtime", "trade_execution_costs", "TRADE_EXECUTION_COSTS_SQL"),
     ("training", "time_split_cutoff", "TIME_SPLIT_CUTOFF_SQL"),
     ("training", "time_series_folds", "TIME_SERIES_FOLDS_SQL"),
     ("training", "class_weights", "CLASS_WEIGHTS_SQL"),
@@ -78,7 +81,8 @@ CASES = [
 
 ODD_CASES = {"build_stocks", "build_news", "price_cleaning_report", "news_cleaning_report",
              "build_features", "latest_quotes", "market_snapshots", "roc_auc_by_horizon",
-             "alignment_report", "latest_scores", "monitor_report_history", "backtest_after_costs", "news_event_study"}
+             "alignment_report", "latest_scores", "monitor_report_history", "backtest_after_costs", "news_event_study",
+             "chain_linked_prices", "news_word_returns", "trade_execution_costs"}
 
 
 def _run(spark, module, fn, sql, folder):

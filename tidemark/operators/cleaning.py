@@ -105,6 +105,32 @@ def price_cleaning_report(candidates: DataFrame) -> DataFrame:
         *[f"from_{s}" for s in PRICE_SOURCES])
 
 
+def chain_linked_prices(candidates: DataFrame, priority: Sequence[str] = PRICE_SOURCES) -> DataFrame:
+    """Canonical closes with daily changes that are taken within one feed.
+
+    Feeds adjust prices differently, so a change from one feed's close to
+    another's is no price move. ``change`` comes from the highest-ranked feed
+    that has both days, named in ``link_feed``; without one it is the plain
+    change. ``adjusted_close`` carries the last close back by these changes.
+    """
+    latest = F.struct("seq", "pos")
+    closes = candidates.groupBy("date", "ticker").agg(
+        F.max_by("close", F.struct("rank", "seq", "pos")).alias("close"),
+        *[F.max_by("close", F.when(F.col("source") == s, latest)).alias(s) for s in priority]) \
+        .where(valid_close()).select("date", "ticker", "close", *[F.when(valid_close(s), F.col(s)).alias(s) for s in priority])
+    history = Window.partitionBy("ticker").orderBy("date")
+    factor = {s: F.col(s) / F.lag(s).over(history) for s in priority}
+    linked = closes.select("date", "ticker", "close", (F.col("close") / F.lag("close").over(history)).alias("raw"),
+                           F.coalesce(*[F.when(factor[s].isNotNull(), F.struct(F.lit(s).alias("feed"), factor[s].alias("factor")))
+                                        for s in reversed(priority)]).alias("link"))
+    growth = F.coalesce(F.ln(F.coalesce("link.factor", "raw")), F.lit(0.0))
+    whole = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    to_end = F.sum(growth).over(whole) - F.sum(growth).over(history)
+    return linked.select("date", "ticker", "close", F.col("link.feed").alias("link_feed"), (F.col("raw") - 1).alias("raw_change"),
+                         (F.coalesce("link.factor", "raw") - 1).alias("change"),
+                         (F.last("close").over(whole) * F.exp(-to_end)).alias("adjusted_close"))
+
+
 def rows_per_source() -> list[Column]:
     """One count per price feed, for an aggregation or an observation."""
     return [F.count_if(F.col("source") == s).alias(s) for s in PRICE_SOURCES]

@@ -36,3 +36,24 @@ def event_study(returns: DataFrame, sentiment: DataFrame, first: int = FIRST_OFF
     so_far = Window.partitionBy("mood").orderBy("offset")
     return sums.select("mood", F.inline(F.array(*(f"at_{i - first}" for i in offsets)))).where("events > 0") \
         .withColumn("cumulative_excess", F.sum("mean_excess").over(so_far))
+
+
+def word_returns(returns: DataFrame, news: DataFrame) -> DataFrame:
+    """Per word of the news: on how many ticker days it appeared, the mean
+    excess return of the next row, and how far that lies from the mean of all
+    news days in standard errors.
+
+    Words are distinct within an article before anything is shuffled, and each
+    counts once per ticker and day.
+    """
+    following = Window.partitionBy("ticker").orderBy("date")
+    moves = excess_returns(returns).select("date", "ticker", F.lead("excess").over(following).alias("move"),
+                                           F.lead("date").over(following).alias("next")).where("next is not null")
+    text = F.concat_ws(" ", "title", "article")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"(\p{L}+)")), F.lower))
+    overall = moves.join(news.select("date", "ticker").distinct(), ["date", "ticker"], "left_semi").agg(F.avg("move")).scalar()
+    found = news.select("date", "ticker", F.explode(words).alias("word")).distinct().join(moves, ["date", "ticker"])
+    error = F.stddev_samp("move") / F.sqrt(F.count("*"))
+    return found.groupBy("word").agg(F.count("*").alias("events"), F.avg("move").alias("mean_move"), error.alias("error")) \
+        .select("word", "events", "mean_move",
+                F.when(F.col("error") > 0, (F.col("mean_move") - overall) / F.col("error")).alias("t_score"))

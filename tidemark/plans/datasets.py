@@ -145,6 +145,15 @@ def price_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "broker_bars")))
 
 
+def chain_linked_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes of the stocks table without the jumps between differently
+    adjusted feeds."""
+    return cleaning.chain_linked_prices(cleaning.price_candidates(
+        read_table(spark, data_dir, "price_files"),
+        read_table(spark, data_dir, "vendor_batches"),
+        read_table(spark, data_dir, "broker_bars")))
+
+
 def price_source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.price_source_disagreements(cleaning.price_candidates(
         read_table(spark, data_dir, "price_files"),
@@ -306,6 +315,29 @@ BUILD_STOCKS_SQL = f"WITH {STOCKS_CTE}\nSELECT * FROM stocks"
 
 BUILD_NEWS_SQL = f"WITH {NEWS_CTE}\nSELECT * FROM news"
 
+CHAIN_LINKED_PRICES_SQL = f"""WITH RECURSIVE {STOCKS_CTE},
+own AS (
+  SELECT date, ticker, source, rank, close FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY date, ticker, source ORDER BY seq DESC, pos DESC) = 1),
+placed AS (
+  SELECT date, ticker, close, lag(date) OVER w AS before, close / lag(close) OVER w - 1 AS raw_change,
+         row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS place
+  FROM stocks WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+links AS (
+  SELECT p.date, p.ticker, arg_max(a.source, a.rank) AS link_feed, arg_max(a.close / b.close - 1, a.rank) AS change
+  FROM placed p JOIN own a ON a.ticker = p.ticker AND a.date = p.date AND a.close > 0
+  JOIN own b ON b.ticker = p.ticker AND b.date = p.before AND b.source = a.source AND b.close > 0
+  GROUP BY ALL),
+changes AS (
+  SELECT p.*, l.link_feed, coalesce(l.change, p.raw_change) AS change FROM placed p LEFT JOIN links l USING (date, ticker)),
+walk AS (
+  SELECT ticker, place, close AS adjusted_close, change FROM changes WHERE place = 1
+  UNION ALL
+  SELECT c.ticker, c.place, w.adjusted_close / (1 + w.change), c.change
+  FROM walk w JOIN changes c ON c.ticker = w.ticker AND c.place = w.place + 1)
+SELECT c.date, c.ticker, c.close, c.link_feed, c.raw_change, c.change, w.adjusted_close
+FROM changes c JOIN walk w USING (ticker, place)"""
+
 READ_PRICE_ARCHIVE_SQL = f"""WITH {PRICE_CANDIDATES_CTE}
 SELECT seq AS row_id, date, ticker, open, high, low, close, volume FROM archive
 WHERE date IS NOT NULL AND ticker IS NOT NULL AND close IS NOT NULL"""

@@ -123,6 +123,11 @@ def label_balance_of(features: DataFrame) -> DataFrame:
                                        F.avg("label").alias("up_share"))
 
 
+def news_word_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words in the news and how stocks moved against the market afterwards."""
+    return events.word_returns(returns_features(spark, data_dir), news_frame(spark, data_dir))
+
+
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_balance_of(features_frame(spark, data_dir))
 
@@ -262,6 +267,20 @@ SELECT ticker, max(date) AS date,
        {", ".join(f'arg_max({c}, CASE WHEN {c} IS NOT NULL THEN date END) AS {c}' for c in FEATURE_COLUMNS)}
 FROM features GROUP BY ticker"""
 
+NEWS_WORD_RETURNS_SQL = f"""WITH {FEATURE_ROWS_CTE},
+excess AS (
+  SELECT date, ticker, return_1d - avg(return_1d) OVER (PARTITION BY date) AS excess FROM feature_rows),
+moves AS (
+  SELECT date, ticker, lead(excess) OVER w AS move FROM excess
+  WINDOW w AS (PARTITION BY ticker ORDER BY date) QUALIFY lead(date) OVER w IS NOT NULL),
+words AS (
+  SELECT DISTINCT date, ticker, lower(unnest(
+    regexp_extract_all(concat_ws(' ', title, article), '\\p{{L}}+'))) AS word FROM news),
+overall AS (SELECT avg(move) AS mean FROM moves SEMI JOIN news USING (date, ticker))
+SELECT word, count(*) AS events, avg(move) AS mean_move,
+       (avg(move) - any_value(mean)) / nullif(stddev_samp(move) / sqrt(count(*)), 0) AS t_score
+FROM words JOIN moves USING (date, ticker), overall GROUP BY word"""
+
 NEWS_EVENT_STUDY_SQL = f"""WITH {FEATURE_ROWS_CTE},
 excess AS (
   SELECT date, ticker, return_1d - avg(return_1d) OVER (PARTITION BY date) AS excess,

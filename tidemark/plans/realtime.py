@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import realtime
+from tidemark.operators import execution, realtime
 from tidemark.plans.datasets import BUILD_NEWS_SQL, BUILD_STOCKS_SQL, STOCKS_CTE, stocks_frame
 from tidemark.sources.tables import read_table
 from tidemark.streaming import ticks, upserts
@@ -21,6 +21,11 @@ def market_snapshots(spark: SparkSession, data_dir: str,
                                      stocks_frame(spark, data_dir), tickers)
 
 
+def trade_execution_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective and quoted spreads of each ticker's trades, day by day."""
+    return execution.trade_costs(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "quotes"))
+
+
 def latest_quotes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.latest_quotes_stream(spark, data_dir)
 
@@ -64,6 +69,23 @@ SELECT ticker, latest_trade_price, latest_trade_size, latest_trade_time, bar_dat
        today_high, today_low, today_close, today_volume, prev_close
 FROM t FULL OUTER JOIN b USING (ticker)"""
 
+TRADE_EXECUTION_COSTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT trade_id, ticker, timestamp, CAST(timezone('UTC', timestamp) AS DATE) AS date, price, size FROM trades
+  WHERE price > 0 AND size > 0 AND NOT isnan(price) AND NOT isnan(size)),
+q AS (
+  SELECT ticker, CAST(timezone('UTC', timestamp) AS DATE) AS date, timestamp, (bid_price + ask_price) / 2 AS mid,
+         ask_price - bid_price AS spread FROM quotes
+  WHERE bid_price > 0 AND ask_price >= bid_price AND NOT isnan(bid_price) AND NOT isnan(ask_price)
+  QUALIFY row_number() OVER (PARTITION BY ticker, timestamp ORDER BY quote_id DESC) = 1),
+matched AS (
+  SELECT t.*, q.mid, q.spread, CASE WHEN q.mid IS NOT NULL THEN price * size END AS worth
+  FROM t ASOF LEFT JOIN q ON t.ticker = q.ticker AND t.date = q.date AND t.timestamp >= q.timestamp)
+SELECT ticker, date, count(*) AS trades, count(mid) AS matched,
+       sum(worth * 2 * abs(price - mid) / mid) / sum(worth) AS effective_spread,
+       sum(worth * spread / mid) / sum(worth) AS quoted_spread
+FROM matched GROUP BY ticker, date"""
+
 LATEST_QUOTES_STREAM_SQL = LATEST_QUOTES_SQL
 MARKET_SNAPSHOTS_STREAM_SQL = MARKET_SNAPSHOTS_SQL
 
