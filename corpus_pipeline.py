@@ -14,6 +14,10 @@ from tidemark.llm import decontamination, packing, simhash, toxicity
 from tidemark.llm.storage import store
 
 
+#: Column that tells documents apart while near duplicates are dropped.
+ROW_KEY = "near_duplicate_row_key"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -22,10 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each near-duplicate group."""
-    groups = simhash.near_duplicates(spark, docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document, that with the smallest id, of each near-duplicate group.
+
+    Documents are told apart by id and text together, so those without an id,
+    or different ones that share an id, are kept too. They come after the others
+    of their group.
+    """
+    keyed = docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(spark, keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
+    order = F.struct(F.isnull("doc_id"), "doc_id", ROW_KEY)
+    first = groups.withColumnRenamed("doc_id", ROW_KEY).join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY) \
+        .groupBy("component_id").agg(F.min_by(ROW_KEY, order).alias(ROW_KEY)).select(ROW_KEY)
+    return keyed.join(first, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).drop(ROW_KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
