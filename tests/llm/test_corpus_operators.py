@@ -340,3 +340,13 @@ def test_fingerprint_of_one_long_line_shares_what_an_edit_keeps(spark):
     digests = spark.createDataFrame(rows, "i int, a string, b string") \
         .select("i", *(fingerprints.paragraph_digests(F.col(x)).alias(x) for x in "ab"))
     assert all(0.6 < r[0] < 0.95 for r in digests.select(fingerprints.likeness("a", "b")).collect())
+
+
+def test_every_short_benchmark_item_is_found(spark):
+    """Items of five to eight words, each inside a long document of its own."""
+    items = [(i, " ".join(f"item{i}x{j}" for j in range(5 + i % 4))) for i in range(300)]
+    docs = [(i, f"{sentence(i, i % 70)} {text} {sentence(i + 1000, 100)}") for i, text in items] + [(900, sentence(9, 400))]
+    found = decontamination.with_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    leaks = {row.doc_id: [(leak.item_id, leak.containment) for leak in row.leaks] for row in found.collect()}
+    assert leaks == {i: [(i, 1.0)] for i, _ in items} | {900: []}

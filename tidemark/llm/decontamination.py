@@ -5,7 +5,8 @@ it, so plain MinHash misses it. Here items are partitioned by size, and for each
 size class a document is seen through half-overlapping windows about as long as
 the items: wherever the item lies, one window holds it whole, and the two sets
 are similar enough for one of ``HASHES`` minima to agree (a passage that holds
-80 % of an item is missed with a chance below one in 100,000). Every candidate
+80 % of an item is missed with a chance below one in 100,000). Items too short
+for that are looked up by each of their shingles instead. Every candidate
 is then verified by exact containment: the share of the item's word shingles
 that the whole document holds.
 """
@@ -27,6 +28,8 @@ LEAST_CONTAINMENT = 0.8
 HASHES = 64
 #: Largest shingle count of the first size class; each next class doubles it.
 FIRST_CLASS = 16
+#: Items of so few shingles are looked up by their shingles.
+SHORT_ITEM = 8
 #: Items searched for in one pass over the documents; more take more passes.
 ITEMS_AT_ONCE = 20_000
 #: Shingles whose minima are taken together.
@@ -79,9 +82,13 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.items = [(item, np.unique(found)) for item, text in items if len(found := shingles(text))]
+        short = [(shingle, i) for i, (_, found) in enumerate(self.items) if len(found) <= SHORT_ITEM for shingle in found]
+        self.short = np.array([shingle for shingle, _ in sorted(short)], np.uint64)
+        self.short_members = [i for _, i in sorted(short)]
         classes: dict[int, list[int]] = {}
         for i, (_, found) in enumerate(self.items):
-            classes.setdefault(max(0, (len(found) - 1).bit_length() - FIRST_CLASS.bit_length() + 1), []).append(i)
+            if len(found) > SHORT_ITEM:
+                classes.setdefault(max(0, (len(found) - 1).bit_length() - FIRST_CLASS.bit_length() + 1), []).append(i)
         self.classes = {}
         for size, members in classes.items():
             sets = [self.items[i][1] for i in members]
@@ -107,20 +114,26 @@ class ItemIndex:
                 return found
             found += self._search(group)
 
+    def _short_items(self, values: np.ndarray, owner: np.ndarray) -> set[tuple[int, int]]:
+        """(document, item) of the short items that share a shingle with a document."""
+        first, end = (np.searchsorted(self.short, values, side) for side in ("left", "right"))
+        return {(int(owner[at]), self.short_members[i]) for at in np.flatnonzero(first < end) for i in range(first[at], end[at])}
+
     def _search(self, docs: list[np.ndarray]) -> list[list[tuple[int, float]]]:
         """One group of documents. Blocks of the smallest class's size never
         cross documents; a window of a class is two runs of its blocks."""
         sizes = np.array([len(x) for x in docs])
         blocks = -(-sizes // FIRST_CLASS)
         leaks: list[list[tuple[int, float]]] = [[] for _ in docs]
-        if not self.classes or not blocks.sum():
+        if not self.items or not blocks.sum():
             return leaks
+        values = np.concatenate(docs)
+        candidates = self._short_items(values, np.repeat(np.arange(len(docs)), sizes))
         owner = np.repeat(np.arange(len(docs)), blocks)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
         starts = np.repeat(np.cumsum(sizes) - sizes, blocks) + within * FIRST_CLASS
         runs = {size: np.flatnonzero(within % (1 << size) == 0) for size in self.classes}
-        candidates = set()
-        for k, lowest in enumerate(minima(np.concatenate(docs), starts)):
+        for k, lowest in enumerate(minima(values, starts) if self.classes else ()):
             for size, tables in self.classes.items():
                 first = runs[size]
                 window = np.minimum.reduceat(lowest, first) if size else lowest
