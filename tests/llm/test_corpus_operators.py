@@ -63,6 +63,13 @@ def test_near_duplicates_equal_brute_force(spark, docs, empty):
     assert simhash.near_duplicates(spark, empty).count() == 0
 
 
+def test_fingerprints_at_anchors_are_never_broadcast(spark):
+    path = scratch_location(spark, "prints")
+    spark.range(100).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint")).write.parquet(path)
+    plan = simhash.close_pairs(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, empty):
     items = [(i, sentence(100 + i, size)) for i, size in enumerate((6, 12, 25, 60, 200))] + [(90, "too short"), (91, None)]
     long_text = sentence(7, 5000)

@@ -134,7 +134,9 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     ``prints`` holds distinct fingerprints as (node, fingerprint). The blocks
     are laid out for distances up to four bits. A pair can be found at up to
-    three anchors, so rows may repeat.
+    three anchors, so rows may repeat. Both sides of the join are shuffled:
+    Spark takes their size from the stored fingerprints, each of which goes to
+    dozens of anchors, and would broadcast them through the driver.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
@@ -152,7 +154,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     visitors = placed.where("not is_home").select("anchor", F.col("node").alias("b"),
                                                   F.col("fingerprint").alias("g"))
     close = (F.col("f") < F.col("g")) & (F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= max_bits)
-    return hosts.join(visitors, "anchor").where(close).select("a", "b")
+    return hosts.hint("merge").join(visitors, "anchor").where(close).select("a", "b")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -170,7 +172,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     nodes = store(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     links = close_pairs(nodes.where("node is not null"), max_bits)
     groups = connected_components(spark, links)
-    named = nodes.join(groups, "node", "left").select(
+    named = nodes.join(groups.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
