@@ -57,6 +57,15 @@ def test_archives_are_scanned_line_by_line(spark, contents):
                         (9, None, archives.NO_CSV), *((i, None, archives.NO_ARCHIVE) for i in (10, 11, 12))}
 
 
+def test_any_archive_id_gives_ascending_row_ids(spark):
+    ids = [2**62, 7, 10**12 + 1, 2**25, 10**12, 2**25 - 1]
+    frame = spark.createDataFrame([(i, zipped({"a.csv": "date\n1\n2\n", "b.csv": "date\n3\n"})) for i in ids],
+                                  "archive_id long, content binary")
+    rows = archives.archive_lines(archives.scan_archives(frame)).orderBy("row_id").collect()
+    assert [(row.archive_id, row.date) for row in rows] == [(i, date) for i in sorted(ids) for date in "123"]
+    assert len({row.row_id for row in rows}) == len(rows)
+
+
 def test_long_members_come_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(archives, "LINES_AT_ONCE", 7)
     content = zipped({"a.csv": "date\n" + "".join(f"{i}\n" for i in range(21))})
