@@ -7,6 +7,7 @@ import tempfile
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from feed_checks import data_dir
@@ -58,6 +59,13 @@ def test_save_and_load_keep_scores(spark):
     assert a == b
 
 
+def test_forest_scores_after_an_observed_query(spark):
+    spark.range(3).observe(Observation("rows"), F.count("*").alias("n")).collect()
+    train, test = training.time_split(planted(spark, n=600))
+    model = training.fit(train, "target_1d", SMALL_RF)
+    assert len(training.score(model, test).collect()) == test.count()
+
+
 def test_no_fold_trains_after_its_test_rows(spark):
     train, _ = training.time_split(planted(spark))
     folds = training.time_series_folds(train).collect()
