@@ -66,6 +66,16 @@ def test_any_archive_id_gives_ascending_row_ids(spark):
     assert len({row.row_id for row in rows}) == len(rows)
 
 
+def test_stored_archives_with_large_ids(spark):
+    folder, ids = tempfile.mkdtemp(prefix="archives-"), [10**12 + 1, 10**12, 3]
+    rows = [(i, f"{i}.zip", zipped({"a.csv": f"date,close\n2020-01-02,{i}\n"})) for i in ids] + [(10**12 + 2, "cut.zip", b"no zip")]
+    spark.createDataFrame(rows, "archive_id long, path string, content binary").write.parquet(f"{folder}/price_archives.parquet")
+    found = datasets.price_archive_zip_scan(spark, folder).orderBy("row_id").collect()
+    assert [(row.archive_id, row.close) for row in found] == [(i, str(i)) for i in sorted(ids)]
+    assert [tuple(row) for row in datasets.price_archive_problems(spark, folder).collect()] == [
+        (10**12 + 2, "cut.zip", None, archives.NO_ARCHIVE)]
+
+
 def test_long_members_come_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(archives, "LINES_AT_ONCE", 7)
     content = zipped({"a.csv": "date\n" + "".join(f"{i}\n" for i in range(21))})
