@@ -59,8 +59,18 @@ def test_save_and_load_keep_scores(spark):
     assert a == b
 
 
-def test_forest_scores_after_an_observed_query(spark):
+def observe(spark):
     spark.range(3).observe(Observation("rows"), F.count("*").alias("n")).collect()
+
+
+def test_tuning_works_after_an_observed_query(spark):
+    observe(spark)
+    _, results = jobs.tune(training.time_split(planted(spark, n=600))[0], "target_1d", "rf", n_iter=1, folds=2, effort=0.01)
+    assert [score is not None for *_, score in results] == [True]
+
+
+def test_forest_scores_after_an_observed_query(spark):
+    observe(spark)
     train, test = training.time_split(planted(spark, n=600))
     model = training.fit(train, "target_1d", SMALL_RF)
     assert len(training.score(model, test).collect()) == test.count()
