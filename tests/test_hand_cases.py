@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import columns as C
 from tidemark.functions.windows import rolling, series_window, with_ema
-from tidemark.operators import backtest, cleaning, indicators, metrics, scores, sentiment
+from tidemark.operators import backtest, cleaning, indicators, metrics, reports, scores, sentiment
 
 CLOSES = [10.0, 11.0, 12.0, 11.0, 13.0]
 
@@ -183,3 +183,14 @@ def test_walk_forward_calendar(spark):
     firsts = [r["test_from"] for r in win]
     assert [r["test_dates"] for r in win] == [6, 6, 6]
     assert firsts == [rows[7][0], rows[13][0], rows[19][0]]
+
+
+def test_correlations_need_one_aggregate_per_label(spark, capsys):
+    features = spark.createDataFrame([(1.0, 2.0, 0, 1), (2.0, 1.0, 1, 0), (3.0, None, 1, 1)],
+                                     "a double, b double, up int, down int")
+    found = reports.feature_label_correlation(features, ["a", "b"], ["up", "down"])
+    found.explain()
+    assert capsys.readouterr().out.count("partial_corr(") == 2
+    rows = sorted(map(tuple, found.collect()))
+    assert [row[:3] for row in rows] == [("a", "down", 3), ("a", "up", 3), ("b", "down", 2), ("b", "up", 2)]
+    approx([row[3] for row in rows], [0.0, 0.866025, 1.0, -1.0])

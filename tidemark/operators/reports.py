@@ -125,15 +125,17 @@ def stale_tickers(features: DataFrame) -> DataFrame:
 def feature_label_correlation(features: DataFrame, feature_columns: Sequence[str],
                               label_columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every feature with every direction label over
-    the feature table: one aggregation of all pairs, then one row per
-    (feature, horizon) with the rows that hold both values."""
-    aggs = []
-    for i, f in enumerate(feature_columns):
-        for j, h in enumerate(label_columns):
-            aggs.append(F.corr(f, F.col(h).cast("double")).alias(f"c_{i}_{j}"))
-    aggs += [F.count(F.col(f)).alias(f"n_{i}") for i, f in enumerate(feature_columns)]
-    wide = features.agg(*aggs)
-    pairs = [F.struct(F.lit(f).alias("feature"), F.lit(h).alias("horizon"),
-                      F.col(f"n_{i}").alias("rows"), F.col(f"c_{i}_{j}").alias("correlation"))
-             for i, f in enumerate(feature_columns) for j, h in enumerate(label_columns)]
-    return wide.select(F.explode(F.array(*pairs)).alias("x")).select("x.*")
+    the feature table, with the rows that hold the feature.
+
+    Each row is first turned into one row per feature, so that one small
+    aggregate per feature does; a single one of all pairs is too wide for Spark
+    to compile. A feature without rows is listed with 0 rows.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+                                 for f in feature_columns])).alias("x")
+    found = features.select(values, *label_columns).groupBy("x.feature").agg(
+        F.count("x.value").alias("rows"), *[F.corr("x.value", F.col(h).cast("double")).alias(h) for h in label_columns])
+    everything = features.sparkSession.createDataFrame([(f,) for f in feature_columns], "feature string")
+    pairs = F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.coalesce("rows", F.lit(0)).alias("rows"),
+                                         F.col(h).alias("correlation")) for h in label_columns])).alias("x")
+    return everything.join(found, "feature", "left").select("feature", pairs).select("feature", "x.*")
