@@ -183,3 +183,14 @@ def test_equal_features_stored_apart_give_equal_confidences(spark):
     assert found[0] == found[1]
     _, test = training.time_split(features)
     assert [row[:3] for row in found[0]] == sorted((r.date, r.ticker, r.target_1d) for r in test.collect())
+
+
+def test_fits_share_one_shuffle_of_the_rows(spark, monkeypatch):
+    features, calls = planted(spark), []
+    repartition = type(features).repartition
+    monkeypatch.setattr(type(features), "repartition", lambda rows, *args: calls.append(args) or repartition(rows, *args))
+    for run in (lambda: jobs.train_candidates(features, ["target_1d"], ["rf", "lgbm"], effort=0.01),
+                lambda: jobs.tune(features, "target_1d", "rf", n_iter=1, folds=2, effort=0.01)):
+        calls.clear()
+        run()
+        assert len(calls) == 1
