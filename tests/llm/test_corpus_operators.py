@@ -339,6 +339,13 @@ def test_fingerprint_likeness_equals_set_difference(spark):
     assert same
 
 
+def test_digests_of_both_texts_are_mixed_into_one_table(spark):
+    """Shared digests cancel out; a table that is too small tells nothing."""
+    ours, theirs = [[i * 0x9E3779B97F4A7C15 % 2**63 for i in numbers] for numbers in (range(1, 301), range(4, 303))]
+    frame = spark.createDataFrame([(ours + theirs,), (ours[:200],), ([],)], "both array<long>")
+    assert [row[0] for row in frame.select(F.expr(fingerprints.difference_sql("both", 24))).collect()] == [5, None, 0]
+
+
 def test_fingerprint_of_one_long_line_shares_what_an_edit_keeps(spark):
     prose = ". ".join(sentence(seed, 9).capitalize() for seed in range(60))
     unbroken = sentence(61, 600)

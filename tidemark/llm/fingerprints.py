@@ -75,39 +75,46 @@ def cells_sql(digests: str, cells: int) -> str:
     return f"concat({', '.join(parts)})"
 
 
-def difference_sql(left: str, right: str, cells: int) -> str:
-    """How many digests two arrays don't share: their tables are subtracted and
-    peeled. Null if cells remain that hold several digests."""
+def difference_sql(digests: str, cells: int) -> str:
+    """How many digests two texts don't share, from an array of the digests of
+    both. Subtracting tables is an exclusive or, so the cells of both texts are
+    mixed into one table, where shared digests cancel out; it is then peeled.
+    Null if cells remain that hold several digests."""
     third = cells // 3
-    subtracted = f"""zip_with({cells_sql(left, cells)}, {cells_sql(right, cells)}, (x, y) ->
-        named_struct('digest', x.digest ^ y.digest, 'check', x.check ^ y.check))"""
-    places = ", ".join(f"{part * third} + {place_sql('k', part, third)}" for part in range(3))
+
+    def placed(digest: str) -> str:
+        places = ", ".join(f"'p{part}', {part * third} + {place_sql(digest, part, third)}" for part in range(3))
+        return f"named_struct('digest', {digest}, 'check', xxhash64({digest}), {places})"
+
+    def mixed(keys: str, start: str, fits: str) -> str:
+        return f"""aggregate({keys}, {start}, (a, k) -> if({fits},
+            named_struct('i', a.i, 'digest', a.digest ^ k.digest, 'check', a.check ^ k.check), a))"""
+
+    table = ", ".join(f"""transform(sequence({part * third}L, {(part + 1) * third - 1}L), i -> {
+        mixed('keys', "named_struct('i', i, 'digest', 0L, 'check', 0L)", f'k.p{part} = i')})""" for part in range(3))
     # A cell whose check fits its digest holds that digest alone.
     single = f"""transform(array_distinct(transform(
-        filter(s.cells, x -> x.digest != 0 and x.check = xxhash64(x.digest)), x -> x.digest)),
-        k -> named_struct('digest', k, 'check', xxhash64(k), 'places', array({places})))"""
-    peeled = """transform(s.cells, (x, i) -> aggregate(filter(p, y -> array_contains(y.places, i)), x,
-        (a, y) -> named_struct('digest', a.digest ^ y.digest, 'check', a.check ^ y.check)))"""
-    # A one-element array binds the round's single digests to a name.
-    step = f"""transform(array({single}), p -> if(size(p) = 0, s, named_struct('cells', {peeled},
-        'found', s.found + size(p))))[0]"""
-    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {subtracted}, 'found', 0), (s, r) -> {step},
-        s -> if(exists(s.cells, x -> x.digest != 0), null, s.found))"""
-
-
-def groups_sql(left: str, right: str) -> str:
-    """Both arrays in groups of about ``GROUP_DIGESTS`` digests, as structs of a
-    and b. They are split twice, so no digest is looked at once per group."""
-    side = f"cast(ceil(sqrt((size({left}) + size({right})) / {2 * GROUP_DIGESTS})) as int)"
+        filter(s.cells, x -> x.check = xxhash64(x.digest)), x -> x.digest)), d -> {placed('d')})"""
+    peeled = mixed("p", "x", "k.p0 = x.i or k.p1 = x.i or k.p2 = x.i")
+    # One-element arrays bind the placed digests and a round's single ones to names.
+    step = f"""if(size(s.cells) = 0, s, transform(array({single}), p -> if(size(p) = 0, s, named_struct(
+        'cells', filter(transform(s.cells, x -> {peeled}), x -> x.digest != 0), 'found', s.found + size(p))))[0])"""
+    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', filter(transform(array(transform({digests}, d -> {placed('d')})),
+        keys -> concat({table}))[0], x -> x.digest != 0), 'found', 0), (s, r) -> {step}, s -> if(size(s.cells) > 0, null, s.found))"""
+
+
+def groups_sql(digests: str) -> str:
+    """The digests of two texts in groups of about ``GROUP_DIGESTS`` a text. They
+    are split twice, so no digest is looked at once per group."""
+    side = f"cast(ceil(sqrt(size({digests}) / {2 * GROUP_DIGESTS})) as int)"
     key = f"shiftrightunsigned(k, {3 * PLACE_BITS})"
 
-    def split(a: str, b: str, key: str, name: str) -> str:
-        return f"""transform(sequence(0, side - 1), {name} -> named_struct(
-            'a', filter({a}, k -> {key} % side = {name}), 'b', filter({b}, k -> {key} % side = {name})))"""
+    def split(whole: str, key: str, name: str) -> str:
+        return f"transform(sequence(0, side - 1), {name} -> filter({whole}, k -> {key} % side = {name}))"
 
     # A one-element array binds the number of parts to a name.
-    within = split("u.a", "u.b", f"({key} div side)", "h")
-    return f"transform(array({side}), side -> flatten(transform({split(left, right, key, 'g')}, u -> {within})))[0]"
+    return f"""transform(array({side}), side -> flatten(transform({split(digests, key, 'g')},
+        u -> {split('u', f'({key} div side)', 'h')})))[0]"""
 
 
 def fingerprint(digests: str) -> Column:
@@ -125,9 +132,10 @@ def likeness(left: str, right: str) -> Column:
     fails, larger tables are tried, and should the largest fail too, the digests
     are compared directly.
     """
-    direct = "size(array_except(v.a, v.b)) + size(array_except(v.b, v.a))"
-    tries = ", ".join(difference_sql("v.a", "v.b", cells) for cells in GROUP_CELLS)
-    grouped = f"aggregate(transform({groups_sql(left, right)}, v -> coalesce({tries}, {direct})), 0, (a, n) -> a + n)"
-    total = f"(size({left}) + size({right}))"
-    differing = f"coalesce(if({total} <= {CELLS}, {difference_sql(left, right, CELLS)}, null), {grouped})"
-    return F.expr(f"if({total} = 0, 1D, 1D - {differing} / {total})")
+    # Neither text repeats a digest, so those of both that occur once differ.
+    direct = "2 * size(array_distinct(v)) - size(v)"
+    tries = ", ".join(difference_sql("v", cells) for cells in GROUP_CELLS)
+    grouped = f"aggregate(transform({groups_sql('both')}, v -> coalesce({tries}, {direct})), 0, (a, n) -> a + n)"
+    differing = f"coalesce(if(size(both) <= {CELLS}, {difference_sql('both', CELLS)}, null), {grouped})"
+    return F.expr(f"""transform(array(concat({left}, {right})),
+        both -> if(size(both) = 0, 1D, 1D - {differing} / size(both)))[0]""")
