@@ -194,3 +194,38 @@ def test_fits_share_one_shuffle_of_the_rows(spark, monkeypatch):
         calls.clear()
         run()
         assert len(calls) == 1
+
+
+def test_shared_rows_hold_vectors_that_score_like_features(spark):
+    train, test = training.time_split(planted(spark))
+    for spec in (SMALL_RF, SMALL_GBT):
+        with jobs.shared_rows(train) as shared:
+            assert not {*FEATURE_COLUMNS} & {*shared.columns}
+            model = training.fit(shared, "target_1d", spec, FEATURE_COLUMNS, True)
+        scores = [sorted(map(tuple, training.score(model, rows, "target_1d").collect()))
+                  for rows in (test, training.with_vectors(test))]
+        assert scores[0] == scores[1] and len(scores[0]) == test.count()
+
+
+def test_latest_features_are_found_once_for_all_models(spark, monkeypatch):
+    features = planted(spark, n=60)
+    root = tempfile.mkdtemp(prefix="models-")
+    entries = []
+    for i, horizon in enumerate(LABEL_COLUMNS):
+        training.constant_model(0.75).save(f"{root}/{horizon}")
+        entries.append({"entry_id": i, "horizon": horizon, "version": "v1", "confidence_threshold": 0.6,
+                        "model_file": f"{root}/{horizon}"})
+    names = MODEL_REGISTRY.fieldNames()
+    registered = spark.createDataFrame([tuple(entry.get(name) for name in names) for entry in entries], MODEL_REGISTRY)
+    latest = jobs.latest_features_of
+    counted = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(jobs, "latest_features_of", lambda rows: latest(rows.mapInArrow(count_rows, rows.schema)))
+    signals = jobs.predict_latest(spark, features, registered).collect()
+    assert len(signals) == 15 and {row.signal for row in signals} == {"UP"}
+    assert counted.value == 60
