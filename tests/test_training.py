@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from pytest import approx
 
 from feed_checks import data_dir
 from tidemark.operators import metrics, registry, training
@@ -207,6 +208,22 @@ def test_shared_rows_hold_vectors_that_score_like_features(spark):
         assert scores[0] == scores[1] and len(scores[0]) == test.count()
 
 
+def test_a_large_forest_grows_in_parts_whose_trees_count_alike(spark, monkeypatch):
+    monkeypatch.setattr(training, "TREES_AT_ONCE", 8)
+    train, test = training.time_split(planted(spark))
+    model = training.fit(train, "target_1d", SMALL_RF)
+    forests = model.stages[2:]
+    assert [forest.getNumTrees for forest in forests] == [7, 7, 6]
+    assert len({tree.toDebugString for forest in forests for tree in forest.trees}) == 20
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    model.save(path)
+    found = {(r.date, r.ticker): r.confidence for r in training.score(PipelineModel.load(path), test).collect()}
+    expected = {(r.date, r.ticker): sum(n * r[f"probability_{i}"][1] for i, n in enumerate([7, 7, 6])) / 20
+                for r in model.transform(test).collect()}
+    assert found == approx(expected) and len(found) == test.count()
+    assert auc(training.score(model, test, "target_1d")) > 0.9
+
+
 def test_latest_features_are_found_once_for_all_models(spark, monkeypatch):
     features = planted(spark, n=60)
     root = tempfile.mkdtemp(prefix="models-")
